@@ -6,14 +6,15 @@ hold a third of all readings) into one task.  Instead:
 
 1. identical values are counted first (map-side combine), so repeats cost
    nothing;
-2. the distinct ``(group, value, count)`` rows are range-partitioned on
-   ``(group, value)``, which spreads a large group over many tasks;
-3. running counts are computed inside each range partition, and each
-   partition's offset comes from a small table of per-partition totals;
+2. each group's distinct values are cut into buckets of about equal size
+   at approximate quantiles (read back once, so every recomputation agrees),
+   which spreads a large group over many tasks;
+3. running counts are computed inside each bucket, and each bucket's
+   offset comes from a small table of per-bucket totals;
 4. the values at the two ranks around ``p * (n - 1)`` are joined from a small
    table of targets and interpolated linearly.
 
-Only tables with one row per (partition, group) or per (group, probability)
+Only tables with one row per (group, bucket) or per (group, probability)
 are small; nothing grows with the number of readings on one machine.
 """
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from wardflow.functions.codes import clamp
 from wardflow.operators.joins import bounded_broadcast
@@ -28,46 +30,77 @@ from wardflow.operators.joins import bounded_broadcast
 _ALL = "__all_rows"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+# Above this many groups, ranks are computed with one window per group.
+MAX_BUCKETED_GROUPS = 10_000
+
+
+def _bucket_column(df: DataFrame, group_cols: list[str], order_col: str, n_buckets: int):
+    """A deterministic bucket number that grows with ``order_col`` inside each group.
+
+    Cut points are approximate quantiles of ``order_col`` per group, read
+    back once (a table of groups x buckets) so every recomputation of the
+    plan assigns rows to the same buckets.  Returns ``(frame, bucket column)``.
+    """
+    if n_buckets <= 1:
+        return df, F.lit(0)
+    spark = df.sparkSession
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    key = F.col(order_col).cast("double")
+    stats = df.groupBy(*group_cols).agg(F.percentile_approx(key, probs, 10_000).alias("__cuts"))
+    rows = stats.limit(MAX_BUCKETED_GROUPS + 1).collect()
+    if len(rows) > MAX_BUCKETED_GROUPS:
+        return df, F.lit(0)
+    cuts = [(tuple(r[c] for c in group_cols), sorted(set(x for x in (r["__cuts"] or []) if x is not None)))
+            for r in rows]
+    bucket = lambda arr: F.coalesce(F.size(F.filter(arr, lambda c: c < key)), F.lit(0))
+    if not group_cols:
+        arr = F.array(*[F.lit(float(x)) for x in (cuts[0][1] if cuts else [])]).cast("array<double>")
+        return df, bucket(arr)
+    fields = [df.schema[c] for c in group_cols]
+    schema = StructType([StructField(f"__c_{f.name}", f.dataType, True) for f in fields]
+                        + [StructField("__cuts", ArrayType(DoubleType()), True)])
+    table = spark.createDataFrame([(*g, c) for g, c in cuts], schema)
     cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__c_{c}"))
+    joined = df.join(F.broadcast(table), cond, "left").drop(*[f"__c_{c}" for c in group_cols])
+    return joined, bucket(F.col("__cuts"))
 
 
 def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                  weight_col: str | None = None, n_partitions: int | None = None) -> DataFrame:
+                  weight_col: str | None = None, n_buckets: int | None = None) -> DataFrame:
     """Add ``cum_end``: the running sum of ``weight_col`` (or 1) within each group.
 
-    Rows are ordered by ``order_cols``, which should be unique within a group;
-    ``cum_end`` includes the row itself.  Work is spread by range
-    partitioning, so one large group is handled by many tasks.
+    Rows are ordered by ``order_cols`` (the first one numeric), which should
+    be unique within a group; ``cum_end`` includes the row itself.  Each
+    group is cut into value buckets of about equal size, running sums are
+    taken inside buckets, and each bucket's offset comes from a small table
+    of bucket totals, so one large group is spread over many tasks.
     """
     spark = df.sparkSession
-    parts = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group_cols = list(group_cols)
+    n_buckets = n_buckets or min(256, int(spark.conf.get("spark.sql.shuffle.partitions")))
     w = F.col(weight_col) if weight_col else F.lit(1).cast("long")
-    ranged = (
-        df.withColumn("__w", w)
-        .repartitionByRange(parts, *group_cols, *order_cols)
-        .withColumn("__pid", F.spark_partition_id())
-    )
+    base, bucket = _bucket_column(df.withColumn("__w", w), group_cols, order_cols[0], n_buckets)
+    base = base.withColumn("__b", bucket)
+    if "__cuts" in base.columns:
+        base = base.drop("__cuts")
     local_w = (
-        Window.partitionBy("__pid", *group_cols)
+        Window.partitionBy(*group_cols, "__b")
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumn("__local", F.sum("__w").over(local_w))
-    totals = ranged.groupBy("__pid", *group_cols).agg(F.sum("__w").alias("__tot"))
-    before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(
-        Window.unboundedPreceding, -1)
+    local = base.withColumn("__local", F.sum("__w").over(local_w))
+    totals = base.groupBy(*group_cols, "__b").agg(F.sum("__w").alias("__tot"))
+    before = Window.partitionBy(*group_cols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__off", F.coalesce(F.sum("__tot").over(before), F.lit(0)))
-    offsets = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in ["__pid", *group_cols]], "__off")
-    cond = F.col("__pid") == F.col("__o___pid")
+    offsets = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in [*group_cols, "__b"]], "__off")
+    cond = F.col("__b") == F.col("__o___b")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
     joined = local.join(offsets, cond, "inner")
     out = joined.withColumn("cum_end", (F.col("__off") + F.col("__local")).cast("long"))
-    return out.drop("__pid", "__local", "__off", "__w", *[f"__o_{c}" for c in ["__pid", *group_cols]])
+    return out.drop("__b", "__local", "__off", "__w", *[f"__o_{c}" for c in [*group_cols, "__b"]])
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
