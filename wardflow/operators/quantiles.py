@@ -20,9 +20,12 @@ are small; nothing grows with the number of readings on one machine.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 from wardflow.functions.codes import clamp
 from wardflow.operators.joins import bounded_broadcast
@@ -34,24 +37,25 @@ _ALL = "__all_rows"
 MAX_BUCKETED_GROUPS = 10_000
 
 
-def _bucket_column(df: DataFrame, group_cols: list[str], order_col: str, n_buckets: int):
+def _bucket_column(df: DataFrame, group_cols: list[str], order_col: str, n_buckets: int,
+                   cuts: list | None = None):
     """A deterministic bucket number that grows with ``order_col`` inside each group.
 
     Cut points are approximate quantiles of ``order_col`` per group, read
     back once (a table of groups x buckets) so every recomputation of the
     plan assigns rows to the same buckets.  Returns ``(frame, bucket column)``.
     """
-    if n_buckets <= 1:
-        return df, F.lit(0)
     spark = df.sparkSession
-    probs = [i / n_buckets for i in range(1, n_buckets)]
     key = F.col(order_col).cast("double")
-    stats = df.groupBy(*group_cols).agg(F.percentile_approx(key, probs, 10_000).alias("__cuts"))
-    rows = stats.limit(MAX_BUCKETED_GROUPS + 1).collect()
-    if len(rows) > MAX_BUCKETED_GROUPS:
-        return df, F.lit(0)
-    cuts = [(tuple(r[c] for c in group_cols), sorted(set(x for x in (r["__cuts"] or []) if x is not None)))
-            for r in rows]
+    if cuts is None:
+        if n_buckets <= 1:
+            return df, F.lit(0)
+        stats = df.groupBy(*group_cols).agg(F.percentile_approx(key, bucket_probs(n_buckets), 10_000).alias("__cuts"))
+        rows = stats.limit(MAX_BUCKETED_GROUPS + 1).collect()
+        if len(rows) > MAX_BUCKETED_GROUPS:
+            return df, F.lit(0)
+        cuts = [(tuple(r[c] for c in group_cols), r["__cuts"]) for r in rows]
+    cuts = [(g, sorted(set(x for x in (c or []) if x is not None))) for g, c in cuts]
     bucket = lambda arr: F.coalesce(F.size(F.filter(arr, lambda c: c < key)), F.lit(0))
     if not group_cols:
         arr = F.array(*[F.lit(float(x)) for x in (cuts[0][1] if cuts else [])]).cast("array<double>")
@@ -67,8 +71,19 @@ def _bucket_column(df: DataFrame, group_cols: list[str], order_col: str, n_bucke
     return joined, bucket(F.col("__cuts"))
 
 
+def bucket_probs(n_buckets: int) -> list[float]:
+    """Probabilities of the cut points between ``n_buckets`` buckets."""
+    return [i / n_buckets for i in range(1, n_buckets)]
+
+
+def default_buckets(spark) -> int:
+    """Buckets per group: about one per shuffle partition."""
+    return min(256, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                  weight_col: str | None = None, n_buckets: int | None = None) -> DataFrame:
+                  weight_col: str | None = None, n_buckets: int | None = None,
+                  cuts: list | None = None) -> DataFrame:
     """Add ``cum_end``: the running sum of ``weight_col`` (or 1) within each group.
 
     Rows are ordered by ``order_cols`` (the first one numeric), which should
@@ -79,9 +94,9 @@ def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
-    n_buckets = n_buckets or min(256, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_buckets = n_buckets or default_buckets(spark)
     w = F.col(weight_col) if weight_col else F.lit(1).cast("long")
-    base, bucket = _bucket_column(df.withColumn("__w", w), group_cols, order_cols[0], n_buckets)
+    base, bucket = _bucket_column(df.withColumn("__w", w), group_cols, order_cols[0], n_buckets, cuts)
     base = base.withColumn("__b", bucket)
     if "__cuts" in base.columns:
         base = base.drop("__cuts")
@@ -110,6 +125,9 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     Returns one row per group with at least one non-NULL, non-NaN value and
     one double column per name in ``probs`` (name -> probability in [0, 1]).
     The result equals numpy's default ``linear`` method.
+
+    One pass reads back a small summary per group (its size and bucket cut
+    points); the target ranks are built from it on the driver.
     """
     group_cols = list(group_cols)
     src = df
@@ -125,10 +143,40 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
         .groupBy(*gcols, "__v")
         .agg(F.count(F.lit(1)).alias("__n"))
     )
+    spark = df.sparkSession
+    n_buckets = default_buckets(spark)
+    summary = vals.groupBy(*gcols).agg(
+        F.sum("__n").alias("__size"),
+        F.percentile_approx("__v", bucket_probs(n_buckets), 10_000).alias("__cuts"))
+    rows = summary.limit(MAX_BUCKETED_GROUPS + 1).collect()
+    if len(rows) > MAX_BUCKETED_GROUPS:
+        ranked = running_count(vals, gcols, ["__v"], "__n", n_buckets=1)
+        return _pick_ranks(ranked, _targets_frame(vals, gcols, probs), gcols, probs, group_cols)
+    target_rows = []
+    for r in rows:
+        size = r["__size"]
+        for name, p in probs.items():
+            pos = float(p) * (size - 1)
+            k0 = math.floor(pos)
+            k1 = min(math.ceil(pos), size - 1)
+            for which, k in ((0, k0), (1, k1)):
+                target_rows.append((*[r[c] for c in gcols], name, pos - k0, which, k))
+    fields = [vals.schema[c] for c in gcols]
+    schema = StructType([StructField(f"__t_{f.name}", f.dataType, True) for f in fields] + [
+        StructField("__name", StringType()), StructField("__frac", DoubleType()),
+        StructField("__which", IntegerType()), StructField("__k", LongType())])
+    targets = spark.createDataFrame(target_rows, schema)
+    cuts = [(tuple(r[c] for c in gcols), r["__cuts"]) for r in rows]
+    ranked = running_count(vals, gcols, ["__v"], "__n", n_buckets=n_buckets, cuts=cuts)
+    return _pick_ranks(ranked, F.broadcast(targets), gcols, probs, group_cols)
+
+
+def _targets_frame(vals: DataFrame, gcols: list[str], probs: dict[str, float]) -> DataFrame:
+    """Target ranks as a distributed frame, for very many groups."""
     sizes = vals.groupBy(*gcols).agg(F.sum("__n").alias("__size"))
     prob_rows = F.array(*[F.struct(F.lit(k).alias("name"), F.lit(float(p)).alias("p"))
                           for k, p in probs.items()])
-    targets = (
+    return (
         sizes.select(*gcols, "__size", F.explode(prob_rows).alias("__t"))
         .withColumn("__pos", F.col("__t.p") * (F.col("__size") - 1).cast("double"))
         .withColumn("__k0", F.floor("__pos").cast("long"))
@@ -142,12 +190,16 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
         .select(*[F.col(c).alias(f"__t_{c}") for c in gcols], "__name", "__frac",
                 F.col("__r.which").alias("__which"), F.col("__r.k").alias("__k"))
     )
-    ranked = running_count(vals, gcols, ["__v"], "__n")
+
+
+def _pick_ranks(ranked: DataFrame, targets: DataFrame, gcols: list[str], probs: dict[str, float],
+                group_cols: list[str]) -> DataFrame:
+    """Values at the target ranks, interpolated per group and probability."""
     ranked = ranked.withColumn("__start", F.col("cum_end") - F.col("__n"))
     cond = (F.col("__k") >= F.col("__start")) & (F.col("__k") < F.col("cum_end"))
     for c in gcols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"__t_{c}"))
-    hits = ranked.join(bounded_broadcast(targets), cond, "inner")
+    hits = ranked.join(targets, cond, "inner")
     per_prob = hits.groupBy(*gcols, "__name").agg(
         F.max(F.when(F.col("__which") == 0, F.col("__v"))).alias("__v0"),
         F.max(F.when(F.col("__which") == 1, F.col("__v"))).alias("__v1"),
