@@ -580,6 +580,7 @@ SELECT {md5_key_sql(1, 'uniquepid')} AS person_id,
        CASE WHEN sex = 1.0 THEN 8507 WHEN sex = 0.0 THEN 8532 END::INTEGER AS gender_concept_id,
        trunc(2000 - raw_age)::INTEGER AS year_of_birth,
        make_timestamp(trunc(2000 - raw_age)::BIGINT, 1, 1, 0, 0, 0) AS birth_datetime,
+       {md5_key_sql(7, "'US'")} AS location_id,
        uniquepid AS person_source_value, sex::VARCHAR AS gender_source_value
 FROM f
 """
@@ -591,7 +592,8 @@ SELECT {md5_key_sql(2, 'patient')} AS visit_occurrence_id, {md5_key_sql(1, 'uniq
        TIMESTAMP '2000-01-01 00:00:00' AS visit_start_datetime,
        (TIMESTAMP '2000-01-01 00:00:00' + to_seconds(round_even(lengthofstay * 86400.0, 0)::BIGINT))::DATE AS visit_end_date,
        TIMESTAMP '2000-01-01 00:00:00' + to_seconds(round_even(lengthofstay * 86400.0, 0)::BIGINT) AS visit_end_datetime,
-       44818518 AS visit_type_concept_id, patient AS visit_source_value
+       44818518 AS visit_type_concept_id, NULL::INTEGER AS admitted_from_concept_id,
+       NULL::INTEGER AS discharged_to_concept_id, patient AS visit_source_value
 FROM p
 """
 
@@ -599,7 +601,8 @@ DEATH_SQL = f"""
 WITH v AS ({VISIT_OCCURRENCE_SQL}), p AS ({_POOLED}),
 d AS (SELECT p.uniquepid, arg_min(v.visit_end_datetime, p.patient) AS t
       FROM p JOIN v ON v.visit_source_value = p.patient WHERE p.mortality = 1 GROUP BY 1)
-SELECT {md5_key_sql(1, 'uniquepid')} AS person_id, t::DATE AS death_date, t AS death_datetime FROM d
+SELECT {md5_key_sql(1, 'uniquepid')} AS person_id, t::DATE AS death_date, t AS death_datetime,
+       32817 AS death_type_concept_id FROM d
 """
 
 OBSERVATION_SQL = f"""
@@ -686,7 +689,8 @@ FROM ({MEASUREMENT_SQL}) WHERE person_id IS NOT NULL GROUP BY 1
 CARE_SITE_SQL = f"""
 WITH s AS (SELECT DISTINCT care_site, unit_type FROM ({_POOLED}))
 SELECT {md5_key_sql(6, "coalesce(care_site::VARCHAR, '') || coalesce(unit_type, '')")} AS care_site_id,
-       unit_type AS care_site_name, care_site::VARCHAR AS care_site_source_value
+       unit_type AS care_site_name, care_site::VARCHAR AS care_site_source_value,
+       {md5_key_sql(7, "'US'")} AS location_id
 FROM s
 """
 

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.config import DEFAULT, MICROS_PER_HOUR, MICROS_PER_MINUTE, Settings
-from wardflow.functions.codes import convert_dose
-from wardflow.functions.keys import namespace_id
+from wardflow.functions.codes import convert_dose, recode_death, recode_sex
+from wardflow.functions.keys import namespace_id, row_fingerprint, surrogate_key
 from wardflow.functions.text import split_dosage
 from wardflow.functions.timeops import offset_from_timestamp, within_stay_window
 from wardflow.operators.joins import bounded_broadcast, last_by_position
+from wardflow.operators.sampling import shard_stays
+from wardflow.sources.registry import load_registry
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
@@ -394,3 +396,65 @@ SELECT 'mimic4-' || s.stay_id AS patient, 'mimic4-' || s.subject_id AS uniquepid
 FROM diagnosis_codes d JOIN stays s ON d.hadm_id = s.hadm_id
 LEFT JOIN look l ON l.source_label = d.icd_version || '_' || d.icd_code
 """
+
+
+# ------------------------------------------------------- keys and codes
+
+
+def recode_flags(persons: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Each admission with its person's sex code and whether the patient died."""
+    sex = persons.select("subject_id", recode_sex(F.col("gender")).alias("sex"))
+    adm = admissions.select("hadm_id", "subject_id", "discharge_location")
+    out = adm.join(sex, "subject_id", "left")
+    return out.select("hadm_id", "subject_id", F.coalesce(F.col("sex"), F.lit(0.5)).alias("sex"),
+                      recode_death(F.col("discharge_location"), ("DIED",)).alias("died"))
+
+
+def build_recode_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recode_flags(_t(spark, data_dir, "persons"), _t(spark, data_dir, "admissions"))
+
+
+def build_stay_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's visit surrogate id, from its namespaced key."""
+    stays = _t(spark, data_dir, "stays")
+    return stays.select("stay_id", surrogate_key(2, namespace_id(SOURCE, F.col("stay_id"))).alias("id"))
+
+
+def build_chart_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 63-bit fingerprint of every chart row over all its columns."""
+    chart = _t(spark, data_dir, "chart_readings")
+    return chart.select("stay_id", "charttime", "itemid",
+                        row_fingerprint(*[F.col(c) for c in chart.columns]).alias("fp"))
+
+
+def build_shard_stays(spark: SparkSession, data_dir: str, n_shards: int = DEFAULT.n_shards) -> DataFrame:
+    return shard_stays(_t(spark, data_dir, "stays"), n_shards)
+
+
+def run_load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and expand the variable registry."""
+    return load_registry(_t(spark, data_dir, "variable_map"))
+
+
+RECODE_FLAGS_SQL = """
+SELECT a.hadm_id, a.subject_id,
+       CASE WHEN p.gender = 'M' THEN 1.0 WHEN p.gender = 'F' THEN 0.0 ELSE 0.5 END AS sex,
+       CASE WHEN a.discharge_location = 'DIED' THEN 1 ELSE 0 END AS died
+FROM admissions a LEFT JOIN persons p ON a.subject_id = p.subject_id
+"""
+
+STAY_IDS_SQL = """
+SELECT stay_id, ('2' || (((('0x' || substr(md5('mimic4-' || stay_id), 1, 16))::UBIGINT::HUGEINT % 1000000000000)
+   * 73709551616 + ('0x' || substr(md5('mimic4-' || stay_id), 17, 16))::UBIGINT::HUGEINT) % 1000000000000)::VARCHAR)::BIGINT AS id
+FROM stays
+"""
+
+LOAD_REGISTRY_SQL = """
+SELECT blended AS variable, source_label AS label, agg_method AS agg, is_numeric = 1 AS numeric,
+       user_min AS lo, user_max AS hi, concept_id, unit_concept_id
+FROM variable_map WHERE source_label IS NOT NULL
+UNION ALL
+SELECT blended, NULL, any_value(agg_method), any_value(is_numeric) = 1, any_value(user_min), any_value(user_max),
+       any_value(concept_id), any_value(unit_concept_id)
+FROM variable_map WHERE source_label IS NULL GROUP BY blended
+"""
