@@ -535,13 +535,11 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     }
     summary = []
     for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        write_parquet(df, path)
-        if name == "measurement":
-            written = spark.read.parquet(path)
-            tables["observation_period"] = observation_period(written)
+        write_parquet(df, f"{out_dir}/{name}")
         summary.append(name)
-    write_parquet(tables["observation_period"], f"{out_dir}/observation_period")
+    # Observation periods span each person's written measurements.
+    write_parquet(observation_period(spark.read.parquet(f"{out_dir}/measurement")),
+                  f"{out_dir}/observation_period")
     summary.append("observation_period")
     used = None
     for name, col in (("measurement", "measurement_concept_id"), ("measurement", "unit_concept_id"),
