@@ -30,6 +30,7 @@ CASES = [
      ["person_id", "observation_period_start_date", "observation_period_end_date", "period_type_concept_id"]),
     (cdm.run_cdm_care_site, cdm.CARE_SITE_SQL, ["care_site_id", "care_site_name", "care_site_source_value"]),
     (cdm.run_cdm_source_to_concept_map, cdm.SOURCE_TO_CONCEPT_MAP_SQL, None),
+    (cdm.run_cdm_location, cdm.LOCATION_SQL, None),
     (profile.build_cohort_summary, profile.COHORT_SUMMARY_SQL, None),
     (profile.build_category_shares, profile.CATEGORY_SHARES_SQL, None),
     (profile.build_los_by_category, profile.LOS_BY_CATEGORY_SQL, None),
@@ -58,3 +59,17 @@ def test_no_orphan_visits(spark, sf001):
     rows = {r["table"]: r["n_orphans"] for r in cdm.build_orphan_keys(spark, sf001).collect()}
     assert set(rows) == {"measurement", "drug_exposure", "condition_occurrence", "observation"}
     assert rows["observation"] == 0
+
+
+def test_export_writes_every_table_with_its_schema(spark, sf0001, tmp_path):
+    out = str(tmp_path / "cdm")
+    summary = {r["table"]: r["n_rows"] for r in cdm.run_export_cdm(spark, sf0001, out_dir=out).collect()}
+    assert set(summary) == set(cdm.FILLED_TABLES) | set(cdm.UNFILLED_TABLES)
+    for name, schema in cdm.CDM_SCHEMAS.items():
+        written = spark.read.parquet(f"{out}/{name}")
+        assert [(f.name, f.dataType) for f in written.schema.fields] == \
+            [(f.name, f.dataType) for f in schema.fields], name
+    for name in cdm.UNFILLED_TABLES:
+        assert summary[name] == 0
+    for name in ("person", "visit_occurrence", "measurement", "observation", "concept"):
+        assert summary[name] > 0, name

@@ -378,19 +378,67 @@ def domain(spark: SparkSession) -> DataFrame:
 
 # ---------------------------------------------------------------- schemas
 
+_TYPES = {"long": LongType(), "int": IntegerType(), "double": DoubleType(), "string": StringType(),
+          "date": DateType(), "timestamp": TimestampNTZType()}
+
+
+def _schema(key: str, *fields: tuple[str, str]) -> StructType:
+    """A table schema whose first column, ``key``, is a non-NULL surrogate key."""
+    return StructType([StructField(key, LongType(), False)]
+                      + [StructField(name, _TYPES[kind], True) for name, kind in fields])
+
+
+def _plain_schema(*fields: tuple[str, str]) -> StructType:
+    return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
+
+
+# Column names and types of each table the export fills, in CDM 5.4 order.
 CDM_SCHEMAS = {
-    "person": StructType([
-        StructField("person_id", LongType(), False), StructField("gender_concept_id", IntegerType()),
-        StructField("year_of_birth", IntegerType()), StructField("birth_datetime", TimestampNTZType()),
-        StructField("location_id", LongType()), StructField("person_source_value", StringType()),
-        StructField("gender_source_value", StringType())]),
-    "visit_occurrence": StructType([
-        StructField("visit_occurrence_id", LongType(), False), StructField("person_id", LongType()),
-        StructField("visit_concept_id", IntegerType()), StructField("visit_start_date", DateType()),
-        StructField("visit_start_datetime", TimestampNTZType()), StructField("visit_end_date", DateType()),
-        StructField("visit_end_datetime", TimestampNTZType()), StructField("visit_type_concept_id", IntegerType()),
-        StructField("admitted_from_concept_id", IntegerType()), StructField("discharged_to_concept_id", IntegerType()),
-        StructField("visit_source_value", StringType())]),
+    "person": _schema(
+        "person_id", ("gender_concept_id", "int"), ("year_of_birth", "int"), ("birth_datetime", "timestamp"),
+        ("location_id", "long"), ("person_source_value", "string"), ("gender_source_value", "string")),
+    "visit_occurrence": _schema(
+        "visit_occurrence_id", ("person_id", "long"), ("visit_concept_id", "int"), ("visit_start_date", "date"),
+        ("visit_start_datetime", "timestamp"), ("visit_end_date", "date"), ("visit_end_datetime", "timestamp"),
+        ("visit_type_concept_id", "int"), ("admitted_from_concept_id", "int"),
+        ("discharged_to_concept_id", "int"), ("visit_source_value", "string")),
+    "death": _plain_schema(
+        ("person_id", "long"), ("death_date", "date"), ("death_datetime", "timestamp"),
+        ("death_type_concept_id", "int")),
+    "observation": _schema(
+        "observation_id", ("person_id", "long"), ("visit_occurrence_id", "long"), ("observation_concept_id", "int"),
+        ("observation_datetime", "timestamp"), ("observation_type_concept_id", "int"),
+        ("value_as_number", "double"), ("value_as_string", "string"), ("unit_concept_id", "int")),
+    "condition_occurrence": _schema(
+        "condition_occurrence_id", ("person_id", "long"), ("visit_occurrence_id", "long"),
+        ("condition_concept_id", "int"), ("condition_start_date", "date"), ("condition_start_datetime", "timestamp"),
+        ("condition_type_concept_id", "int"), ("condition_source_value", "string")),
+    "measurement": _schema(
+        "measurement_id", ("person_id", "long"), ("visit_occurrence_id", "long"), ("measurement_concept_id", "int"),
+        ("measurement_date", "date"), ("measurement_datetime", "timestamp"), ("value_as_number", "double"),
+        ("unit_concept_id", "int"), ("measurement_source_value", "string")),
+    "drug_exposure": _schema(
+        "drug_exposure_id", ("person_id", "long"), ("visit_occurrence_id", "long"), ("drug_concept_id", "int"),
+        ("drug_exposure_start_datetime", "timestamp"), ("drug_exposure_end_datetime", "timestamp"),
+        ("drug_type_concept_id", "int"), ("quantity", "double"), ("route_concept_id", "int"),
+        ("drug_source_value", "string")),
+    "drug_strength": _plain_schema(
+        ("drug_concept_id", "int"), ("ingredient_concept_id", "int"), ("amount_unit_concept_id", "int"),
+        ("variable", "string")),
+    "observation_period": _schema(
+        "observation_period_id", ("person_id", "long"), ("observation_period_start_date", "date"),
+        ("observation_period_end_date", "date"), ("period_type_concept_id", "int")),
+    "care_site": _schema(
+        "care_site_id", ("care_site_name", "string"), ("care_site_source_value", "string"), ("location_id", "long")),
+    "location": _schema("location_id", ("country_source_value", "string"), ("country_concept_id", "int")),
+    "concept": _plain_schema(
+        ("concept_id", "int"), ("concept_name", "string"), ("domain_id", "string"), ("vocabulary_id", "string"),
+        ("concept_class_id", "string"), ("standard_concept", "string"), ("concept_code", "string"),
+        ("valid_start_date", "date"), ("valid_end_date", "date"), ("invalid_reason", "string")),
+    "source_to_concept_map": _plain_schema(
+        ("source_code", "string"), ("source_concept_id", "int"), ("target_concept_id", "int"),
+        ("valid_start_date", "date"), ("valid_end_date", "date")),
+    "domain": _plain_schema(("domain_id", "string"), ("domain_name", "string"), ("domain_concept_id", "int")),
 }
 
 
@@ -431,16 +479,17 @@ def _pooled_and_visits(spark, data_dir):
 
 def run_cdm_death(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled, visits = _pooled_and_visits(spark, data_dir)
-    return materialize(spark, death(pooled, visits), "cdm_death")
+    return materialize(spark, check_schema(death(pooled, visits), "death"), "cdm_death")
 
 
 def run_cdm_observation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(spark, observation(harmonize.build_pooled_stays(spark, data_dir)), "cdm_observation")
+    return materialize(spark, check_schema(observation(harmonize.build_pooled_stays(spark, data_dir)), "observation"),
+                       "cdm_observation")
 
 
 def run_cdm_condition_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     diag = harmonize.build_pooled_diagnoses(spark, data_dir).distinct()
-    return materialize(spark, condition_occurrence(diag), "cdm_condition_occurrence")
+    return materialize(spark, check_schema(condition_occurrence(diag), "condition_occurrence"), "cdm_condition_occurrence")
 
 
 def build_measurement(spark: SparkSession, data_dir: str, visits: DataFrame | None = None) -> DataFrame:
@@ -453,7 +502,7 @@ def run_cdm_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write MEASUREMENT and report visit ids absent from VISIT_OCCURRENCE."""
     _, visits = _pooled_and_visits(spark, data_dir)
     visits = materialize(spark, visits, "cdm_visit_occurrence")
-    out = materialize(spark, build_measurement(spark, data_dir, visits), "cdm_measurement")
+    out = materialize(spark, check_schema(build_measurement(spark, data_dir, visits), "measurement"), "cdm_measurement")
     n = orphan_count(out, visits, "visit_occurrence_id")
     if n:
         log.warning("MEASUREMENT has %d visit ids absent from VISIT_OCCURRENCE", n)
@@ -466,29 +515,37 @@ def build_drug_exposure(spark: SparkSession, data_dir: str, visits: DataFrame |
 
 
 def run_cdm_drug_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(spark, build_drug_exposure(spark, data_dir), "cdm_drug_exposure")
+    return materialize(spark, check_schema(build_drug_exposure(spark, data_dir), "drug_exposure"), "cdm_drug_exposure")
 
 
 def build_drug_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drug_strength(drugs.build_harmonized_medications(spark, data_dir), _t(spark, data_dir, "code_map"))
+    out = drug_strength(drugs.build_harmonized_medications(spark, data_dir), _t(spark, data_dir, "code_map"))
+    return check_schema(out, "drug_strength")
 
 
 def run_cdm_observation_period(spark: SparkSession, data_dir: str) -> DataFrame:
     m = materialize(spark, build_measurement(spark, data_dir), "cdm_measurement")
-    return materialize(spark, observation_period(m), "cdm_observation_period")
+    return materialize(spark, check_schema(observation_period(m), "observation_period"), "cdm_observation_period")
 
 
 def run_cdm_care_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(spark, care_site(harmonize.build_pooled_stays(spark, data_dir)), "cdm_care_site")
+    return materialize(spark, check_schema(care_site(harmonize.build_pooled_stays(spark, data_dir)), "care_site"),
+                       "cdm_care_site")
 
 
 def build_concept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concept(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map"))
+    return check_schema(concept(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map")), "concept")
+
+
+def run_cdm_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the LOCATION table: one row per country of the pooled stays' sources."""
+    out = check_schema(location(harmonize.build_pooled_stays(spark, data_dir)), "location")
+    return materialize(spark, out, "cdm_location")
 
 
 def run_cdm_source_to_concept_map(spark: SparkSession, data_dir: str) -> DataFrame:
     out = source_to_concept_map(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map"))
-    return materialize(spark, out, "cdm_source_to_concept_map")
+    return materialize(spark, check_schema(out, "source_to_concept_map"), "cdm_source_to_concept_map")
 
 
 def build_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,7 +577,7 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     meds = materialize(spark, drugs.build_harmonized_medications(spark, data_dir), "harmonized_medications")
     meas = measurement(harmonize.build_harmonized_measurements(spark, data_dir), visits, vm)
     tables = {
-        "person": check_schema(person(pooled), "person"),
+        "person": person(pooled),
         "visit_occurrence": visits,
         "death": death(pooled, visits),
         "observation": observation(pooled),
@@ -535,10 +592,10 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     }
     summary = []
     for name, df in tables.items():
-        write_parquet(df, f"{out_dir}/{name}")
+        write_parquet(check_schema(df, name), f"{out_dir}/{name}")
         summary.append(name)
     # Observation periods span each person's written measurements.
-    write_parquet(observation_period(spark.read.parquet(f"{out_dir}/measurement")),
+    write_parquet(check_schema(observation_period(spark.read.parquet(f"{out_dir}/measurement")), "observation_period"),
                   f"{out_dir}/observation_period")
     summary.append("observation_period")
     used = None
@@ -549,7 +606,7 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                       ("drug_strength", "amount_unit_concept_id")):
         ids = spark.read.parquet(f"{out_dir}/{name}").select(F.col(col).cast("long").alias("concept_id"))
         used = ids if used is None else used.unionByName(ids)
-    write_parquet(concept(vm, cm, used), f"{out_dir}/concept")
+    write_parquet(check_schema(concept(vm, cm, used), "concept"), f"{out_dir}/concept")
     summary.append("concept")
     for name in UNFILLED_TABLES:
         schema = (unfilled_schemas or {}).get(name) or StructType([StructField(f"{name}_id", LongType())])
@@ -692,6 +749,15 @@ SELECT {md5_key_sql(6, "coalesce(care_site::VARCHAR, '') || coalesce(unit_type,
 FROM s
 """
 
+LOCATION_SQL = f"""
+WITH c AS (SELECT DISTINCT CASE source_dataset WHEN 'mimic3' THEN 'US' WHEN 'mimic4' THEN 'US' WHEN 'eicu' THEN 'US'
+                                               WHEN 'amsterdam' THEN 'NL' WHEN 'hirid' THEN 'CH' END AS country
+           FROM ({_POOLED}))
+SELECT {md5_key_sql(7, "country")} AS location_id, country AS country_source_value,
+       CASE country WHEN 'US' THEN 4330442 WHEN 'NL' THEN 4320169 WHEN 'CH' THEN 4330427 END AS country_concept_id
+FROM c WHERE country IS NOT NULL
+"""
+
 SOURCE_TO_CONCEPT_MAP_SQL = """
 SELECT DISTINCT source_code, 0 AS source_concept_id, target::INTEGER AS target_concept_id,
        DATE '2000-01-01' AS valid_start_date, DATE '2099-12-31' AS valid_end_date
