@@ -41,6 +41,30 @@ def test_hourly_panel_example(spark):
     assert got == {1: (30.0, 7.5 / 24), 2: (60.0, 8.5 / 24)}
 
 
+def test_hourly_panel_last_values_break_ties_by_value(spark):
+    # The two latest readings share the instant 7200 s, which is capped into
+    # hour 1 (the last grid hour); of the tied readings the larger wins.
+    h = _readings(spark, [("mimic4-2", s * 1_000_000, "vent_mode", v)
+                          for s, v in [(3700, 1.0), (7200, 3.0), (7200, 2.0)]]
+                  + [("mimic4-2", 3900 * 1_000_000, "heart_rate", 80.0)])
+    vm = spark.createDataFrame([("vent_mode", "last", None, None), ("heart_rate", "mean", None, None)],
+                               "blended string, agg_method string, user_min double, user_max double")
+    stays = spark.createDataFrame([(2, "2031-01-01 23:00:00")], "stay_id long, intime string").withColumn(
+        "intime", F.col("intime").cast("timestamp_ntz"))
+    got = [(r["time"], r["hour"], r["vent_mode"], r["heart_rate"]) for r in panel.hourly_panel(h, vm, stays).collect()]
+    assert got == [(1, 0.0, 3.0, 80.0)]
+
+
+def test_hourly_panel_keeps_empty_grid_hours(spark):
+    h = _readings(spark, [("mimic4-3", s * 1_000_000, "heart_rate", v) for s, v in [(3600, 1.0), (4 * 3600 + 5, 2.0)]])
+    vm = spark.createDataFrame([("heart_rate", "mean", None, None)],
+                               "blended string, agg_method string, user_min double, user_max double")
+    stays = spark.createDataFrame([(9, "2031-01-01 00:00:00")], "stay_id long, intime string").withColumn(
+        "intime", F.col("intime").cast("timestamp_ntz"))
+    got = sorted((r["time"], r["heart_rate"]) for r in panel.hourly_panel(h, vm, stays).collect())
+    assert got == [(1, 1.0), (2, None), (3, None), (4, 2.0)]
+
+
 def test_hourly_panel_grid_is_dense_and_matches_resampling(spark, sf001):
     p = panel.build_hourly_panel(spark, sf001)
     names = [c for c in p.columns if c not in ("patient", "time", "hour")]

@@ -29,6 +29,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 
 from wardflow.functions.codes import clamp
 from wardflow.operators.joins import bounded_broadcast
+from wardflow.sources.sinks import materialize
 
 _ALL = "__all_rows"
 
@@ -119,14 +120,17 @@ def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    probs: dict[str, float]) -> DataFrame:
+                    probs: dict[str, float], weight_col: str | None = None) -> DataFrame:
     """Linearly interpolated quantiles of ``value_col`` per group.
 
     Returns one row per group with at least one non-NULL, non-NaN value and
     one double column per name in ``probs`` (name -> probability in [0, 1]).
-    The result equals numpy's default ``linear`` method.
+    The result equals numpy's default ``linear`` method.  With ``weight_col``
+    each row stands for that many (a positive whole number of) equal values.
 
-    One pass reads back a small summary per group (its size and bucket cut
+    The table of distinct values per group and their counts is written once
+    to the shared folder, so the plan above it runs once.  A pass over that
+    table reads back a small summary per group (its size and bucket cut
     points); the target ranks are built from it on the driver.
     """
     group_cols = list(group_cols)
@@ -137,13 +141,15 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     else:
         gcols = group_cols
     v = F.col(value_col).cast("double")
-    vals = (
-        src.select(*gcols, v.alias("__v"))
-        .where(F.col("__v").isNotNull() & ~F.isnan("__v"))
+    w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    counted = (
+        src.select(*gcols, v.alias("__v"), w.alias("__w"))
+        .where(F.col("__v").isNotNull() & ~F.isnan("__v") & (F.col("__w") > 0))
         .groupBy(*gcols, "__v")
-        .agg(F.count(F.lit(1)).alias("__n"))
+        .agg(F.sum("__w").alias("__n"))
     )
     spark = df.sparkSession
+    vals = materialize(spark, counted, "quantile_values")
     n_buckets = default_buckets(spark)
     summary = vals.groupBy(*gcols).agg(
         F.sum("__n").alias("__size"),

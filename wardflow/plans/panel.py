@@ -25,9 +25,9 @@ from wardflow.operators.fill import forward_fill
 from wardflow.operators.joins import bounded_broadcast
 from wardflow.operators.quantiles import fit_quantiles, robust_scale, trim_percentiles
 from wardflow.operators.reshape import long_to_wide
-from wardflow.operators.resample import hour_grid, resample_hourly
+from wardflow.operators.resample import last_grid_hour, resample_hourly
 from wardflow.plans import harmonize, mimic4
-from wardflow.sources.sinks import write_by_stay, write_parquet
+from wardflow.sources.sinks import materialize, write_by_stay, write_parquet
 from wardflow.sources.tables import read_table
 from wardflow.session import run_dir
 
@@ -61,24 +61,50 @@ def registry_bounds(variable_map: DataFrame) -> dict[str, tuple]:
     return {r["blended"]: (r["lo"], r["hi"]) for r in rows}
 
 
-def stay_clock(stays: DataFrame, source: str = SOURCE) -> DataFrame:
-    """Namespaced stay key and its admission time."""
-    return stays.select(namespace_id(source, F.col("stay_id")).alias("patient"), "intime")
+def registry_methods(variable_map: DataFrame) -> dict[str, str]:
+    """``variable -> 'mean' | 'last'`` for every canonical name (registry-sized)."""
+    return {r["variable"]: r["agg"] for r in aggregation_methods(variable_map).collect()}
 
 
 def hourly_panel(harmonized: DataFrame, variable_map: DataFrame, stays: DataFrame,
                  source: str = SOURCE) -> DataFrame:
-    """One row per stay and grid hour >= 1, one column per registry variable."""
-    names = registry_variables(variable_map)
-    buckets = resample_hourly(harmonized, aggregation_methods(variable_map)).where(F.col("hour") >= 1)
-    wide = buckets.groupBy("patient", "hour").pivot("variable", names).agg(F.first("value"))
-    grid = hour_grid(harmonized, first_hour=1)
-    panel = grid.join(wide, ["patient", "hour"], "left")
-    panel = panel.join(stay_clock(stays, source), "patient", "left")
-    hour = F.coalesce(hour_of_day_fraction(F.col("intime"), F.col("hour").cast("double"), with_seconds=False),
-                      F.lit(0.0))
-    return panel.select("patient", F.col("hour").cast("long").alias("time"), hour.alias("hour"),
-                        *[F.col(f"`{n}`").cast("double").alias(n) for n in names])
+    """One row per stay and grid hour >= 1, one column per registry variable.
+
+    A reading goes to the grid hour at or before it, capped at the stay's
+    last grid hour (see :mod:`wardflow.operators.resample`).  Per hour, a
+    variable's value is the mean of its readings, or for ``last`` variables
+    the reading with the largest time (ties: the largest value).
+
+    The grid's empty hours are added as rows without a variable, so a single
+    aggregation by (stay, hour) builds every panel row; it is partial, so
+    readings are combined before the shuffle.
+    """
+    methods = registry_methods(variable_map)
+    names = sorted(methods)
+    rows = harmonized.where(F.col("time") >= 0)
+    clock = stays.select(namespace_id(source, F.col("stay_id")).alias("patient"), "intime")
+    per_stay = (rows.groupBy("patient").agg(last_grid_hour(F.max("time")).alias("__last"))
+                .join(clock, "patient", "left"))
+    hour = F.least(F.floor(F.col("time") / F.lit(MICROS_PER_HOUR)).cast("long"), F.col("__last"))
+    readings = (rows.join(per_stay, "patient").withColumn("hour", hour).where(F.col("hour") >= 1)
+                .select("patient", "hour", "variable", "time", "value", F.lit(None).cast("timestamp_ntz").alias("intime")))
+    grid = per_stay.where(F.col("__last") >= 1).select(
+        "patient", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__last"))).alias("hour"),
+        F.lit(None).cast("string").alias("variable"), F.lit(None).cast("long").alias("time"),
+        F.lit(None).cast("double").alias("value"), "intime")
+    cells = []
+    for n in names:
+        mine = F.col("variable") == F.lit(n)
+        if methods[n] == "last":
+            cell = F.max_by(F.col("value"), F.when(mine, F.struct("time", "value")))
+        else:
+            cell = F.avg(F.when(mine, F.col("value")))
+        cells.append(cell.cast("double").alias(n))
+    panel = readings.unionByName(grid).groupBy("patient", "hour").agg(F.max("intime").alias("intime"), *cells)
+    hour_of_day = F.coalesce(hour_of_day_fraction(F.col("intime"), F.col("hour").cast("double"), with_seconds=False),
+                             F.lit(0.0))
+    return panel.select("patient", F.col("hour").alias("time"), hour_of_day.alias("hour"),
+                        *[F.col(f"`{n}`") for n in names])
 
 
 def panel_statistics(panel: DataFrame, value_cols: list[str]) -> DataFrame:
@@ -93,8 +119,10 @@ def clean_panel(panel: DataFrame, value_cols: list[str], settings: Settings = DE
     The statistics table has one row per variable; it is read back to build
     literal bounds for each column.
     """
-    stats = panel_statistics(panel, value_cols)
-    rows = {r["variable"]: r for r in stats.collect()}
+    fitted = panel_statistics(panel, value_cols)
+    collected = fitted.collect()
+    rows = {r["variable"]: r for r in collected}
+    stats = panel.sparkSession.createDataFrame(collected, fitted.schema)
     out = panel
     for c in value_cols:
         s = rows.get(c)
@@ -218,7 +246,9 @@ def build_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_clean_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Write the cleaned panel sharded by stay and its fitted statistics; return the panel."""
     names = registry_variables(_t(spark, data_dir, "variable_map"))
-    cleaned, stats = clean_panel(build_hourly_panel(spark, data_dir), names, settings)
+    # The panel is read three times (statistics, range bounds, rows), so it is written once.
+    hourly = materialize(spark, build_hourly_panel(spark, data_dir), "hourly_panel")
+    cleaned, stats = clean_panel(hourly, names, settings)
     out = run_dir(spark, "clean_panel")
     write_parquet(stats, f"{out}/statistics")
     write_by_stay(cleaned, f"{out}/panel", key="patient", order="time", n_shards=settings.n_shards)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wardflow.config import MICROS_PER_DAY
 from wardflow.operators.joins import bounded_broadcast
-from wardflow.operators.quantiles import exact_quantiles, trim_percentiles
+from wardflow.operators.quantiles import exact_quantiles
 from wardflow.plans import drugs, harmonize
+from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
 # Stay attributes profiled by category.
@@ -138,34 +139,56 @@ def drug_prevalence(medications: DataFrame, excluded: tuple = PREVALENCE_EXCLUDE
         "source_dataset", "variable", (F.lit(100.0) * F.col("__n") / F.col("__d")).alias("pct"))
 
 
-def value_density(harmonized: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
+def value_density(harmonized: DataFrame, points: int = DENSITY_POINTS,
+                  lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """Gaussian kernel density per source and variable on a fixed grid.
 
-    Values outside the pooled 1st-99th percentiles are dropped first.  Equal
-    values are counted once with a weight, then each distinct value adds its
-    weighted kernel to every grid point; partial aggregation keeps this
-    linear in the number of distinct values.
+    Per variable, ``lo`` and ``hi`` are the pooled ``lower`` and ``upper``
+    percentiles; values strictly outside them are dropped and the grid is
+    ``points`` equally spaced values from ``lo`` to ``hi``.  The bandwidth is
+    Scott's rule, ``1.06 sd n^(-1/5)`` over the kept values of that source
+    and variable; fewer than two kept values or a zero deviation give no rows.
+
+    Equal values are counted once with a weight (a table written once, much
+    smaller than the readings), and each distinct value adds its weighted
+    kernel to every grid point, so the work is linear in the number of
+    distinct values and partial aggregation combines it map-side.
     """
-    trimmed = trim_percentiles(harmonized).where(F.col("value").isNotNull())
-    h = trimmed.select(harmonize.source_of(F.col("patient")).alias("source_dataset"), "variable", "value")
-    bounds = h.groupBy("variable").agg(F.min("value").alias("__lo"), F.max("value").alias("__hi"))
-    stats = h.groupBy("source_dataset", "variable").agg(
-        F.count(F.lit(1)).alias("__n"), F.stddev_samp("value").alias("__sd"))
-    stats = stats.where((F.col("__n") >= 2) & (F.col("__sd") > 0)).join(bounds, "variable")
-    stats = stats.withColumn("__bw", F.lit(1.06) * F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
-    weights = h.groupBy("source_dataset", "variable", "value").agg(F.count(F.lit(1)).alias("__w"))
+    spark = harmonized.sparkSession
+    v = F.col("value").cast("double")
+    weights = (
+        harmonized.select(harmonize.source_of(F.col("patient")).alias("source_dataset"), "variable", v.alias("value"))
+        .where(F.col("value").isNotNull() & ~F.isnan("value"))
+        .groupBy("source_dataset", "variable", "value").agg(F.count(F.lit(1)).alias("__w"))
+    )
+    weights = materialize(spark, weights, "density_values")
+    bounds = exact_quantiles(weights, ["variable"], "value", {"__lo": lower, "__hi": upper}, weight_col="__w")
+    kept = weights.join(bounded_broadcast(bounds), "variable").where(
+        (F.col("value") >= F.col("__lo")) & (F.col("value") <= F.col("__hi")))
+    keys = ["source_dataset", "variable"]
+    means = kept.groupBy(*keys).agg(
+        F.sum("__w").alias("__n"), (F.sum(F.col("__w") * F.col("value")) / F.sum("__w")).alias("__mean"))
+    # Sample deviation from squared distances to the mean (two passes, no cancellation).
+    spread = kept.join(bounded_broadcast(means), keys).groupBy(*keys).agg(
+        F.sum(F.col("__w") * (F.col("value") - F.col("__mean")) ** 2).alias("__ss"),
+        F.first("__n").alias("__n"))
+    sd = F.sqrt(F.col("__ss") / (F.col("__n") - F.lit(1)).cast("double"))
+    stats = spread.where(F.col("__n") >= 2).withColumn("__sd", sd).where(F.col("__sd") > 0)
+    stats = stats.join(bounded_broadcast(bounds), "variable").withColumn(
+        "__bw", F.lit(1.06) * F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
     step = (F.col("__hi") - F.col("__lo")) / F.lit(float(points - 1))
-    pts = weights.join(stats, ["source_dataset", "variable"]).select(
-        "source_dataset", "variable", "value", "__w", "__n", "__bw", "__lo", step.alias("__step"), grid.alias("__i"))
+    pts = kept.select(*keys, "value", "__w").join(bounded_broadcast(stats.select(*keys, "__n", "__bw", "__lo", "__hi")),
+                                                   keys).select(
+        *keys, "value", "__w", "__n", "__bw", "__lo", step.alias("__step"), grid.alias("__i"))
     x = F.col("__lo") + F.col("__i").cast("double") * F.col("__step")
     z = (x - F.col("value")) / F.col("__bw")
     contrib = F.col("__w") * F.exp(F.lit(-0.5) * z * z)
-    dens = pts.groupBy("source_dataset", "variable", "__i").agg(
+    dens = pts.groupBy(*keys, "__i").agg(
         F.sum(contrib).alias("__sum"), F.first("__n").alias("__n"), F.first("__bw").alias("__bw"),
         F.first(x).alias("x"))
     norm = F.col("__n").cast("double") * F.col("__bw") * F.lit(math.sqrt(2 * math.pi))
-    return dens.select("source_dataset", "variable", "x", (F.col("__sum") / norm).alias("density"))
+    return dens.select(*keys, "x", (F.col("__sum") / norm).alias("density"))
 
 
 def format_summary(summary: DataFrame, rounding: int = 1) -> DataFrame:
