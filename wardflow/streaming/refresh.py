@@ -4,8 +4,8 @@ New readings arrive as files in a landing folder.  A Structured Streaming
 query picks them up and, for each micro-batch:
 
 1. extracts the batch's rows (stay alignment, registry filter) and writes
-   them to ``extracted/feed=<feed>/batch=<id>`` -- overwriting that folder,
-   so a re-run of the same batch writes the same files;
+   them to ``extracted/feed=<feed>/batch=<id>/shard=<k>`` -- overwriting that
+   batch folder, so a re-run of the same batch writes the same files;
 2. finds the shards (stable hash of the stay key) the batch touches;
 3. re-derives the harmonized rows of those shards from every extracted
    batch so far (repeat removal spans batches) and replaces only those
@@ -69,11 +69,14 @@ class MeasurementRefresh:
         extracted = self._extract(feed, batch).withColumn(
             "shard", shard_of(namespace_id(self.source, F.col("stay_id")), n))
         batch_path = f"{self.store}/extracted/feed={feed}/batch={batch_id}"
-        write_parquet(extracted, batch_path)
+        # Overwrite (not append) the whole batch folder, so a re-run of this batch replaces its files.
+        extracted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").parquet(
+            batch_path)
         written = self.spark.read.parquet(batch_path)
         shards = sorted(r["shard"] for r in written.select("shard").distinct().collect())
         if not shards:
             return []
+        # Extracted rows are stored by shard, so only the touched shards' folders are read.
         every = self.spark.read.parquet(f"{self.store}/extracted").where(F.col("shard").isin(*shards))
         rows = every.select("stay_id", "time", "variable", "value")
         harmonized = harmonize.harmonize_measurements(rows, self.variable_map, self.source)
