@@ -33,6 +33,23 @@ def test_exact_quantiles_match_numpy_with_odd_rows(spark):
             assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12), (g, name)
 
 
+@pytest.mark.parametrize("rows_per_bucket", [7, 50, 10_000])
+def test_bucketed_ranks_agree_with_whole_group_ranks(spark, rows_per_bucket):
+    rng = random.Random(11)
+    # One hot group cut into many buckets, a small one ranked whole, and a NULL group key.
+    rows = [("hot", float(rng.randint(0, 400)), rng.choice([1, 1, 2, 5])) for _ in range(2000)]
+    rows += [("small", float(v), 1) for v in (3, 1, 2)] + [(None, float(v), 1) for v in range(60)]
+    df = _values(spark, rows)
+    probs = {"p1": 0.01, "p33": 0.33, "p50": 0.5, "p99": 0.99}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, weight_col="w",
+                                                rows_per_bucket=rows_per_bucket).collect()}
+    assert set(got) == {"hot", "small", None}
+    for g in got:
+        vals = np.repeat([v for k, v, _ in rows if k == g], [w for k, _, w in rows if k == g])
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12), (g, name)
+
+
 def test_weighted_quantiles_equal_repeated_rows(spark):
     weighted = _values(spark, [("a", 1.0, 3), ("a", 5.0, 1), ("a", 2.0, 2), ("a", 7.0, 0)])
     repeated = _values(spark, [("a", 1.0, 1)] * 3 + [("a", 5.0, 1)] + [("a", 2.0, 1)] * 2)

@@ -24,8 +24,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from wardflow.functions.codes import clamp
 from wardflow.operators.joins import bounded_broadcast
@@ -36,18 +35,34 @@ _ALL = "__all_rows"
 
 # Above this many groups, ranks are computed with one window per group.
 MAX_BUCKETED_GROUPS = 10_000
+# Distinct values one task ranks at most (about); larger groups are cut into buckets.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+# Relative rank accuracy of the approximate cut points (1 / this).
+CUT_ACCURACY = 10_000
 
 
 def _bucket_column(df: DataFrame, group_cols: list[str], order_col: str, n_buckets: int,
                    cuts: list | None = None):
     """A deterministic bucket number that grows with ``order_col`` inside each group.
 
-    Cut points are approximate quantiles of ``order_col`` per group, read
-    back once (a table of groups x buckets) so every recomputation of the
-    plan assigns rows to the same buckets.  Returns ``(frame, bucket column)``.
+    Cut points are approximate quantiles of ``order_col`` per group, given
+    as a list of ``(group values, cuts)``, as a written table with the group
+    columns and ``__cuts`` (groups absent from it form one bucket), or
+    computed here and read back.  Fixed cut points make every recomputation
+    of the plan assign rows to the same buckets.  Returns ``(frame, bucket
+    column)``.
     """
     spark = df.sparkSession
     key = F.col(order_col).cast("double")
+    bucket = lambda arr: F.coalesce(F.size(F.filter(arr, lambda c: c < key)), F.lit(0))
+    if isinstance(cuts, DataFrame):
+        table = cuts.select(*[F.col(c).alias(f"__c_{c}") for c in group_cols], "__cuts")
+        cond = F.lit(True)
+        for c in group_cols:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"__c_{c}"))
+        joined = df.join(bounded_broadcast(table), cond, "left").drop(*[f"__c_{c}" for c in group_cols])
+        return joined, bucket(F.col("__cuts"))
     if cuts is None:
         if n_buckets <= 1:
             return df, F.lit(0)
@@ -57,7 +72,6 @@ def _bucket_column(df: DataFrame, group_cols: list[str], order_col: str, n_bucke
             return df, F.lit(0)
         cuts = [(tuple(r[c] for c in group_cols), r["__cuts"]) for r in rows]
     cuts = [(g, sorted(set(x for x in (c or []) if x is not None))) for g, c in cuts]
-    bucket = lambda arr: F.coalesce(F.size(F.filter(arr, lambda c: c < key)), F.lit(0))
     if not group_cols:
         arr = F.array(*[F.lit(float(x)) for x in (cuts[0][1] if cuts else [])]).cast("array<double>")
         return df, bucket(arr)
@@ -84,7 +98,7 @@ def default_buckets(spark) -> int:
 
 def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
                   weight_col: str | None = None, n_buckets: int | None = None,
-                  cuts: list | None = None) -> DataFrame:
+                  cuts: list | DataFrame | None = None) -> DataFrame:
     """Add ``cum_end``: the running sum of ``weight_col`` (or 1) within each group.
 
     Rows are ordered by ``order_cols`` (the first one numeric), which should
@@ -107,6 +121,9 @@ def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = base.withColumn("__local", F.sum("__w").over(local_w))
+    if cuts is None and n_buckets <= 1:
+        # One bucket per group: the running sum is the rank, no offsets needed.
+        return local.withColumn("cum_end", F.col("__local").cast("long")).drop("__b", "__local", "__w")
     totals = base.groupBy(*group_cols, "__b").agg(F.sum("__w").alias("__tot"))
     before = Window.partitionBy(*group_cols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__off", F.coalesce(F.sum("__tot").over(before), F.lit(0)))
@@ -114,13 +131,14 @@ def running_count(df: DataFrame, group_cols: list[str], order_cols: list[str],
     cond = F.col("__b") == F.col("__o___b")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
-    joined = local.join(offsets, cond, "inner")
+    joined = local.join(bounded_broadcast(offsets), cond, "inner")
     out = joined.withColumn("cum_end", (F.col("__off") + F.col("__local")).cast("long"))
     return out.drop("__b", "__local", "__off", "__w", *[f"__o_{c}" for c in [*group_cols, "__b"]])
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    probs: dict[str, float], weight_col: str | None = None) -> DataFrame:
+                    probs: dict[str, float], weight_col: str | None = None,
+                    rows_per_bucket: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles of ``value_col`` per group.
 
     Returns one row per group with at least one non-NULL, non-NaN value and
@@ -129,11 +147,15 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     each row stands for that many (a positive whole number of) equal values.
 
     The table of distinct values per group and their counts is written once
-    to the shared folder, so the plan above it runs once.  A pass over that
-    table reads back a small summary per group (its size and bucket cut
-    points); the target ranks are built from it on the driver.
+    to the shared folder, so the plan above it runs once.  A group with more
+    than ``rows_per_bucket`` distinct values is cut into buckets of about
+    that many at approximate quantiles, so no task ranks more than about
+    ``rows_per_bucket`` values however large the group; smaller groups are
+    ranked whole.  The result (one row per group) is written too, so it is
+    computed when this returns.
     """
     group_cols = list(group_cols)
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     src = df
     if not group_cols:
         src = src.withColumn(_ALL, F.lit(1))
@@ -150,36 +172,26 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     )
     spark = df.sparkSession
     vals = materialize(spark, counted, "quantile_values")
-    n_buckets = default_buckets(spark)
-    summary = vals.groupBy(*gcols).agg(
-        F.sum("__n").alias("__size"),
-        F.percentile_approx("__v", bucket_probs(n_buckets), 10_000).alias("__cuts"))
-    rows = summary.limit(MAX_BUCKETED_GROUPS + 1).collect()
-    if len(rows) > MAX_BUCKETED_GROUPS:
+    sizes = materialize(spark, vals.groupBy(*gcols).agg(
+        F.count(F.lit(1)).alias("__distinct"), F.sum("__n").alias("__size")), "quantile_sizes")
+    most = sizes.agg(F.max("__distinct")).first()[0] or 0
+    n_buckets = min(MAX_BUCKETS, math.ceil(most / rows_per_bucket))
+    if n_buckets > 1:
+        # Only groups with more distinct values than one task should rank get cut points.
+        big = sizes.where(F.col("__distinct") > rows_per_bucket).select(*[F.col(c).alias(f"__g_{c}") for c in gcols])
+        cond = F.lit(True)
+        for c in gcols:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"__g_{c}"))
+        cuts = (vals.join(bounded_broadcast(big), cond, "left_semi").groupBy(*gcols)
+                .agg(F.percentile_approx("__v", bucket_probs(n_buckets), CUT_ACCURACY).alias("__cuts")))
+        ranked = running_count(vals, gcols, ["__v"], "__n", cuts=materialize(spark, cuts, "quantile_cuts"))
+    else:
         ranked = running_count(vals, gcols, ["__v"], "__n", n_buckets=1)
-        return _pick_ranks(ranked, _targets_frame(vals, gcols, probs), gcols, probs, group_cols)
-    target_rows = []
-    for r in rows:
-        size = r["__size"]
-        for name, p in probs.items():
-            pos = float(p) * (size - 1)
-            k0 = math.floor(pos)
-            k1 = min(math.ceil(pos), size - 1)
-            for which, k in ((0, k0), (1, k1)):
-                target_rows.append((*[r[c] for c in gcols], name, pos - k0, which, k))
-    fields = [vals.schema[c] for c in gcols]
-    schema = StructType([StructField(f"__t_{f.name}", f.dataType, True) for f in fields] + [
-        StructField("__name", StringType()), StructField("__frac", DoubleType()),
-        StructField("__which", IntegerType()), StructField("__k", LongType())])
-    targets = spark.createDataFrame(target_rows, schema)
-    cuts = [(tuple(r[c] for c in gcols), r["__cuts"]) for r in rows]
-    ranked = running_count(vals, gcols, ["__v"], "__n", n_buckets=n_buckets, cuts=cuts)
-    return _pick_ranks(ranked, F.broadcast(targets), gcols, probs, group_cols)
-
-
-def _targets_frame(vals: DataFrame, gcols: list[str], probs: dict[str, float]) -> DataFrame:
-    """Target ranks as a distributed frame, for very many groups."""
-    sizes = vals.groupBy(*gcols).agg(F.sum("__n").alias("__size"))
+    return _pick_ranks(ranked, bounded_broadcast(_targets_frame(sizes, gcols, probs)), gcols, probs, group_cols)
+
+
+def _targets_frame(sizes: DataFrame, gcols: list[str], probs: dict[str, float]) -> DataFrame:
+    """The two ranks around ``p * (size - 1)`` of each group and probability."""
     prob_rows = F.array(*[F.struct(F.lit(k).alias("name"), F.lit(float(p)).alias("p"))
                           for k, p in probs.items()])
     return (
@@ -216,7 +228,8 @@ def _pick_ranks(ranked: DataFrame, targets: DataFrame, gcols: list[str], probs:
     )
     if not group_cols:
         out = out.drop(_ALL)
-    return out
+    # One row per group: written once, so every later use (size checks, joins) reads it.
+    return materialize(ranked.sparkSession, out, "quantiles")
 
 
 def fit_quantiles(df: DataFrame, group_col: str = "variable", value_col: str = "value") -> DataFrame:
