@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -612,8 +613,10 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         schema = (unfilled_schemas or {}).get(name) or StructType([StructField(f"{name}_id", LongType())])
         write_parquet(spark.createDataFrame([], schema), f"{out_dir}/{name}")
         summary.append(name)
-    rows = [(n, spark.read.parquet(f"{out_dir}/{n}").count(), f"{out_dir}/{n}") for n in summary]
-    return spark.createDataFrame(rows, "table string, n_rows long, path string")
+    # One job counts every written table: a union of one global count per table.
+    counts = [spark.read.parquet(f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(n).alias("table"), "n_rows", F.lit(f"{out_dir}/{n}").alias("path")) for n in summary]
+    return materialize(spark, reduce(DataFrame.unionByName, counts), "cdm_export_summary")
 
 
 # ------------------------------------------------------- reference SQL
