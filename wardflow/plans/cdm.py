@@ -619,7 +619,7 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return materialize(spark, reduce(DataFrame.unionByName, counts), "cdm_export_summary")
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------- the same queries in DuckDB SQL, for tests
 
 
 def md5_key_sql(prefix: int, text: str) -> str:

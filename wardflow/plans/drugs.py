@@ -245,7 +245,7 @@ def run_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_audit(rows, "source_label", raise_on_duplicates=True)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------- the same queries in DuckDB SQL, for tests
 
 _LABELS = """
 labels AS (

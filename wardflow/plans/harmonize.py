@@ -245,7 +245,7 @@ def build_stratified_sample(spark: SparkSession, data_dir: str, n: int = 100, se
         "patient", "source_dataset")
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------- the same queries in DuckDB SQL, for tests
 
 HARMONIZED_MEASUREMENTS_SQL = f"""
 WITH ev AS ({mimic4.CHART_EVENTS_SQL} UNION ALL {mimic4.LAB_EVENTS_SQL}),

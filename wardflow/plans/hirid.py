@@ -24,7 +24,7 @@ SOURCE = "hirid"
 CARE_SITE = "Bern University Hospital"
 # Observation ids of early body size.
 WEIGHT_ID, HEIGHT_ID = 10000400, 10000450
-# Observation ids given their own names instead of the reference's.
+# Observation ids given their own names instead of those in the variable reference table.
 OBSERVATION_NAME_OVERRIDES = {310: "Respiratory rate id=310", 5685: "Respiratory rate id=5685"}
 # Discharge status to mortality and to discharge place.
 STATUS_MORTALITY = {"dead": 1, "alive": 0}

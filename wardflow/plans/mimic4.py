@@ -300,7 +300,7 @@ def run_extract_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_diagnoses(spark, data_dir)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------- the same queries in DuckDB SQL, for tests
 
 _WINDOW = "{t} > -12 * 86400000000 AND {t} < s.los * 86400000000.0"
 _REGISTRY_LABEL = "i.label IN (SELECT source_label FROM variable_map WHERE source_label IS NOT NULL)"

@@ -307,7 +307,7 @@ def run_write_by_stay(spark: SparkSession, data_dir: str, n_shards: int = DEFAUL
     return spark.read.parquet(out).select("stay_id", "time", "variable", "value", F.col("shard").cast("int"))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------- the same queries in DuckDB SQL, for tests
 
 _H = harmonize.HARMONIZED_MEASUREMENTS_SQL
 

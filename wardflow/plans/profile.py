@@ -239,7 +239,7 @@ def build_format_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_summary(build_cohort_summary(spark, data_dir))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------- the same queries in DuckDB SQL, for tests
 
 _P = harmonize.POOLED_STAYS_SQL
 _H = harmonize.HARMONIZED_MEASUREMENTS_SQL

@@ -87,3 +87,32 @@ def compact_parquet(spark: SparkSession, source: str, target: str,
     out = df.repartition(n_files) if n_files > 1 else df.coalesce(1)
     out.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Column types of the vocabulary tables; dates are text such as 20991231.
+VOCABULARY_SCHEMAS = {
+    "concept": ("concept_id long, concept_name string, domain_id string, vocabulary_id string, "
+                "concept_class_id string, standard_concept string, concept_code string, "
+                "valid_start_date string, valid_end_date string, invalid_reason string"),
+    "concept_relationship": ("concept_id_1 long, concept_id_2 long, relationship_id string, "
+                             "valid_start_date string, valid_end_date string, invalid_reason string"),
+}
+
+
+def load_vocabulary(spark: SparkSession, sources: dict[str, str], target_dir: str,
+                    date_format: str = "yyyyMMdd") -> dict[str, DataFrame]:
+    """Land tab-separated vocabulary tables (``concept``, ``concept_relationship``) as Parquet.
+
+    Fields are not quoted (names may hold ``"``), ``concept_code`` stays
+    text, and dates are parsed with ``date_format``.  A table already landed
+    at ``target_dir/<name>`` is kept as it is.  Returns the landed tables.
+    """
+    out = {}
+    for name, path in sources.items():
+        df = (spark.read.schema(VOCABULARY_SCHEMAS[name]).option("header", True).option("sep", "\t")
+              .option("quote", "").option("mode", "FAILFAST").csv(path))
+        df = df.withColumns({c: F.to_date(F.col(c), date_format) for c in ("valid_start_date", "valid_end_date")})
+        target = f"{target_dir}/{name}"
+        df.write.mode("ignore").parquet(target)
+        out[name] = spark.read.parquet(target)
+    return out

@@ -67,3 +67,30 @@ def load_category_map(spark: SparkSession, folder: str) -> DataFrame:
     else:
         docs = raw.select("value", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1).alias("kind"))
     return invert_category_json(docs.where(F.length(F.trim("value")) > 0))
+
+
+def load_concept_map(spark: SparkSession, path: str, source: str, concept_key: str = "blended") -> DataFrame:
+    """Labels of one source mapped to shared names and concepts, from a concept-map JSON file.
+
+    The file is one object ``name -> {concept_key: concept id, <source>: [labels]}``.
+    Returns ``(source, label, name, concept_id)``, one row per label: a label
+    listed under several names takes the last one in file order.  A name
+    without labels for ``source`` gives no row.
+    """
+    fields = MapType(StringType(), MapType(StringType(), StringType()))
+    raw = spark.read.option("wholetext", True).text(path)
+    entries = raw.select(F.posexplode(F.from_json("value", fields)).alias("pos", "name", "f"))
+    named = entries.select("pos", "name", F.col("f")[concept_key].cast("long").alias("concept_id"),
+                           F.from_json(F.col("f")[source], ArrayType(StringType())).alias("labels"))
+    labels = named.select("pos", "name", "concept_id", F.posexplode("labels").alias("label_pos", "label"))
+    best = labels.groupBy("label").agg(
+        F.max_by(F.struct("name", "concept_id"), F.struct("pos", "label_pos")).alias("b"))
+    return best.select(F.lit(source).alias("source"), "label", "b.name", "b.concept_id")
+
+
+def concept_ids(spark: SparkSession, path: str, concept_key: str = "blended") -> DataFrame:
+    """``(name, concept_id)`` of every entry of a concept-map JSON file."""
+    fields = MapType(StringType(), MapType(StringType(), StringType()))
+    raw = spark.read.option("wholetext", True).text(path)
+    entries = raw.select(F.explode(F.from_json("value", fields)).alias("name", "f"))
+    return entries.select("name", F.col("f")[concept_key].cast("long").alias("concept_id"))
