@@ -101,3 +101,42 @@ def test_value_density_matches_brute_force(spark, sf0001):
             assert [x for x, _ in rows] == pytest.approx(list(xs), rel=1e-9, abs=1e-9)
             assert [d for _, d in rows] == pytest.approx(list(dens), rel=1e-6)
     assert expected_keys == set(by_key)
+
+
+def _weighted_quantile(vals, weights, p):
+    """numpy's linear quantile of ``vals`` repeated ``weights`` times, without repeating them."""
+    order = np.argsort(vals)
+    v, cum = vals[order], np.cumsum(weights[order])
+    pos = p * (cum[-1] - 1)
+    k0, k1 = math.floor(pos), math.ceil(pos)
+    at = lambda k: v[np.searchsorted(cum, k, side="right")]
+    return at(k0) + (pos - k0) * (at(k1) - at(k0))
+
+
+def test_narrow_kernels_skip_only_zero_terms(spark):
+    # Heavy weights make the bandwidth a small fraction of the grid, so most
+    # grid points are beyond the kernel's reach of most values.
+    rng = random.Random(3)
+    rows = [("s", "v", round(rng.gauss(0, 1), 3), rng.randint(1, 10**7)) for _ in range(400)]
+    rows += [("s", "v", 8.0, 1), ("s", "w", 1.0, 5), ("s", "w", 2.0, 5)]
+    weights = spark.createDataFrame(rows, "source_dataset string, variable string, value double, __w long")
+    got = {}
+    for r in profile.weighted_value_density(weights, points=60).collect():
+        got.setdefault(r["variable"], []).append((r["x"], r["density"]))
+    for variable in ("v", "w"):
+        vals = np.array([v for _, var, v, _ in rows if var == variable])
+        w = np.array([c for _, var, _, c in rows if var == variable], dtype=float)
+        lo, hi = _weighted_quantile(vals, w, 0.01), _weighted_quantile(vals, w, 0.99)
+        keep = (vals >= lo) & (vals <= hi)
+        n = w[keep].sum()
+        mean = (w[keep] * vals[keep]).sum() / n
+        sd = math.sqrt((w[keep] * (vals[keep] - mean) ** 2).sum() / (n - 1))
+        bw = 1.06 * sd * n ** -0.2
+        xs = np.linspace(lo, hi, 60)
+        dens = (w[keep][None, :] * np.exp(-0.5 * ((xs[:, None] - vals[keep][None, :]) / bw) ** 2)).sum(axis=1)
+        dens = dens / (n * bw * math.sqrt(2 * math.pi))
+        rows_got = sorted(got[variable])
+        assert len(rows_got) == 60
+        assert [d for _, d in rows_got] == pytest.approx(list(dens), rel=1e-6, abs=0.0)
+        if variable == "v":
+            assert 40 * bw < (hi - lo) / 4

@@ -28,6 +28,8 @@ PREVALENCE_EXCLUDED = ("Kcl", "NaCL", "dextrose", "gelofusine")
 # Variable that never counts towards completeness.
 COMPLETENESS_EXCLUDED = ("ventilator_mode",)
 DENSITY_POINTS = 200
+# Bandwidths beyond which a Gaussian kernel underflows to 0.0 (exp(-800)).
+KERNEL_REACH = 40.0
 
 
 def _attribute_rows(pooled: DataFrame, extra: list[str]) -> DataFrame:
@@ -151,8 +153,10 @@ def value_density(harmonized: DataFrame, points: int = DENSITY_POINTS,
 
     Equal values are counted once with a weight (a table written once, much
     smaller than the readings), and each distinct value adds its weighted
-    kernel to every grid point, so the work is linear in the number of
-    distinct values and partial aggregation combines it map-side.
+    kernel to the grid points it reaches (beyond 40 bandwidths a kernel is
+    exactly zero in double precision), so the work is linear in the number
+    of distinct values, shrinks as bandwidths narrow with more data, and
+    partial aggregation combines it map-side.
     """
     spark = harmonized.sparkSession
     v = F.col("value").cast("double")
@@ -161,7 +165,13 @@ def value_density(harmonized: DataFrame, points: int = DENSITY_POINTS,
         .where(F.col("value").isNotNull() & ~F.isnan("value"))
         .groupBy("source_dataset", "variable", "value").agg(F.count(F.lit(1)).alias("__w"))
     )
-    weights = materialize(spark, weights, "density_values")
+    return weighted_value_density(materialize(spark, weights, "density_values"), points, lower, upper)
+
+
+def weighted_value_density(weights: DataFrame, points: int = DENSITY_POINTS,
+                           lower: float = 0.01, upper: float = 0.99) -> DataFrame:
+    """:func:`value_density` over ``source_dataset, variable, value, __w`` rows,
+    each standing for ``__w`` equal readings."""
     bounds = exact_quantiles(weights, ["variable"], "value", {"__lo": lower, "__hi": upper}, weight_col="__w")
     kept = weights.join(bounded_broadcast(bounds), "variable").where(
         (F.col("value") >= F.col("__lo")) & (F.col("value") <= F.col("__hi")))
@@ -176,19 +186,27 @@ def value_density(harmonized: DataFrame, points: int = DENSITY_POINTS,
     stats = spread.where(F.col("__n") >= 2).withColumn("__sd", sd).where(F.col("__sd") > 0)
     stats = stats.join(bounded_broadcast(bounds), "variable").withColumn(
         "__bw", F.lit(1.06) * F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
-    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
     step = (F.col("__hi") - F.col("__lo")) / F.lit(float(points - 1))
-    pts = kept.select(*keys, "value", "__w").join(bounded_broadcast(stats.select(*keys, "__n", "__bw", "__lo", "__hi")),
-                                                   keys).select(
-        *keys, "value", "__w", "__n", "__bw", "__lo", step.alias("__step"), grid.alias("__i"))
+    params = stats.select(*keys, "__n", "__bw", "__lo", step.alias("__step"))
+    # A value only reaches grid points within KERNEL_REACH bandwidths: beyond that its
+    # kernel is exactly 0.0 in double precision, so skipping those points changes nothing.
+    reach = F.lit(KERNEL_REACH) * F.col("__bw")
+    first = F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("__lo")) / F.col("__step")).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("value") + reach - F.col("__lo")) / F.col("__step")).cast("int"))
+    near = (kept.select(*keys, "value", "__w").join(bounded_broadcast(params), keys)
+            .withColumns({"__first": first, "__last": last}).where(F.col("__first") <= F.col("__last")))
     x = F.col("__lo") + F.col("__i").cast("double") * F.col("__step")
     z = (x - F.col("value")) / F.col("__bw")
-    contrib = F.col("__w") * F.exp(F.lit(-0.5) * z * z)
-    dens = pts.groupBy(*keys, "__i").agg(
-        F.sum(contrib).alias("__sum"), F.first("__n").alias("__n"), F.first("__bw").alias("__bw"),
-        F.first(x).alias("x"))
+    contrib = near.select(*keys, F.explode(F.sequence("__first", "__last")).alias("__i"), "value", "__w",
+                          "__lo", "__step", "__bw").select(*keys, "__i", (F.col("__w") * F.exp(F.lit(-0.5) * z * z))
+                                                            .alias("__c"))
+    # Every grid point gets a row, also where no value reaches it.
+    grid = params.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("__i"),
+                         F.lit(0.0).alias("__c"))
+    sums = contrib.unionByName(grid).groupBy(*keys, "__i").agg(F.sum("__c").alias("__sum"))
+    dens = sums.join(bounded_broadcast(params), keys)
     norm = F.col("__n").cast("double") * F.col("__bw") * F.lit(math.sqrt(2 * math.pi))
-    return dens.select(*keys, "x", (F.col("__sum") / norm).alias("density"))
+    return dens.select(*keys, x.alias("x"), (F.col("__sum") / norm).alias("density"))
 
 
 def format_summary(summary: DataFrame, rounding: int = 1) -> DataFrame:
