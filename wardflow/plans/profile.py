@@ -176,8 +176,10 @@ def weighted_value_density(weights: DataFrame, points: int = DENSITY_POINTS,
     kept = weights.join(bounded_broadcast(bounds), "variable").where(
         (F.col("value") >= F.col("__lo")) & (F.col("value") <= F.col("__hi")))
     keys = ["source_dataset", "variable"]
-    means = kept.groupBy(*keys).agg(
-        F.sum("__w").alias("__n"), (F.sum(F.col("__w") * F.col("value")) / F.sum("__w")).alias("__mean"))
+    spark = weights.sparkSession
+    means = materialize(spark, kept.groupBy(*keys).agg(
+        F.sum("__w").alias("__n"), (F.sum(F.col("__w") * F.col("value")) / F.sum("__w")).alias("__mean")),
+        "density_means")
     # Sample deviation from squared distances to the mean (two passes, no cancellation).
     spread = kept.join(bounded_broadcast(means), keys).groupBy(*keys).agg(
         F.sum(F.col("__w") * (F.col("value") - F.col("__mean")) ** 2).alias("__ss"),
@@ -187,7 +189,7 @@ def weighted_value_density(weights: DataFrame, points: int = DENSITY_POINTS,
     stats = stats.join(bounded_broadcast(bounds), "variable").withColumn(
         "__bw", F.lit(1.06) * F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
     step = (F.col("__hi") - F.col("__lo")) / F.lit(float(points - 1))
-    params = stats.select(*keys, "__n", "__bw", "__lo", step.alias("__step"))
+    params = materialize(spark, stats.select(*keys, "__n", "__bw", "__lo", step.alias("__step")), "density_params")
     # A value only reaches grid points within KERNEL_REACH bandwidths: beyond that its
     # kernel is exactly 0.0 in double precision, so skipping those points changes nothing.
     reach = F.lit(KERNEL_REACH) * F.col("__bw")
