@@ -108,3 +108,18 @@ def test_clean_panel_keeps_rows_and_fills_within_stays(spark, sf001):
     assert cleaned.count() == raw.count()
     assert cleaned.select("heart_rate").where(F.col("heart_rate").isNotNull()).count() >= \
         raw.select("heart_rate").where(F.col("heart_rate").isNotNull()).count()
+
+
+def test_drug_exposure_hours_cover_interval_plus_tail_within_grid(spark):
+    h = 3_600_000_000
+    readings = _readings(spark, [("mimic4-1", 0, "heart_rate", 80.0), ("mimic4-1", 5 * h, "heart_rate", 90.0)])
+    meds = spark.createDataFrame([
+        ("mimic4-1", h // 2, h, "propofol"),            # [0.5 h, 3 h]: hours 1-3 (hour 0 is not in the panel)
+        ("mimic4-1", 2 * h, 2 * h, "propofol"),         # [2 h, 4 h]: closed, so it reaches hour 4
+        ("mimic4-1", 4 * h + h // 2, 9 * h, "heparin"),  # capped at the last grid hour, 4
+        ("mimic4-1", -3 * h, -3 * h + h // 2, "insulin"),  # over before hour 1 starts
+        ("mimic4-2", 0, h, "propofol"),                  # a stay without readings has no grid
+    ], "patient string, start long, end long, variable string")
+    got = sorted(tuple(r) for r in panel.drug_exposure_hours(readings, meds).collect())
+    assert got == [("mimic4-1", 1, "propofol"), ("mimic4-1", 2, "propofol"), ("mimic4-1", 3, "propofol"),
+                   ("mimic4-1", 4, "heparin"), ("mimic4-1", 4, "propofol")]

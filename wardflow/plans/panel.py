@@ -26,7 +26,7 @@ from wardflow.operators.joins import bounded_broadcast
 from wardflow.operators.quantiles import fit_quantiles, robust_scale, trim_percentiles
 from wardflow.operators.reshape import long_to_wide
 from wardflow.operators.resample import last_grid_hour, resample_hourly
-from wardflow.plans import harmonize, mimic4
+from wardflow.plans import drugs, harmonize, mimic4
 from wardflow.sources.sinks import materialize, write_by_stay, write_parquet
 from wardflow.sources.tables import read_table
 from wardflow.session import run_dir
@@ -107,6 +107,31 @@ def hourly_panel(harmonized: DataFrame, variable_map: DataFrame, stays: DataFram
                         *[F.col(f"`{n}`") for n in names])
 
 
+def drug_exposure_hours(harmonized: DataFrame, medications: DataFrame,
+                        exposure_hours: float = DEFAULT.drug_exposure_hours) -> DataFrame:
+    """Stay grid hours (>= 1) during which each ingredient counts as given.
+
+    A drug exposure from ``start`` to ``end`` covers the closed interval
+    ``[start, end + exposure_hours]``; grid hour ``h`` (``[h, h + 1)`` hours since
+    admission) is exposed when it overlaps that interval.  Hours are those
+    of the stay's hourly panel: 1 up to the last grid hour of its readings.
+    Returns one ``patient, time, variable`` row per exposed hour and
+    ingredient.  Each interval is clamped to its stay's grid before it is
+    expanded, so no row count grows beyond the stay's length in hours.
+    """
+    last = (harmonized.where(F.col("time") >= 0).groupBy("patient")
+            .agg(last_grid_hour(F.max("time")).alias("__last")))
+    tail = F.lit(int(exposure_hours * MICROS_PER_HOUR))
+    first_h = F.greatest(F.lit(1).cast("long"), F.floor(F.col("start") / F.lit(MICROS_PER_HOUR)).cast("long"))
+    last_h = F.least(F.col("__last"), F.floor((F.col("end") + tail) / F.lit(MICROS_PER_HOUR)).cast("long"))
+    ev = (medications.where(F.col("variable").isNotNull()).select("patient", "start", "end", "variable")
+          .join(last, "patient")
+          .withColumns({"__first": first_h, "__lasth": last_h})
+          .where(F.col("__first") <= F.col("__lasth")))
+    return (ev.select("patient", F.explode(F.sequence("__first", "__lasth")).alias("time"), "variable")
+            .distinct())
+
+
 def panel_statistics(panel: DataFrame, value_cols: list[str]) -> DataFrame:
     """Fitted ``variable, lo, m, hi`` over all non-NULL panel values."""
     long = panel.unpivot([], value_cols, "variable", "value").where(F.col("value").isNotNull())
@@ -255,6 +280,11 @@ def run_clean_panel(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return spark.read.parquet(f"{out}/panel").select(*cleaned.columns)
 
 
+def build_drug_exposure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drug_exposure_hours(harmonize.build_harmonized_measurements(spark, data_dir),
+                               drugs.build_harmonized_medications(spark, data_dir))
+
+
 def build_format_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_wide(harmonize.build_harmonized_measurements(spark, data_dir), _t(spark, data_dir, "variable_map"))
 
@@ -392,3 +422,15 @@ SELECT h.patient, h.time, h.variable,
        CASE WHEN h.value < q.lo OR h.value > q.hi THEN NULL ELSE h.value END AS value
 FROM h LEFT JOIN q ON h.variable = q.variable
 """
+
+DRUG_EXPOSURE_HOURS_SQL = f"""
+WITH h AS (SELECT * FROM ({_H}) WHERE time >= 0),
+g AS (SELECT patient, floor((greatest(floor(max(time) / 1000000), 3601) - 1) / 3600)::BIGINT AS last_h
+      FROM h GROUP BY 1),
+m AS (SELECT d.patient, d.variable,
+             greatest(1, floor(d.start / 3600000000))::BIGINT AS f,
+             least(g.last_h, floor((d."end" + 7200000000) / 3600000000)::BIGINT) AS l
+      FROM ({drugs.HARMONIZED_MEDICATIONS_SQL}) d JOIN g ON d.patient = g.patient
+      WHERE d.variable IS NOT NULL)
+SELECT DISTINCT patient, unnest(generate_series(f, l)) AS time, variable FROM m WHERE f <= l
+"""
