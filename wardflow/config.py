@@ -20,8 +20,10 @@ class Settings:
 
     ``preadm_anteriority_days`` is the look-back before ICU admission within
     which readings are kept; ``flat_hr_from_adm`` the cut-off for admission
-    height and weight; ``upper_los`` caps the length of stay; the remaining
-    flags select the panel and stay-table cleaning steps.
+    height and weight; ``upper_los`` caps the length of stay; with
+    ``apply_lower_los`` the pooled stay table keeps only stays of at least
+    ``lower_los_days`` (off by default); the remaining flags select the panel
+    and stay-table cleaning steps.
     """
 
     lower_los_days: float = 0.208
@@ -37,6 +39,7 @@ class Settings:
     flat_normalize: bool = False
     flat_clip: bool = True
     n_shards: int = 64
+    apply_lower_los: bool = False
 
 
 DEFAULT = Settings()

@@ -124,6 +124,8 @@ def pool_stays(labels: dict[str, DataFrame], flats: dict[str, DataFrame], code_m
     pooled = frames[0]
     for f in frames[1:]:
         pooled = pooled.unionByName(f)
+    if settings.apply_lower_los:
+        pooled = pooled.where(F.col("lengthofstay") >= F.lit(settings.lower_los_days))
     for col, kind in CATEGORY_KINDS.items():
         pooled = map_category(pooled, col, category_lookup(code_map, kind))
     pooled = pooled.withColumns({"age": F.col("raw_age"), "height": F.col("raw_height"),
