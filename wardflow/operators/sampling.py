@@ -28,7 +28,7 @@ def stratified_sample(df: DataFrame, n: int, seed: int, group: str = "source_dat
     keys = df.select(group, key).distinct().withColumn("__u", uniform_of(F.col(key), seed))
     ranked = running_count(keys, [group], ["__u", key])
     chosen = ranked.where(F.col("cum_end") <= n).select(group, key)
-    return df.join(chosen, [group, key], "left_semi")
+    return df.join(chosen, [group, key], "left_semi").select(*df.columns)
 
 
 def shard_stays(stays: DataFrame, n_shards: int = 64, key: str = "stay_id") -> DataFrame:
