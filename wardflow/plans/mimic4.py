@@ -45,6 +45,23 @@ def registry_items(items: DataFrame, variable_map: DataFrame) -> DataFrame:
     return items.select("itemid", "label").join(labels, "label", "left_semi")
 
 
+# Item-id lists up to this length are also pushed into the Parquet scan.
+MAX_PUSHED_ITEMS = 1000
+
+
+def keep_items(events: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows of ``events`` whose ``itemid`` is in ``kept``, with their label.
+
+    A short id list (a registry's items) also becomes an ``isin`` filter that
+    reaches the Parquet scan, so row groups without those items are skipped;
+    the join with the broadcast item table adds the label.
+    """
+    ids = [r[0] for r in kept.select("itemid").distinct().limit(MAX_PUSHED_ITEMS + 1).collect()]
+    if len(ids) <= MAX_PUSHED_ITEMS:
+        events = events.where(F.col("itemid").isin(*ids))
+    return events.join(bounded_broadcast(kept), "itemid")
+
+
 def stay_window(stays: DataFrame, key: str) -> DataFrame:
     """Stay key, admission time and length of stay for aligning events."""
     return stays.select(key, "stay_id", "intime", "los") if key != "stay_id" else \
@@ -140,11 +157,8 @@ def chart_events(chart: DataFrame, stays: DataFrame, items: DataFrame, variable_
                  settings: Settings = DEFAULT) -> DataFrame:
     """Bedside readings of registry variables inside their stay window."""
     kept = registry_items(items, variable_map)
-    ev = (
-        chart.select("stay_id", "charttime", "itemid", "valuenum")
-        .where(_valid_number(F.col("valuenum")))
-        .join(bounded_broadcast(kept), "itemid")
-    )
+    ev = keep_items(chart.select("stay_id", "charttime", "itemid", "valuenum")
+                    .where(_valid_number(F.col("valuenum"))), kept)
     ev = align_events(ev, stays, "stay_id", "charttime", settings.preadm_anteriority_days)
     return ev.select("stay_id", "time", F.col("label").alias("variable"), F.col("valuenum").alias("value"))
 
@@ -153,11 +167,8 @@ def lab_events(labs: DataFrame, stays: DataFrame, items: DataFrame, variable_map
                settings: Settings = DEFAULT) -> DataFrame:
     """Admission-level lab results copied to every stay whose window holds them."""
     kept = registry_items(items, variable_map)
-    ev = (
-        labs.select("hadm_id", "charttime", "itemid", "valuenum")
-        .where(F.col("hadm_id").isNotNull() & _valid_number(F.col("valuenum")))
-        .join(bounded_broadcast(kept), "itemid")
-    )
+    ev = keep_items(labs.select("hadm_id", "charttime", "itemid", "valuenum")
+                    .where(F.col("hadm_id").isNotNull() & _valid_number(F.col("valuenum"))), kept)
     ev = align_events(ev, stays, "hadm_id", "charttime", settings.preadm_anteriority_days)
     return ev.select("stay_id", "time", F.col("label").alias("variable"), F.col("valuenum").alias("value"))
 
