@@ -97,12 +97,9 @@ def early_body_size(chart: DataFrame, stays: DataFrame, items: DataFrame,
     with a value gives the result.
     """
     body_items = items.where(F.col("label").isin(*WEIGHT_LABELS, *HEIGHT_LABELS)).select("itemid", "label")
-    ev = (
-        chart.select("stay_id", "charttime", "itemid", "valuenum")
-        .where(_valid_number(F.col("valuenum")))
-        .join(bounded_broadcast(body_items), "itemid")
-        .join(stays.select("stay_id", "intime"), "stay_id")
-    )
+    ev = keep_items(chart.select("stay_id", "charttime", "itemid", "valuenum")
+                    .where(_valid_number(F.col("valuenum"))), body_items).join(
+        stays.select("stay_id", "intime"), "stay_id")
     t = offset_from_timestamp(F.col("charttime"), F.col("intime"))
     limit = F.lit(int(hours * MICROS_PER_HOUR))
     ev = ev.where(t < limit if strict else t <= limit)
