@@ -22,7 +22,6 @@ from wardflow.functions.codes import clamp
 from wardflow.functions.keys import namespace_id
 from wardflow.functions.timeops import hour_of_day_fraction, offset_from_timestamp, whole_hours
 from wardflow.operators.fill import forward_fill
-from wardflow.operators.joins import bounded_broadcast
 from wardflow.operators.quantiles import fit_quantiles, robust_scale, trim_percentiles
 from wardflow.operators.reshape import long_to_wide
 from wardflow.operators.resample import last_grid_hour, resample_hourly
@@ -208,8 +207,8 @@ def gcs_total(harmonized: DataFrame) -> DataFrame:
 def join_components(chart: DataFrame, items: DataFrame) -> DataFrame:
     """Each eye score with the motor and verbal scores charted at the same instant."""
     codes = items.where(F.col("label").isin(*GCS_CHART_LABELS.values())).select("itemid", "label")
-    ev = chart.select("stay_id", "charttime", "itemid", "valuenum").where(F.col("valuenum").isNotNull()).join(
-        bounded_broadcast(codes), "itemid")
+    ev = mimic4.keep_items(chart.select("stay_id", "charttime", "itemid", "valuenum")
+                           .where(F.col("valuenum").isNotNull()), codes)
     part = {k: ev.where(F.col("label") == v).select("stay_id", "charttime", F.col("valuenum").alias(k))
             for k, v in GCS_CHART_LABELS.items()}
     return (part["eye"].join(part["motor"], ["stay_id", "charttime"], "left")
@@ -228,8 +227,9 @@ def admission_mean(chart: DataFrame, stays: DataFrame, items: DataFrame, hours:
                    weight_label: str = "Admission Weight (Kg)", height_label: str = "Height (cm)") -> DataFrame:
     """Mean weight and height of readings before ``hours`` after admission."""
     codes = items.where(F.col("label").isin(weight_label, height_label)).select("itemid", "label")
-    ev = (chart.select("stay_id", "charttime", "itemid", "valuenum").where(F.col("valuenum").isNotNull())
-          .join(bounded_broadcast(codes), "itemid").join(stays.select("stay_id", "intime"), "stay_id"))
+    ev = (mimic4.keep_items(chart.select("stay_id", "charttime", "itemid", "valuenum")
+                            .where(F.col("valuenum").isNotNull()), codes)
+          .join(stays.select("stay_id", "intime"), "stay_id"))
     ev = ev.where(offset_from_timestamp(F.col("charttime"), F.col("intime")) < F.lit(int(hours * MICROS_PER_HOUR)))
     return ev.groupBy("stay_id").agg(
         F.avg(F.when(F.col("label") == weight_label, F.col("valuenum"))).alias("weight"),
