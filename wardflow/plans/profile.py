@@ -12,7 +12,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.config import MICROS_PER_DAY
 from wardflow.operators.joins import bounded_broadcast
 from wardflow.operators.quantiles import exact_quantiles
 from wardflow.plans import drugs, harmonize
