@@ -74,9 +74,12 @@ def hourly_panel(harmonized: DataFrame, variable_map: DataFrame, stays: DataFram
     variable's value is the mean of its readings, or for ``last`` variables
     the reading with the largest time (ties: the largest value).
 
-    The grid's empty hours are added as rows without a variable, so a single
-    aggregation by (stay, hour) builds every panel row; it is partial, so
-    readings are combined before the shuffle.
+    Readings are first aggregated by stay and uncapped hour into mergeable
+    states (sum and count, or the largest (time, value)); that shuffle is
+    keyed by hour too, so one stay holding many readings spreads over many
+    tasks.  Only then is the small per-hour table joined to each stay's last
+    grid hour, capped, given the grid's empty hours as rows, and merged, so
+    each stay brings at most its length in hours to those steps.
     """
     methods = registry_methods(variable_map)
     names = sorted(methods)
@@ -84,26 +87,31 @@ def hourly_panel(harmonized: DataFrame, variable_map: DataFrame, stays: DataFram
     clock = stays.select(namespace_id(source, F.col("stay_id")).alias("patient"), "intime")
     per_stay = (rows.groupBy("patient").agg(last_grid_hour(F.max("time")).alias("__last"))
                 .join(clock, "patient", "left"))
-    hour = F.least(F.floor(F.col("time") / F.lit(MICROS_PER_HOUR)).cast("long"), F.col("__last"))
-    readings = (rows.join(per_stay, "patient").withColumn("hour", hour).where(F.col("hour") >= 1)
-                .select("patient", "hour", "variable", "time", "value", F.lit(None).cast("timestamp_ntz").alias("intime")))
-    grid = per_stay.where(F.col("__last") >= 1).select(
-        "patient", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__last"))).alias("hour"),
-        F.lit(None).cast("string").alias("variable"), F.lit(None).cast("long").alias("time"),
-        F.lit(None).cast("double").alias("value"), "intime")
-    cells = []
-    for n in names:
+    states, merged, cells = [], [], []
+    for i, n in enumerate(names):
         mine = F.col("variable") == F.lit(n)
         if methods[n] == "last":
-            cell = F.max_by(F.col("value"), F.when(mine, F.struct("time", "value")))
+            states.append(F.max(F.when(mine, F.struct("time", "value"))).alias(f"__l{i}"))
+            merged.append(F.max(f"__l{i}").alias(f"__l{i}"))
+            cells.append(F.col(f"__l{i}.value").cast("double").alias(n))
         else:
-            cell = F.avg(F.when(mine, F.col("value")))
-        cells.append(cell.cast("double").alias(n))
-    panel = readings.unionByName(grid).groupBy("patient", "hour").agg(F.max("intime").alias("intime"), *cells)
+            states += [F.sum(F.when(mine, F.col("value"))).alias(f"__s{i}"),
+                       F.count(F.when(mine, F.col("value"))).alias(f"__c{i}")]
+            merged += [F.sum(f"__s{i}").alias(f"__s{i}"), F.sum(f"__c{i}").alias(f"__c{i}")]
+            cells.append(F.when(F.col(f"__c{i}") > 0, F.col(f"__s{i}") / F.col(f"__c{i}")).cast("double").alias(n))
+    per_hour = (rows.withColumn("hour", F.floor(F.col("time") / F.lit(MICROS_PER_HOUR)).cast("long"))
+                .groupBy("patient", "hour").agg(*states))
+    capped = (per_hour.join(per_stay.select("patient", "__last"), "patient")
+              .withColumn("hour", F.least(F.col("hour"), F.col("__last"))).where(F.col("hour") >= 1)
+              .drop("__last").withColumn("intime", F.lit(None).cast("timestamp_ntz")))
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in per_hour.schema.fields if f.name.startswith("__")}
+    grid = (per_stay.where(F.col("__last") >= 1)
+            .select("patient", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__last"))).alias("hour"), "intime")
+            .withColumns(empty))
+    panel = capped.unionByName(grid).groupBy("patient", "hour").agg(F.max("intime").alias("intime"), *merged)
     hour_of_day = F.coalesce(hour_of_day_fraction(F.col("intime"), F.col("hour").cast("double"), with_seconds=False),
                              F.lit(0.0))
-    return panel.select("patient", F.col("hour").alias("time"), hour_of_day.alias("hour"),
-                        *[F.col(f"`{n}`") for n in names])
+    return panel.select("patient", F.col("hour").alias("time"), hour_of_day.alias("hour"), *cells)
 
 
 def drug_exposure_hours(harmonized: DataFrame, medications: DataFrame,
