@@ -82,6 +82,7 @@ def _bucket_column(df: DataFrame, group_cols: list[str], order_col: str, n_bucke
     cond = F.lit(True)
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"__c_{c}"))
+    # At most MAX_BUCKETED_GROUPS rows, read back above: safe to broadcast.
     joined = df.join(F.broadcast(table), cond, "left").drop(*[f"__c_{c}" for c in group_cols])
     return joined, bucket(F.col("__cuts"))
 
