@@ -226,9 +226,11 @@ def join_components(chart: DataFrame, items: DataFrame) -> DataFrame:
 
 def los_from_events(chart: DataFrame, stays: DataFrame) -> DataFrame:
     """Length of stay as the largest reading time since admission, in days."""
-    ev = chart.select("stay_id", "charttime").join(stays.select("stay_id", "intime"), "stay_id")
-    t = offset_from_timestamp(F.col("charttime"), F.col("intime"))
-    return ev.groupBy("stay_id").agg((F.max(t) / F.lit(float(MICROS_PER_DAY))).alias("los"))
+    # The latest reading per stay first (a partial aggregate), then one join per stay.
+    last = chart.where(F.col("stay_id").isNotNull()).groupBy("stay_id").agg(F.max("charttime").alias("__t"))
+    ev = last.join(stays.select("stay_id", "intime"), "stay_id")
+    t = offset_from_timestamp(F.col("__t"), F.col("intime"))
+    return ev.select("stay_id", (t / F.lit(float(MICROS_PER_DAY))).alias("los"))
 
 
 def admission_mean(chart: DataFrame, stays: DataFrame, items: DataFrame, hours: float = DEFAULT.flat_hr_from_adm,
