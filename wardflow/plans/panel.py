@@ -135,8 +135,9 @@ def drug_exposure_hours(harmonized: DataFrame, medications: DataFrame,
           .join(last, "patient")
           .withColumns({"__first": first_h, "__lasth": last_h})
           .where(F.col("__first") <= F.col("__lasth")))
+    # Keyed by hour too, so the repeat removal spreads one stay's many exposures over tasks.
     return (ev.select("patient", F.explode(F.sequence("__first", "__lasth")).alias("time"), "variable")
-            .distinct())
+            .repartition("patient", "time", "variable").distinct())
 
 
 def panel_statistics(panel: DataFrame, value_cols: list[str]) -> DataFrame:
