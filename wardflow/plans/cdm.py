@@ -78,14 +78,17 @@ def _epoch_ts():
 
 
 def person_key(uniquepid):
+    """Person id: digit 1, then the md5-based key of the person text key."""
     return surrogate_key(1, uniquepid)
 
 
 def visit_key(patient):
+    """Visit id: digit 2, then the md5-based key of the stay text key."""
     return surrogate_key(2, patient)
 
 
 def location_key(country):
+    """Location id: digit 7, then the md5-based key of the country code."""
     return surrogate_key(7, country)
 
 
@@ -457,6 +460,7 @@ def _t(spark, d, name):
 
 
 def build_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PERSON rows of the pooled stays (not written)."""
     return person(harmonize.build_pooled_stays(spark, data_dir))
 
 
@@ -466,10 +470,12 @@ def run_cdm_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VISIT_OCCURRENCE rows, one per pooled stay, cast to the declared schema (not written)."""
     return check_schema(visit_occurrence(harmonize.build_pooled_stays(spark, data_dir)), "visit_occurrence")
 
 
 def run_cdm_visit_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the VISIT_OCCURRENCE table and return it."""
     return materialize(spark, build_visits(spark, data_dir), "cdm_visit_occurrence")
 
 
@@ -479,21 +485,25 @@ def _pooled_and_visits(spark, data_dir):
 
 
 def run_cdm_death(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the DEATH table (one row per person who died during a stay) and return it."""
     pooled, visits = _pooled_and_visits(spark, data_dir)
     return materialize(spark, check_schema(death(pooled, visits), "death"), "cdm_death")
 
 
 def run_cdm_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the OBSERVATION table (age, weight and height of every stay) and return it."""
     return materialize(spark, check_schema(observation(harmonize.build_pooled_stays(spark, data_dir)), "observation"),
                        "cdm_observation")
 
 
 def run_cdm_condition_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the CONDITION_OCCURRENCE table from distinct pooled diagnoses and return it."""
     diag = harmonize.build_pooled_diagnoses(spark, data_dir).distinct()
     return materialize(spark, check_schema(condition_occurrence(diag), "condition_occurrence"), "cdm_condition_occurrence")
 
 
 def build_measurement(spark: SparkSession, data_dir: str, visits: DataFrame | None = None) -> DataFrame:
+    """MEASUREMENT rows of every harmonized reading, joined to ``visits`` (built when not given)."""
     visits = visits if visits is not None else visit_occurrence(harmonize.build_pooled_stays(spark, data_dir))
     return measurement(harmonize.build_harmonized_measurements(spark, data_dir), visits,
                        _t(spark, data_dir, "variable_map"))
@@ -511,30 +521,36 @@ def run_cdm_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_drug_exposure(spark: SparkSession, data_dir: str, visits: DataFrame | None = None) -> DataFrame:
+    """DRUG_EXPOSURE rows of the harmonized medications, joined to ``visits`` (built when not given)."""
     visits = visits if visits is not None else visit_occurrence(harmonize.build_pooled_stays(spark, data_dir))
     return drug_exposure(drugs.build_harmonized_medications(spark, data_dir), visits, _t(spark, data_dir, "code_map"))
 
 
 def run_cdm_drug_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the DRUG_EXPOSURE table and return it."""
     return materialize(spark, check_schema(build_drug_exposure(spark, data_dir), "drug_exposure"), "cdm_drug_exposure")
 
 
 def build_drug_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DRUG_STRENGTH rows: each drug's dominant dose unit as a unit concept."""
     out = drug_strength(drugs.build_harmonized_medications(spark, data_dir), _t(spark, data_dir, "code_map"))
     return check_schema(out, "drug_strength")
 
 
 def run_cdm_observation_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write MEASUREMENT, then OBSERVATION_PERIOD (first to last measurement date per person)."""
     m = materialize(spark, build_measurement(spark, data_dir), "cdm_measurement")
     return materialize(spark, check_schema(observation_period(m), "observation_period"), "cdm_observation_period")
 
 
 def run_cdm_care_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the CARE_SITE table (distinct site and unit type) and return it."""
     return materialize(spark, check_schema(care_site(harmonize.build_pooled_stays(spark, data_dir)), "care_site"),
                        "cdm_care_site")
 
 
 def build_concept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CONCEPT rows named from the registries, with unit codes per variable."""
     return check_schema(concept(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map")), "concept")
 
 
@@ -545,6 +561,7 @@ def run_cdm_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cdm_source_to_concept_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the SOURCE_TO_CONCEPT_MAP table and return it."""
     out = source_to_concept_map(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map"))
     return materialize(spark, check_schema(out, "source_to_concept_map"), "cdm_source_to_concept_map")
 

@@ -176,6 +176,7 @@ def _t(spark, d, name):
 
 
 def build_drug_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label-to-ingredient map of the database's observed drug labels."""
     return drug_map(_t(spark, data_dir, "item_dictionary"), _t(spark, data_dir, "drug_inputs"),
                     _t(spark, data_dir, "med_orders"), _t(spark, data_dir, "code_map"))
 
@@ -186,21 +187,25 @@ def run_build_drug_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stays per drug label of the timed inputs, over the drug categories kept."""
     return label_prevalence(_t(spark, data_dir, "drug_inputs"), _t(spark, data_dir, "item_dictionary"),
                             _t(spark, data_dir, "stays"))
 
 
 def build_rank_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug labels ranked by the number of stays that received them, highest first."""
     return rank_by_count(build_label_prevalence(spark, data_dir)).select("drugname", "n", "rank")
 
 
 def build_dominant_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug's most frequent dose unit, with the dose kept only where a row uses it."""
     ex = mimic4.build_drug_inputs(spark, data_dir)
     return with_dominant_quantity(ex).select("stay_id", "start", "original_drugname", "dose_unit",
                                              "unit", "quantity")
 
 
 def build_harmonized_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug inputs and medication orders mapped to ingredients, in the eight-column layout."""
     return harmonize_medications(mimic4.build_drug_inputs(spark, data_dir),
                                  mimic4.build_med_orders(spark, data_dir),
                                  build_drug_map(spark, data_dir))
@@ -223,19 +228,23 @@ def run_export_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_route_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route concept of every medication order (0 for known unmapped routes, NULL if unlisted)."""
     return route_concepts(_t(spark, data_dir, "med_orders"), _t(spark, data_dir, "code_map"))
 
 
 def build_infusion_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infusion rate unit read out of every medication order's drug name."""
     orders = _t(spark, data_dir, "med_orders")
     return orders.select("medicationid", "drugname", extract_infusion_unit(F.col("drugname")).alias("unit"))
 
 
 def build_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of ingredients, and per label source the labels that map to one."""
     return mapping_coverage(build_drug_map(spark, data_dir))
 
 
 def build_mapping_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source label with its canonical target: variables and ingredients."""
     return mapping_catalog(_t(spark, data_dir, "variable_map"), build_drug_map(spark, data_dir))
 
 

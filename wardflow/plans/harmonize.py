@@ -180,10 +180,12 @@ def one_hot_rare(df: DataFrame, cols: list[str], key: str = "patient", min_count
 
 
 def build_long_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart and lab readings of the database stacked as ``stay_id, time, variable, value``."""
     return mimic4.build_chart_events(spark, data_dir).unionByName(mimic4.build_lab_events(spark, data_dir))
 
 
 def build_harmonized_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings with canonical names and units, namespaced stay keys, repeats removed."""
     return harmonize_measurements(build_long_events(spark, data_dir),
                                   read_table(spark, data_dir, "variable_map"))
 
@@ -196,6 +198,7 @@ def run_harmonize_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_pooled_stays(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The pooled stay table (outcomes and demographics) of the database."""
     labels = {SOURCE: mimic4.build_stay_labels(spark, data_dir)}
     flats = {SOURCE: mimic4.build_stay_flat(spark, data_dir)}
     return pool_stays(labels, flats, read_table(spark, data_dir, "code_map"), settings)
@@ -209,6 +212,7 @@ def run_pool_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_pooled_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mapped diagnoses of every stay, tagged by source, with the namespaced person key."""
     return pool_diagnoses({SOURCE: mimic4.build_diagnoses(spark, data_dir)})
 
 
@@ -218,14 +222,17 @@ def run_pool_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_harmonized_los(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's length of stay in days, and a copy capped at the configured limit."""
     return harmonize_los(mimic4.build_stay_labels(spark, data_dir))
 
 
 def build_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot columns of unit type, origin and discharge place, rare levels folded into misc."""
     return one_hot_rare(mimic4.build_stay_labels(spark, data_dir), ["unit_type", "origin", "discharge_location"])
 
 
 def build_observed_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry variables present in the harmonized readings, with their row counts."""
     h = build_harmonized_measurements(spark, data_dir)
     return h.groupBy("variable").agg(F.count(F.lit(1)).alias("n"))
 
@@ -236,12 +243,14 @@ def run_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_median_impute(spark: SparkSession, data_dir: str, by: str = "source") -> DataFrame:
+    """Age, height and weight of every pooled stay, missing values filled with a median."""
     pooled = build_pooled_stays(spark, data_dir)
     groups = ["source_dataset"] if by == "source" else []
     return median_impute(pooled, ["age", "height", "weight"], groups).select("patient", "age", "height", "weight")
 
 
 def build_stratified_sample(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 7) -> DataFrame:
+    """A seeded sample of ``n`` stays per source from the pooled stay table."""
     pooled = build_pooled_stays(spark, data_dir)
     return stratified_sample(pooled, n, seed, group="source_dataset", key="patient").select(
         "patient", "source_dataset")

@@ -242,34 +242,41 @@ def _t(spark, data_dir, name):
 
 
 def build_stay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One outcome row per ICU stay of the database."""
     return stay_labels(_t(spark, data_dir, "stays"), _t(spark, data_dir, "admissions"))
 
 
 def build_stay_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One demographic row per ICU stay of the database."""
     return stay_flat(_t(spark, data_dir, "stays"), _t(spark, data_dir, "persons"),
                      _t(spark, data_dir, "chart_readings"), _t(spark, data_dir, "item_dictionary"))
 
 
 def build_chart_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bedside readings of registry variables, timed from ICU admission, inside the stay window."""
     return chart_events(_t(spark, data_dir, "chart_readings"), _t(spark, data_dir, "stays"),
                         _t(spark, data_dir, "item_dictionary"), _t(spark, data_dir, "variable_map"))
 
 
 def build_lab_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab results copied to every stay of their admission whose window holds them."""
     return lab_events(_t(spark, data_dir, "lab_readings"), _t(spark, data_dir, "stays"),
                       _t(spark, data_dir, "item_dictionary"), _t(spark, data_dir, "variable_map"))
 
 
 def build_drug_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed drug administrations as exposure intervals with doses in common units."""
     return drug_inputs(_t(spark, data_dir, "drug_inputs"), _t(spark, data_dir, "stays"),
                        _t(spark, data_dir, "item_dictionary"))
 
 
 def build_med_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free-text medication orders as exposure intervals with parsed dose, unit and route."""
     return med_orders(_t(spark, data_dir, "med_orders"), _t(spark, data_dir, "stays"))
 
 
 def build_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded diagnoses of every stay, mapped to shared names and concepts."""
     return diagnoses(_t(spark, data_dir, "diagnosis_codes"), _t(spark, data_dir, "stays"),
                      _t(spark, data_dir, "code_map"))
 
@@ -305,6 +312,7 @@ def run_extract_med_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_extract_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stay diagnoses and return them."""
     return build_diagnoses(spark, data_dir)
 
 
@@ -419,6 +427,7 @@ def recode_flags(persons: DataFrame, admissions: DataFrame) -> DataFrame:
 
 
 def build_recode_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sex and death of every admission recoded as numbers."""
     return recode_flags(_t(spark, data_dir, "persons"), _t(spark, data_dir, "admissions"))
 
 
@@ -436,6 +445,7 @@ def build_chart_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_shard_stays(spark: SparkSession, data_dir: str, n_shards: int = DEFAULT.n_shards) -> DataFrame:
+    """Each stay's stable shard number."""
     return shard_stays(_t(spark, data_dir, "stays"), n_shards)
 
 

@@ -264,16 +264,19 @@ def _t(spark, d, name):
 
 
 def build_hourly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly panel of the database's harmonized readings."""
     return hourly_panel(harmonize.build_harmonized_measurements(spark, data_dir),
                         _t(spark, data_dir, "variable_map"), _t(spark, data_dir, "stays"))
 
 
 def build_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harmonized readings aggregated per stay, grid hour and variable."""
     vm = _t(spark, data_dir, "variable_map")
     return resample_hourly(harmonize.build_harmonized_measurements(spark, data_dir), aggregation_methods(vm))
 
 
 def build_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly panel with each stay's last known values carried forward."""
     names = registry_variables(_t(spark, data_dir, "variable_map"))
     panel = build_hourly_panel(spark, data_dir)
     return forward_fill(panel, names, "patient", "time").select("patient", "time", *[f"`{n}`" for n in names])
@@ -292,51 +295,62 @@ def run_clean_panel(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def build_drug_exposure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel hours of every stay during which each ingredient counts as given."""
     return drug_exposure_hours(harmonize.build_harmonized_measurements(spark, data_dir),
                                drugs.build_harmonized_medications(spark, data_dir))
 
 
 def build_format_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-instant wide rows of the harmonized readings, bounded, with the coma-scale total."""
     return format_wide(harmonize.build_harmonized_measurements(spark, data_dir), _t(spark, data_dir, "variable_map"))
 
 
 def build_gcs_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coma-scale components and total per stay and instant."""
     return gcs_total(harmonize.build_harmonized_measurements(spark, data_dir))
 
 
 def build_join_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charted eye scores paired with motor and verbal scores of the same instant."""
     return join_components(_t(spark, data_dir, "chart_readings"), _t(spark, data_dir, "item_dictionary"))
 
 
 def build_los_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's length of stay taken as its last reading time."""
     return los_from_events(_t(spark, data_dir, "chart_readings"), _t(spark, data_dir, "stays"))
 
 
 def build_admission_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean early weight and height of every stay."""
     return admission_mean(_t(spark, data_dir, "chart_readings"), _t(spark, data_dir, "stays"),
                           _t(spark, data_dir, "item_dictionary"))
 
 
 def build_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart events with whole hours since admission and the hour of day."""
     return time_features(mimic4.build_chart_events(spark, data_dir), _t(spark, data_dir, "stays"))
 
 
 def build_long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart events pivoted to one row per stay and time, one column per registry label."""
     labels = registry_labels(_t(spark, data_dir, "variable_map"))
     return long_to_wide(mimic4.build_chart_events(spark, data_dir), ["stay_id", "time"], labels)
 
 
 def build_fit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5th, 50th and 95th percentiles of every harmonized variable."""
     return fit_quantiles(harmonize.build_harmonized_measurements(spark, data_dir))
 
 
 def build_robust_scale(spark: SparkSession, data_dir: str, clip: bool = True, normalize: bool = False) -> DataFrame:
+    """Harmonized readings scaled with their variable's fitted percentiles."""
     h = harmonize.build_harmonized_measurements(spark, data_dir)
     return robust_scale(h, fit_quantiles(h), clip=clip, normalize=normalize).select(
         "patient", "time", "variable", "value")
 
 
 def build_trim_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harmonized readings blanked outside their variable's 1st to 99th percentiles."""
     h = harmonize.build_harmonized_measurements(spark, data_dir)
     return trim_percentiles(h).select("patient", "time", "variable", "value")
 

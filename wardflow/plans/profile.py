@@ -224,37 +224,45 @@ def format_summary(summary: DataFrame, rounding: int = 1) -> DataFrame:
 
 
 def build_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-source summary of the pooled stays."""
     return cohort_summary(harmonize.build_pooled_stays(spark, data_dir))
 
 
 def build_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-source percentages of each category level."""
     return category_shares(harmonize.build_pooled_stays(spark, data_dir))
 
 
 def build_los_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and deviation of length of stay by source and category level."""
     return los_by_category(harmonize.build_pooled_stays(spark, data_dir))
 
 
 def build_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-source mean share of registry variables each stay has."""
     return completeness(harmonize.build_harmonized_measurements(spark, data_dir),
                         read_table(spark, data_dir, "variable_map"))
 
 
 def build_measurement_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading frequency per day of stay, per variable and per category."""
     return measurement_frequency(harmonize.build_harmonized_measurements(spark, data_dir),
                                  harmonize.build_pooled_stays(spark, data_dir),
                                  read_table(spark, data_dir, "variable_map"))
 
 
 def build_drug_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-source share of stays with drugs exposed to each ingredient."""
     return drug_prevalence(drugs.build_harmonized_medications(spark, data_dir))
 
 
 def build_value_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of every variable's values per source."""
     return value_density(harmonize.build_harmonized_measurements(spark, data_dir))
 
 
 def build_format_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort summary as centre (spread) text."""
     return format_summary(build_cohort_summary(spark, data_dir))
 
 
