@@ -71,5 +71,7 @@ def test_export_writes_every_table_with_its_schema(spark, sf0001, tmp_path):
             [(f.name, f.dataType) for f in schema.fields], name
     for name in cdm.UNFILLED_TABLES:
         assert summary[name] == 0
+        written = spark.read.parquet(f"{out}/{name}")
+        assert written.columns == [f.name for f in cdm.UNFILLED_SCHEMAS[name].fields], name
     for name in ("person", "visit_occurrence", "measurement", "observation", "concept"):
         assert summary[name] > 0, name

@@ -62,8 +62,8 @@ FILLED_TABLES = (
     "drug_exposure", "drug_strength", "observation_period", "care_site", "location", "concept",
     "source_to_concept_map", "domain",
 )
-# The remaining tables of CDM 5.4; they are written empty with the columns a
-# caller supplies, or with their key column alone.
+# The remaining tables of CDM 5.4; they are written empty, with the columns a
+# caller supplies or those of CDM 5.4 (``UNFILLED_SCHEMAS``).
 UNFILLED_TABLES = (
     "visit_detail", "procedure_occurrence", "device_exposure", "note", "note_nlp", "specimen",
     "fact_relationship", "provider", "payer_plan_period", "cost", "drug_era", "dose_era",
@@ -382,6 +382,116 @@ def domain(spark: SparkSession) -> DataFrame:
 
 # ---------------------------------------------------------------- schemas
 
+# Columns of the CDM 5.4 tables the export writes empty, in table order.
+UNFILLED_COLUMNS = {
+    "visit_detail": (
+        "visit_detail_id person_id visit_detail_concept_id visit_detail_start_date visit_detail_start_datetime "
+        "visit_detail_end_date visit_detail_end_datetime visit_detail_type_concept_id provider_id care_site_id "
+        "visit_detail_source_value visit_detail_source_concept_id admitted_from_concept_id "
+        "admitted_from_source_value discharged_to_source_value discharged_to_concept_id "
+        "preceding_visit_detail_id parent_visit_detail_id visit_occurrence_id"),
+    "procedure_occurrence": (
+        "procedure_occurrence_id person_id procedure_concept_id procedure_date procedure_datetime "
+        "procedure_end_date procedure_end_datetime procedure_type_concept_id modifier_concept_id quantity "
+        "provider_id visit_occurrence_id visit_detail_id procedure_source_value procedure_source_concept_id "
+        "modifier_source_value"),
+    "device_exposure": (
+        "device_exposure_id person_id device_concept_id device_exposure_start_date "
+        "device_exposure_start_datetime device_exposure_end_date device_exposure_end_datetime "
+        "device_type_concept_id unique_device_id production_id quantity provider_id visit_occurrence_id "
+        "visit_detail_id device_source_value device_source_concept_id unit_concept_id unit_source_value "
+        "unit_source_concept_id"),
+    "note": (
+        "note_id person_id note_date note_datetime note_type_concept_id note_class_concept_id note_title "
+        "note_text encoding_concept_id language_concept_id provider_id visit_occurrence_id visit_detail_id "
+        "note_source_value note_event_id note_event_field_concept_id"),
+    "note_nlp": (
+        "note_nlp_id note_id section_concept_id snippet offset lexical_variant note_nlp_concept_id "
+        "note_nlp_source_concept_id nlp_system nlp_date nlp_datetime term_exists term_temporal term_modifiers"),
+    "specimen": (
+        "specimen_id person_id specimen_concept_id specimen_type_concept_id specimen_date specimen_datetime "
+        "quantity unit_concept_id anatomic_site_concept_id disease_status_concept_id specimen_source_id "
+        "specimen_source_value unit_source_value anatomic_site_source_value disease_status_source_value"),
+    "fact_relationship": "domain_concept_id_1 fact_id_1 domain_concept_id_2 fact_id_2 relationship_concept_id",
+    "provider": (
+        "provider_id provider_name npi dea specialty_concept_id care_site_id year_of_birth gender_concept_id "
+        "provider_source_value specialty_source_value specialty_source_concept_id gender_source_value "
+        "gender_source_concept_id"),
+    "payer_plan_period": (
+        "payer_plan_period_id person_id payer_plan_period_start_date payer_plan_period_end_date "
+        "payer_concept_id payer_source_value payer_source_concept_id plan_concept_id plan_source_value "
+        "plan_source_concept_id sponsor_concept_id sponsor_source_value sponsor_source_concept_id "
+        "family_source_value stop_reason_concept_id stop_reason_source_value stop_reason_source_concept_id"),
+    "cost": (
+        "cost_id cost_event_id cost_domain_id cost_type_concept_id currency_concept_id total_charge "
+        "total_cost total_paid paid_by_payer paid_by_patient paid_patient_copay paid_patient_coinsurance "
+        "paid_patient_deductible paid_by_primary paid_ingredient_cost paid_dispensing_fee "
+        "payer_plan_period_id amount_allowed revenue_code_concept_id revenue_code_source_value "
+        "drg_concept_id drg_source_value"),
+    "drug_era": (
+        "drug_era_id person_id drug_concept_id drug_era_start_date drug_era_end_date drug_exposure_count "
+        "gap_days"),
+    "dose_era": (
+        "dose_era_id person_id drug_concept_id unit_concept_id dose_value dose_era_start_date "
+        "dose_era_end_date"),
+    "condition_era": (
+        "condition_era_id person_id condition_concept_id condition_era_start_date condition_era_end_date "
+        "condition_occurrence_count"),
+    "episode": (
+        "episode_id person_id episode_concept_id episode_start_date episode_start_datetime episode_end_date "
+        "episode_end_datetime episode_parent_id episode_number episode_object_concept_id "
+        "episode_type_concept_id episode_source_value episode_source_concept_id"),
+    "episode_event": "episode_id event_id episode_event_field_concept_id",
+    "metadata": (
+        "metadata_id metadata_concept_id metadata_type_concept_id name value_as_string value_as_concept_id "
+        "value_as_number metadata_date metadata_datetime"),
+    "cdm_source": (
+        "cdm_source_name cdm_source_abbreviation cdm_holder source_description "
+        "source_documentation_reference cdm_etl_reference source_release_date cdm_release_date cdm_version "
+        "cdm_version_concept_id vocabulary_version"),
+    "vocabulary": "vocabulary_id vocabulary_name vocabulary_reference vocabulary_version vocabulary_concept_id",
+    "concept_class": "concept_class_id concept_class_name concept_class_concept_id",
+    "concept_relationship": "concept_id_1 concept_id_2 relationship_id valid_start_date valid_end_date invalid_reason",
+    "relationship": (
+        "relationship_id relationship_name is_hierarchical defines_ancestry reverse_relationship_id "
+        "relationship_concept_id"),
+    "concept_synonym": "concept_id concept_synonym_name language_concept_id",
+    "concept_ancestor": (
+        "ancestor_concept_id descendant_concept_id min_levels_of_separation max_levels_of_separation"),
+    "cohort": "cohort_definition_id subject_id cohort_start_date cohort_end_date",
+    "cohort_definition": (
+        "cohort_definition_id cohort_definition_name cohort_definition_description definition_type_concept_id "
+        "cohort_definition_syntax subject_concept_id cohort_initiation_date"),
+}
+# Identifier columns holding codes rather than numbers.
+_TEXT_IDS = {"specimen_source_id", "vocabulary_id", "concept_class_id", "relationship_id",
+             "reverse_relationship_id", "cost_domain_id", "unique_device_id", "production_id"}
+# Whole-number columns that are not identifiers.
+_COUNTS = {"year_of_birth", "drug_exposure_count", "condition_occurrence_count", "gap_days", "episode_number",
+           "min_levels_of_separation", "max_levels_of_separation"}
+
+
+def _cdm_type(name: str):
+    """Spark type of a CDM column, from its name."""
+    if name.endswith("_datetime"):
+        return TimestampNTZType()
+    if name.endswith("_date"):
+        return DateType()
+    if name in _TEXT_IDS:
+        return StringType()
+    if "concept_id" in name or name in _COUNTS:
+        return IntegerType()
+    if name.endswith("_id") or name.endswith("_id_1") or name.endswith("_id_2"):
+        return LongType()
+    if name in ("quantity", "dose_value", "value_as_number", "amount_allowed") or name.startswith(("total_", "paid_")):
+        return DoubleType()
+    return StringType()
+
+
+UNFILLED_SCHEMAS = {t: StructType([StructField(c, _cdm_type(c), True) for c in cols.split()])
+                    for t, cols in UNFILLED_COLUMNS.items()}
+
+
 _TYPES = {"long": LongType(), "int": IntegerType(), "double": DoubleType(), "string": StringType(),
           "date": DateType(), "timestamp": TimestampNTZType()}
 
@@ -627,7 +737,7 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_parquet(check_schema(concept(vm, cm, used), "concept"), f"{out_dir}/concept")
     summary.append("concept")
     for name in UNFILLED_TABLES:
-        schema = (unfilled_schemas or {}).get(name) or StructType([StructField(f"{name}_id", LongType())])
+        schema = (unfilled_schemas or {}).get(name) or UNFILLED_SCHEMAS[name]
         write_parquet(spark.createDataFrame([], schema), f"{out_dir}/{name}")
         summary.append(name)
     # One job counts every written table: a union of one global count per table.
