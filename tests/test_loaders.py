@@ -43,3 +43,15 @@ def test_vocabulary_lands_once_with_text_codes_and_dates(spark, tmp_path):
     concept.write_text(concept.read_text().replace("acetaminophen", "changed"))
     again = load_vocabulary(spark, {"concept": str(concept)}, target)
     assert sorted(r["concept_name"] for r in again["concept"].collect()) == ['Tylenol 5" tab', "acetaminophen"]
+
+
+def test_landing_reads_latin1_semicolon_files(spark, tmp_path):
+    from wardflow.sources.landing import land_csv
+    src = tmp_path / "items.csv"
+    # Made-up Dutch item names, encoded as Latin-1, with a quoted field holding the separator.
+    src.write_bytes("itemid;item;value\n1;Hartfréquentie;80,5\n2;\"Temp; rectaal\";\n3;Ademhaling ;\"\"\n"
+                    .encode("latin-1"))
+    landed = land_csv(spark, str(src), str(tmp_path / "landed"), "itemid long, item string, value string",
+                      sep=";", encoding="ISO-8859-1")
+    got = sorted(tuple(r) for r in landed.collect())
+    assert got == [(1, "Hartfréquentie", "80,5"), (2, "Temp; rectaal", None), (3, "Ademhaling ", "")]

@@ -18,16 +18,18 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _EMPTY_MARK = "\u0000\u0001empty"
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
                    encoding: str = "UTF-8", timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
                    multiline: bool = False) -> DataFrame:
-    """Read delimited text with a header and a declared schema.
+    """Read delimited text with a header and a declared schema (a ``StructType`` or DDL text).
 
     Fields are quoted with ``"`` and quotes are escaped by doubling them.  An
     empty unquoted field is NULL, an empty quoted field is an empty string,
     spaces are kept, and a row whose field count differs from the header
     fails the read.
     """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     df = (
         spark.read.schema(schema)
         .option("header", True)
@@ -53,7 +55,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     ])
 
 
-def land_csv(spark: SparkSession, source: str, target: str, schema: StructType, sep: str = ",",
+def land_csv(spark: SparkSession, source: str, target: str, schema: StructType | str, sep: str = ",",
              encoding: str = "UTF-8", n_files: int | None = None, **options) -> DataFrame:
     """Land ``source`` (a file, folder or glob of delimited text) into Parquet at ``target``.
 
