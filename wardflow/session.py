@@ -65,8 +65,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new output folder for one run of job ``name`` under the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "wardflow", f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new output folder for one run of job ``name`` under the shared folder.
+
+    The scheme of the shared folder is kept, so the path names the same
+    storage on the driver and on every executor.
+    """
+    return os.path.join(shared_dir(spark), "wardflow", f"{name}-{uuid.uuid4().hex[:12]}")
