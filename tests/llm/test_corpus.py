@@ -209,8 +209,8 @@ def test_quality_is_learned_from_labels(spark):
 
 def test_suffix_tree_predicts_unseen_texts_better_than_single_words(spark):
     draw = random.Random(2)
-    parts = ("ton", "era", "and", "sho", "lik", "mur", "qua", "bel", "cyd", "fig", "jov", "wex")
-    rows = [(k, " ".join("".join(draw.choices(parts, k=draw.choice((3, 4)))) for _ in range(200)), k % 5 == 1) for k in range(300)]
+    parts = ("ton", "era", "and", "sho", "lik", "mur")
+    rows = [(k, " ".join("".join(draw.choices(parts, k=draw.choice((5, 6)))) for _ in range(200)), k % 5 == 1) for k in range(300)]
     docs = spark.createDataFrame([*rows, (998, None, True), (999, "", False)], "doc_id long, text string, held_out boolean")
     got = {r.doc_id: r for r in suffixes.score_texts(spark, docs).collect()}
     seen = Counter(w for _, t, out in rows if not out for w in [*t.split(), "\n"]) + Counter(["\n"])
