@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.text import WordHashes, broadcast_if_small, text_bytes
+from wardflow.llm.text import WordHashes, broadcast_if_small, in_slices, text_bytes
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
 SHORTEST = 18
 BUCKET_BYTES = 64 << 20
-FLUSH = 1 << 20
+FLUSH = 1 << 18
 TOP = np.uint64(2**64 - 1)
 ASKED = "bucket long, docs binary, counts binary, places binary, hashes binary, told binary"
+ANSWERED = "home long, docs binary, counts binary, places binary"
 
 
 def doubled_lengths(window: int, shortest: int = SHORTEST) -> list[int]:
@@ -116,36 +118,35 @@ def ask(docs: DataFrame, window: int, length: int, previous: int, buckets: int)
     return docs.mapInPandas(scan, ASKED)
 
 
-def answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """``doc, places`` of the entries of one bucket that repeat."""
-    asked, settled = rows[rows["hashes"].str.len() > 0], rows[(rows["hashes"].str.len() == 0) & (rows["docs"].str.len() > 0)]
+def _read(rows: pd.DataFrame, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column]), kind)
 
-    def read(part: pd.DataFrame, column: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(part[column]), kind)
 
-    value, told = read(asked, "hashes", np.uint64), read(rows, "told", np.uint64)
+def answer(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """The entries of one bucket that repeat, packed by the bucket that their document calls home."""
+    asked, settled = rows[rows["hashes"].str.len() > 0], rows[(rows["hashes"].str.len() == 0) & (rows["docs"].str.len() > 0)]
+    value, told = _read(asked, "hashes", np.uint64), _read(rows, "told", np.uint64)
     _, inverse, times = np.unique(np.concatenate([value, told, told]), return_inverse=True, return_counts=True)
     again = times[inverse[:len(value)]] > 1
-    doc = np.repeat(read(asked, "docs", np.int64), read(asked, "counts", np.int64))[again]
-    doc = np.concatenate([doc, np.repeat(read(settled, "docs", np.int64), read(settled, "counts", np.int64))])
-    place = np.concatenate([read(asked, "places", np.uint32)[again], read(settled, "places", np.uint32)])
-    packed = list(_rows(doc, doc, place, None))
-    return pd.DataFrame({"doc": [r[0] for r in packed], "places": [r[3] for r in packed]})
-
-
-def gathered(answers: DataFrame, window: int | None) -> DataFrame:
-    """``doc, found``: sorted places, or with ``window`` the start and end of each stretch of words they cover."""
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = []
-            for parts in rows["parts"]:
-                places = np.sort(np.frombuffer(b"".join(parts), np.uint32))
-                if window:
-                    gap = np.flatnonzero(np.diff(places.astype(np.int64)) > window)
-                    places = np.column_stack([places[np.append(0, gap + 1)], places[np.append(gap, -1)] + np.uint32(window)])
-                found.append(places.astype(np.uint32).tobytes())
-            yield pd.DataFrame({"doc": rows["doc"], "found": found})
-    return answers.groupBy("doc").agg(F.collect_list("places").alias("parts")).mapInPandas(join, "doc long, found binary")
+    doc = np.repeat(_read(asked, "docs", np.int64), _read(asked, "counts", np.int64))[again]
+    doc = np.concatenate([doc, np.repeat(_read(settled, "docs", np.int64), _read(settled, "counts", np.int64))])
+    place = np.concatenate([_read(asked, "places", np.uint32)[again], _read(settled, "places", np.uint32)])
+    return pd.DataFrame([r[:4] for r in _rows(doc % buckets, doc, place, None)], columns=[c.split()[0] for c in ANSWERED.split(", ")])
+
+
+def gather(rows: pd.DataFrame, window: int | None) -> pd.DataFrame:
+    """``doc, found`` of one home: sorted places, or with ``window`` the start and end of each stretch they cover."""
+    doc, place = np.repeat(_read(rows, "docs", np.int64), _read(rows, "counts", np.int64)), _read(rows, "places", np.uint32)
+    order = np.lexsort((place, doc))
+    doc, place = doc[order], place[order]
+    first = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
+    found = []
+    for places in np.split(place, first[1:]):
+        if window:
+            gap = np.flatnonzero(np.diff(places.astype(np.int64)) > window)
+            places = np.column_stack([places[np.append(0, gap + 1)], places[np.append(gap, -1)] + np.uint32(window)])
+        found.append(places.astype(np.uint32).tobytes())
+    return pd.DataFrame({"doc": doc[first], "found": found})
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, window: int) -> DataFrame:
@@ -161,8 +162,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, window: int) -> Data
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     rows, previous = docs.withColumn("found", F.lit(None).cast("binary")), 0
     for length in doubled_lengths(window):
-        answers = ask(rows, window, length, previous, buckets).groupBy("bucket").applyInPandas(answer, "doc long, places binary")
-        found = materialize(spark, gathered(answers, window if length == window else None), "repeated_runs")
+        answers = ask(rows, window, length, previous, buckets).groupBy("bucket").applyInPandas(
+            partial(answer, buckets=buckets), ANSWERED)
+        found = materialize(spark, answers.groupBy("home").applyInPandas(
+            partial(gather, window=window if length == window else None), "doc long, found binary"), "repeated_runs")
         if length == window or found.isEmpty():
             return found
         rows, previous = docs.join(broadcast_if_small(found, F.length("found") + 64), "doc"), length
@@ -183,7 +186,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int) -> DataFra
     found = repeated_passages(spark, keyed.select("doc", "text"), window)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in in_slices(batches):
             out = []
             for text, stretches in zip(rows["text"], rows["found"], strict=True):
                 words, kept, at = text.split(), [], 0

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.text import text_bytes
+from wardflow.llm.text import in_slices, text_bytes
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
@@ -150,7 +150,7 @@ def _features(rows: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
 def training_rows(docs: DataFrame) -> pd.DataFrame:
     """The features of a bounded set of documents."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in in_slices(batches):
             content, form = _features(rows)
             yield pd.DataFrame({"doc_id": rows["doc_id"], "content": [c.tobytes() for c in content],
                                 "form": [f.tobytes() for f in form]})
@@ -196,7 +196,7 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, least
     shared = spark.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in in_slices(batches):
             yield pd.DataFrame({"doc_id": rows["doc_id"], "score": shared.value.score(*_features(rows))})
 
     return _inputs(docs).mapInPandas(scan, "doc_id long, score double").withColumn("kept", F.col("score") >= least)

@@ -7,7 +7,10 @@ the language of the text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +24,17 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def in_slices(batches: Iterator[pd.DataFrame], n_rows: int = 512) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, few at a time, so that results of long texts don't pile up in a worker."""
+    for rows in batches:
+        for at in range(0, len(rows), n_rows):
+            yield rows.iloc[at:at + n_rows].reset_index(drop=True)
+
+
 class WordHashes(dict):
     """A bounded cache of 64-bit word hashes."""
 
-    LIMIT = 400_000
+    LIMIT = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
