@@ -1,7 +1,7 @@
 """Scores of texts under a probabilistic suffix tree over their bytes.
 
 The tree predicts each byte from the longest state that ends the text so far.
-States are contexts of up to six bytes that are common enough and whose next
+States are contexts of up to five bytes that are common enough and whose next
 bytes differ clearly from what the next shorter context predicts.
 """
 
@@ -18,13 +18,13 @@ from wardflow.llm.text import WordHashes, broadcast_if_small, text_bytes
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
-DEPTH = 6
+DEPTH = 5
 # Contexts and words below this share of the training corpus aren't sent to
 # the tasks, which bounds their number at one million a depth.
 MIN_SHARE = 1e-6
 # Least gain of a state over the shorter one, in nats over all its occurrences.
 MIN_GAIN = 10.0
-FLUSH = 16 << 20
+FLUSH = 4 << 20
 END = b"\n"
 WORD, GRAM = 0, 1
 
@@ -36,7 +36,7 @@ def symbols(text: bytes) -> tuple[list[bytes], bytes]:
 
 
 def grams(block: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each byte to predict as a number: its context in the low six bytes, the byte itself above them."""
+    """Each byte to predict as a number: its context in the low bytes, the byte itself above them."""
     codes = np.ndarray(len(block), "<u8", block + b"\0" * 8, strides=(1,)) & np.uint64((1 << (8 * DEPTH + 8)) - 1)
     keep = np.ones(len(block), bool)
     ends = starts + sizes
@@ -75,7 +75,10 @@ def count_symbols(docs: DataFrame) -> DataFrame:
 
 
 class Lookup:
-    """Numbers by 64-bit key, in hash tables that numpy can probe for many keys at once."""
+    """Numbers by 64-bit key, in hash tables that numpy can probe for many keys at once.
+
+    ``rest`` holds, in the given order, what found no place in any table.
+    """
 
     FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
 
@@ -91,6 +94,7 @@ class Lookup:
             rest = np.ones(len(keys), bool)
             rest[first] = False
             keys, values = keys[rest], values[rest]
+        self.rest = keys, values
 
     @staticmethod
     def _slots(keys: np.ndarray, factor: int, bits: int) -> np.ndarray:
@@ -115,6 +119,14 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (table[at] == keys) if len(table) else np.zeros(len(keys), bool)
 
 
+def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """``key`` and ``n`` of a bounded table, sorted by key."""
+    rows = counts.select("key", "n").toArrow()
+    keys, times = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(np.float64)
+    order = np.argsort(keys)
+    return keys[order], times[order]
+
+
 class SuffixTree:
     """States, next-byte probabilities smoothed with those of shorter states, and the scoring of bytes."""
 
@@ -137,9 +149,10 @@ class SuffixTree:
             trust = total / (total + distinct)
             chance = np.where(kept[owner], trust[owner] * share + (1 - trust[owner]) * shorter, shorter)
             above = keys, chance
-            self.levels.append((keys, np.log10(chance)))
+            self.levels.append((keys, np.log10(chance).astype(np.float32)))
             self.misses.append((states[kept], np.log10(1 - trust[kept])))
-        self.direct = Lookup(*self.levels[-1])
+        self.direct = Lookup(*self.levels.pop())
+        self.levels.append(self.direct.rest)
 
     def log_chances(self, codes: np.ndarray) -> np.ndarray:
         """The log10 probability of each byte after its context."""
@@ -177,8 +190,7 @@ def grow_tree(spark: SparkSession, counts: DataFrame) -> SuffixTree:
         context = F.col("key").bitwiseAND(F.lit((1 << (8 * depth)) - 1))
         common = (counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("next"))
                   .where(F.col("total") >= MIN_SHARE * total).select(F.inline("next")))
-        rows = common.toPandas().sort_values("key")
-        levels.append((rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.float64)))
+        levels.append(_arrays(common))
         if depth:
             counts = materialize(spark, counts.groupBy(F.shiftrightunsigned("key", 8).alias("key")).agg(F.sum("n").alias("n")),
                                  "context_counts")
@@ -201,8 +213,8 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     counts = materialize(spark, count_symbols(keyed.where("not held_out").select("text")), "symbol_counts")
     words = counts.where(F.col("kind") == WORD).select("key", "n")
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") >= max(1.0, MIN_SHARE * n)).toPandas()
-    known = Lookup(common["key"].to_numpy(np.int64).view(np.uint64), np.log10(common["n"].to_numpy(np.float64) + 0.5))
+    keys, times = _arrays(words.where(F.col("n") >= max(1.0, MIN_SHARE * n)))
+    known = Lookup(keys, np.log10(times + 0.5))
     model = spark.sparkContext.broadcast((grow_tree(spark, counts.where(F.col("kind") == GRAM).select("key", "n")), known))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,7 +225,7 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
             while at < len(rows):
                 lines, out = [], []
                 start, size = at, 0
-                while at < len(rows) and size < FLUSH // 8:
+                while at < len(rows) and size < FLUSH // 2:
                     own, line = symbols(rows["text"].iloc[at])
                     keys = cache.of([*own, END])
                     logs = table.get(keys)
