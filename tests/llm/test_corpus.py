@@ -148,8 +148,10 @@ def test_spliced_counts_equal_whole_encodings(spark, docs, texts):
     def ends(text):
         return [end for _, end in encoder.encode(text, add_special_tokens=False).offsets]
 
-    odd = ["x" * 5000, "word  " * 900, "é ñ　日本語 " * 300, "a<|endoftext|>b 12 345's \n\n " * 150, " " * 3000, "ab " * 999 + "y" * 900]
+    odd = ["x" * 5000, "word  " * 900, "é ñ　日本語 " * 300, "a<|endoftext|>b 12 345's \n\n " * 150, " " * 3000, "ab " * 999 + "y" * 900, "a\x1c.\x1d b\x85\xa0c\u2003d " * 200]
     for text in [*odd, texts[126], texts[125], ""]:
+        stretches = tokens.StretchCounts(lambda new: encoder.encode_batch(new, add_special_tokens=False))
+        assert stretches.total(text) == len(encoder.encode(text, add_special_tokens=False))
         for piece, overlap in ((200, 20), (333, 5), (1000, 100)):
             assert tokens.spliced_count(ends, text, piece, overlap) == len(encoder.encode(text, add_special_tokens=False))
     counted = by_id(tokens.count_tokens(docs, tokenizer_json(), 512), "n_bytes", "n_tokens", "over_limit")
@@ -233,9 +235,9 @@ def test_chances_of_all_next_bytes_sum_to_one():
         keys, at = np.unique(codes >> np.uint64(8 * (suffixes.DEPTH - d)), return_inverse=True)
         levels.append((keys, np.bincount(at, times).astype(float)))
     tree = suffixes.SuffixTree(levels)
-    for context in (b"abc ab", b" zzzab", b"qqqqqq"):
+    for context in (b"bc ab", b"zzzab", b"qqqqq"):
         low = int.from_bytes(context, "little")
-        every = np.array([low + (s << 48) for s in range(256)], np.uint64)
+        every = np.array([low + (s << 40) for s in range(256)], np.uint64)
         assert abs((10 ** tree.log_chances(every)).sum() - 1) < 1e-5
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -13,6 +14,11 @@ from wardflow.sources.tables import read_table
 
 PIECE = 1 << 16
 OVERLAP = 1 << 10
+CACHED = 300_000
+# White space as tokenizers see it; Python also counts four control characters.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+STABLE = re.compile(f"[^{SPACE}][{SPACE}]")
 
 
 def spliced_count(ends: Callable[[str], list[int]], text: str, piece: int = PIECE, overlap: int = OVERLAP) -> int:
@@ -33,7 +39,7 @@ def spliced_count(ends: Callable[[str], list[int]], text: str, piece: int = PIEC
             base = stop - wide
             right = [base + e for e in ends(text[base:base + piece + wide])]
             shared = set(left).intersection(right)
-            found = max((e for e in shared if base < e < stop and text[e].isspace() and not text[e - 1].isspace()),
+            found = max((e for e in shared if base < e < stop and STABLE.match(text, e - 1)),
                         default=None)
             wide *= 2
         if found is None:
@@ -50,10 +56,29 @@ def _upto(ends: list[int], place: int) -> int:
     return len(ends) - ends[::-1].index(place)
 
 
+class StretchCounts(dict):
+    """Token counts of the stretches between stable boundaries, kept for those seen lately."""
+
+    def __init__(self, encode: Callable[[list[str]], list]):
+        self.encode = encode
+
+    def total(self, text: str) -> int:
+        stretches = STRETCH.findall(text)
+        new = [s for s in set(stretches) if s not in self]
+        if len(self) + len(new) > CACHED:
+            self.clear()
+            new = list(set(stretches))
+        if new:
+            self.update(zip(new, map(len, self.encode(new)), strict=True))
+        return sum(map(self.__getitem__, stretches))
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int) -> DataFrame:
-    """Count the tokens of every text with the tokenizer described by ``tokenizer_json``.
+    """Count the tokens of every text with the byte-level tokenizer described by ``tokenizer_json``.
 
-    Counts match an encoding of the whole text without added special tokens,
+    Texts of more than 65,536 characters are encoded in overlapping pieces.
+    Shorter ones are cut at all stable boundaries, and each distinct stretch
+    is encoded once as long as a worker remembers it.  Counts match an encoding of the whole text without added special tokens,
     truncation or padding.  Null and empty texts have no tokens.  Rows may
     repeat; other columns are ignored.
 
@@ -72,12 +97,9 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int) -> DataFrame:
         def ends(text: str) -> list[int]:
             return [end for _, end in encoder.encode(text, add_special_tokens=False).offsets]
 
+        stretches = StretchCounts(lambda new: encoder.encode_batch_fast(new, add_special_tokens=False))
         for rows in batches:
-            counts = []
-            for at in range(0, len(rows), 256):
-                texts = rows["text"].iloc[at:at + 256].tolist()
-                short = iter(encoder.encode_batch_fast([t for t in texts if len(t) <= PIECE], add_special_tokens=False))
-                counts += [len(next(short)) if len(t) <= PIECE else spliced_count(ends, t) for t in texts]
+            counts = [stretches.total(t) if len(t) <= PIECE else spliced_count(ends, t) for t in rows["text"]]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "n_bytes": rows["n_bytes"], "n_tokens": counts})
 
     text = F.coalesce("text", F.lit(""))
