@@ -6,11 +6,12 @@ other rules for another source database.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Measurement conversions for the US databases, keyed by canonical variable:
-# value * factor.  Temperature is converted from Fahrenheit separately.
+# Factors that bring laboratory values of the US databases to common units.
 US_LAB_FACTORS = {
     "blood_glucose": 0.0555,
     "calcium": 0.25,
@@ -21,7 +22,40 @@ US_LAB_FACTORS = {
     "blood_urea_nitrogen": 0.357,
     "phosphate": 0.323,
 }
-FAHRENHEIT_VARIABLES = ("temperature",)
+
+
+@dataclass(frozen=True)
+class UnitRule:
+    """``(value + shift) * factor / divisor``, for values above and below the given bounds only."""
+
+    factor: float = 1.0
+    shift: float = 0.0
+    divisor: float = 1.0
+    above: float | None = None
+    below: float | None = None
+
+    def apply(self, value: Column) -> Column:
+        out = value + F.lit(self.shift) if self.shift else value
+        out = out * F.lit(self.factor) if self.factor != 1.0 else out
+        out = out / F.lit(self.divisor) if self.divisor != 1.0 else out
+        if self.above is not None:
+            out = F.when(value > self.above, out).otherwise(value)
+        if self.below is not None:
+            out = F.when(value < self.below, out).otherwise(value)
+        return out
+
+
+_US_LABS = {variable: UnitRule(factor) for variable, factor in US_LAB_FACTORS.items()}
+# Unit rules of each source database by canonical variable; other variables
+# are in common units already.  eICU mixes Celsius and Fahrenheit.
+UNIT_RULES = {
+    "mimic3": {**_US_LABS, "temperature": UnitRule(shift=-32.0, divisor=1.8)},
+    "mimic4": {**_US_LABS, "temperature": UnitRule(shift=-32.0, divisor=1.8)},
+    "eicu": {**_US_LABS, "temperature": UnitRule(shift=-32.0, divisor=1.8, above=80.0)},
+    "amsterdam": {"hemoglobin": UnitRule(1.613), "O2_arterial_saturation": UnitRule(100.0),
+                  "tidal_volume_setting": UnitRule(1000.0, below=1.0)},
+    "hirid": {"hemoglobin": UnitRule(10.0)},
+}
 
 # Dose unit conversions for the US databases: unit -> (factor, new unit).
 US_DOSE_RULES = {
@@ -66,16 +100,28 @@ def map_literal(mapping: dict) -> Column:
     return F.create_map(*items)
 
 
-def convert_measurement(variable: Column, value: Column,
-                        factors: dict = US_LAB_FACTORS,
-                        fahrenheit: tuple = FAHRENHEIT_VARIABLES) -> Column:
-    """A reading in common units, from its canonical variable name."""
-    factor = F.try_element_at(map_literal(factors), variable)
-    return (
-        F.when(variable.isin(*fahrenheit), (value - F.lit(32.0)) / F.lit(1.8))
-        .when(factor.isNotNull(), value * factor)
-        .otherwise(value)
-    )
+def convert_measurement(source: str, variable: Column, value: Column, rules: dict = UNIT_RULES) -> Column:
+    """A reading of ``source`` in common units, from its canonical variable name.
+
+    Fails on a source without rules.
+    """
+    if source not in rules:
+        raise ValueError(f"no unit rules for source {source!r}")
+    out = value
+    for name, rule in rules[source].items():
+        out = F.when(variable == F.lit(name), rule.apply(value)).otherwise(out)
+    return out
+
+
+def convert_pooled_measurement(source: Column, variable: Column, value: Column, rules: dict = UNIT_RULES) -> Column:
+    """Readings of several sources in common units, each by the rules of its own source.
+
+    A row whose source has no rules fails the job.
+    """
+    out = F.raise_error(F.concat(F.lit("no unit rules for source "), F.coalesce(source, F.lit("NULL")))).cast("double")
+    for name in rules:
+        out = F.when(source == F.lit(name), convert_measurement(name, variable, value, rules)).otherwise(out)
+    return out
 
 
 def convert_dose(amount: Column, unit: Column, rules: dict = US_DOSE_RULES) -> tuple[Column, Column]:
@@ -112,22 +158,15 @@ def recode_death(text: Column, labels: tuple = DEATH_LABELS) -> Column:
     return F.coalesce(text.isin(*labels), F.lit(False)).cast("int")
 
 
-def derive_age(birth: Column, admission: Column, shifted_at: float = 300.0,
-               shifted_age: float = 90.0) -> Column:
-    """Whole years between birth and admission.
+def derive_age(birth: Column, admission: Column, above: float = 89.0, oldest: float = 90.0) -> Column:
+    """Whole years between birth and admission; ages above ``above`` become ``oldest``.
 
     Years are days * 86400 / 3.154e7, truncated.  Birth dates shifted far
-    into the past to hide very old patients (age at least ``shifted_at``)
-    become ``shifted_age``.
+    into the past to hide very old patients give the oldest age too.
     """
     days = F.datediff(F.to_date(admission), F.to_date(birth)).cast("double")
     years = F.floor(days * F.lit(86400.0) / F.lit(3.154e7)).cast("double")
-    return F.when(years >= F.lit(shifted_at), F.lit(shifted_age)).otherwise(years)
-
-
-def cap_age(age: Column, above: float = 89.0, value: float = 90.0) -> Column:
-    """Ages above ``above`` become ``value`` (databases reporting '> 89')."""
-    return F.when(age > F.lit(above), F.lit(value)).otherwise(age)
+    return F.when(years > F.lit(above), F.lit(oldest)).otherwise(years)
 
 
 def row_mean(*cols: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from wardflow.session import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +41,21 @@ def null_audit(df: DataFrame, required: tuple[str, ...] = (), raise_on_missing:
     return report
 
 
+def reject_rows(bad: DataFrame, what: str) -> None:
+    """Write all rows of ``bad`` to the shared folder and raise :class:`AuditError`, if there are any."""
+    path = run_dir(bad.sparkSession, "rejected")
+    bad.write.parquet(path)
+    n = bad.sparkSession.read.schema(bad.schema).parquet(path).count()
+    if n:
+        log.error("%d %s; all are listed in %s", n, what, path)
+        raise AuditError(f"{n} {what}, listed in {path}")
+
+
 def duplicate_audit(df: DataFrame, key: str, raise_on_duplicates: bool = False) -> DataFrame:
     """Keys occurring more than once, with their count ``n``."""
     report = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     if raise_on_duplicates:
-        found = report.limit(20).collect()
-        if found:
-            log.error("repeated keys in %s: %s", key, found)
-            raise AuditError(f"{len(found)}+ repeated values of {key}: "
-                             + ", ".join(str(r[key]) for r in found))
+        reject_rows(report, f"repeated values of {key}")
     return report
 
 

@@ -24,7 +24,7 @@ from wardflow.config import CDM_EPOCH, MICROS_PER_HOUR
 from wardflow.functions.codes import right_closed_band
 from wardflow.functions.keys import row_fingerprint, surrogate_key
 from wardflow.functions.timeops import from_epoch
-from wardflow.operators.audit import orphan_count
+from wardflow.operators.audit import AuditError, orphan_count, reject_rows
 from wardflow.operators.joins import bounded_broadcast, last_by_position
 from wardflow.operators.reshape import conform_schema
 from wardflow.plans import drugs, harmonize
@@ -50,8 +50,8 @@ BODY_OBSERVATIONS = {
 # Country of each source database, and the concept of each country.
 SOURCE_COUNTRY = {"mimic3": "US", "mimic4": "US", "eicu": "US", "amsterdam": "NL", "hirid": "CH"}
 COUNTRY_CONCEPTS = {"US": 4330442, "NL": 4320169, "CH": 4330427}
-# Standard domains written to the DOMAIN table: id -> concept id.
-DOMAINS = {"Person": 56, "Visit": 8, "Condition": 19, "Drug": 13, "Measurement": 21, "Observation": 27}
+# Domains that the export always lists: name -> concept id.
+DOMAINS = {"Visit": 8, "Type Concept": 58, "Observation": 27, "Drug": 13, "Unit": 16, "Measurement": 21}
 VALID_FROM = _dt.date(2000, 1, 1)
 VALID_TO = _dt.date(2099, 12, 31)
 OBSERVATION_HOURS = 5
@@ -374,10 +374,29 @@ def concept(variable_map: DataFrame, code_map: DataFrame, used_ids: DataFrame |
     )
 
 
-def domain(spark: SparkSession) -> DataFrame:
-    """The standard domains referenced by the export."""
-    return spark.createDataFrame([(k, k, v) for k, v in DOMAINS.items()],
-                                 "domain_id string, domain_name string, domain_concept_id int")
+def domain(concepts: DataFrame) -> DataFrame:
+    """The domains of ``concepts``, those its vocabulary of domains names, and those always used.
+
+    Outside the fixed ones, a domain's concept is the smallest of its name in
+    that vocabulary, or 0.
+    """
+    spark = concepts.sparkSession
+    named = concepts.where(F.col("vocabulary_id") == "Domain").select(
+        F.col("concept_name").alias("domain_name"), F.col("concept_id").cast("int").alias("id"), F.lit(1).alias("rank"))
+    used = concepts.select(F.col("domain_id").alias("domain_name"), F.lit(0).alias("id"), F.lit(2).alias("rank"))
+    fixed = spark.createDataFrame([(k, v, 0) for k, v in DOMAINS.items()], "domain_name string, id int, rank int")
+    best = fixed.unionByName(named).unionByName(used).where("domain_name is not null").groupBy("domain_name").agg(
+        F.min(F.struct("rank", "id")).alias("b"))
+    return best.select(F.col("domain_name").alias("domain_id"), "domain_name", F.col("b.id").alias("domain_concept_id"))
+
+
+DOMAIN_SQL = """
+WITH fixed(name, id) AS (VALUES ('Visit', 8), ('Type Concept', 58), ('Observation', 27), ('Drug', 13), ('Unit', 16), ('Measurement', 21)),
+named AS (SELECT concept_name AS name, min(concept_id) AS id FROM concept WHERE vocabulary_id = 'Domain' GROUP BY 1),
+names AS (SELECT domain_id AS name FROM concept UNION SELECT name FROM named UNION SELECT name FROM fixed)
+SELECT name AS domain_id, name AS domain_name, coalesce(fixed.id, named.id, 0)::INTEGER AS domain_concept_id
+FROM names LEFT JOIN fixed USING (name) LEFT JOIN named USING (name) WHERE name IS NOT NULL
+"""
 
 
 # ---------------------------------------------------------------- schemas
@@ -557,8 +576,13 @@ CDM_SCHEMAS = {
 
 
 def check_schema(df: DataFrame, name: str) -> DataFrame:
-    """Cast a built table to its declared CDM schema, where one is declared."""
+    """Cast a built table to its declared CDM schema, where one is declared.
+
+    Fails if the table lacks its key; other missing columns become NULL.
+    """
     schema = CDM_SCHEMAS.get(name)
+    if schema is not None and f"{name}_id" in schema.names and f"{name}_id" not in df.columns:
+        raise AuditError(f"{name} has no column {name}_id")
     return conform_schema(df, schema) if schema is not None else df
 
 
@@ -664,6 +688,11 @@ def build_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_schema(concept(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map")), "concept")
 
 
+def run_cdm_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the DOMAIN table of the vocabulary's concepts and return it."""
+    return materialize(spark, check_schema(domain(_t(spark, data_dir, "concept")), "domain"), "cdm_domain")
+
+
 def run_cdm_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the LOCATION table: one row per country of the pooled stays' sources."""
     out = check_schema(location(harmonize.build_pooled_stays(spark, data_dir)), "location")
@@ -716,7 +745,6 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "care_site": care_site(pooled),
         "location": location(pooled),
         "source_to_concept_map": source_to_concept_map(vm, cm),
-        "domain": domain(spark),
     }
     summary = []
     for name, df in tables.items():
@@ -727,23 +755,30 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                   f"{out_dir}/observation_period")
     summary.append("observation_period")
     used = None
-    for name, col in (("measurement", "measurement_concept_id"), ("measurement", "unit_concept_id"),
-                      ("drug_exposure", "drug_concept_id"), ("drug_exposure", "route_concept_id"),
-                      ("observation", "observation_concept_id"), ("observation", "unit_concept_id"),
-                      ("condition_occurrence", "condition_concept_id"), ("person", "gender_concept_id"),
-                      ("drug_strength", "amount_unit_concept_id")):
-        ids = spark.read.parquet(f"{out_dir}/{name}").select(F.col(col).cast("long").alias("concept_id"))
-        used = ids if used is None else used.unionByName(ids)
+    for name in summary:
+        table = spark.read.parquet(f"{out_dir}/{name}")
+        columns = [c for c in table.columns if c.endswith("concept_id")]
+        if columns:
+            ids = table.select(F.explode(F.array_distinct(F.array(*[F.col(c).cast("long") for c in columns]))).alias("concept_id"))
+            used = ids.distinct() if used is None else used.unionByName(ids.distinct())
     write_parquet(check_schema(concept(vm, cm, used), "concept"), f"{out_dir}/concept")
+    write_parquet(check_schema(domain(spark.read.parquet(f"{out_dir}/concept")), "domain"), f"{out_dir}/domain")
+    summary.append("domain")
     summary.append("concept")
     for name in UNFILLED_TABLES:
         schema = (unfilled_schemas or {}).get(name) or UNFILLED_SCHEMAS[name]
         write_parquet(spark.createDataFrame([], schema), f"{out_dir}/{name}")
         summary.append(name)
     # One job counts every written table: a union of one global count per table.
-    counts = [spark.read.parquet(f"{out_dir}/{n}").agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(n).alias("table"), "n_rows", F.lit(f"{out_dir}/{n}").alias("path")) for n in summary]
-    return materialize(spark, reduce(DataFrame.unionByName, counts), "cdm_export_summary")
+    counts = []
+    for n in summary:
+        table = spark.read.parquet(f"{out_dir}/{n}")
+        no_key = F.count_if(F.col(f"{n}_id").isNull()) if f"{n}_id" in table.columns else F.lit(0)
+        counts.append(table.agg(F.count(F.lit(1)).alias("n_rows"), no_key.cast("long").alias("no_key")).select(
+            F.lit(n).alias("table"), "n_rows", F.lit(f"{out_dir}/{n}").alias("path"), "no_key"))
+    report = materialize(spark, reduce(DataFrame.unionByName, counts), "cdm_export_summary")
+    reject_rows(report.where("no_key > 0"), "tables with rows that have no key")
+    return report.drop("no_key")
 
 
 # ------------------------------------- the same queries in DuckDB SQL, for tests

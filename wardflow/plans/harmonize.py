@@ -48,16 +48,20 @@ def canonical_names(variable_map: DataFrame) -> DataFrame:
         F.col("source_label").alias("__label"), F.col("blended").alias("__variable")).distinct()
 
 
-def harmonize_measurements(long_events: DataFrame, variable_map: DataFrame, source: str = SOURCE) -> DataFrame:
-    """Canonical names and units, namespaced stay key, exact repeats removed."""
+def canonical_readings(long_events: DataFrame, variable_map: DataFrame) -> DataFrame:
+    """Readings of registry variables under their canonical names, values as recorded."""
     names = canonical_names(variable_map)
     ev = long_events.join(bounded_broadcast(names), F.col("variable") == F.col("__label"))
-    variable = F.col("__variable")
-    return ev.select(
+    return ev.select("stay_id", "time", F.col("__variable").alias("variable"), "value")
+
+
+def harmonize_measurements(long_events: DataFrame, variable_map: DataFrame, source: str = SOURCE) -> DataFrame:
+    """Canonical names, common units by the rules of ``source``, namespaced stay key, exact repeats removed."""
+    return canonical_readings(long_events, variable_map).select(
         namespace_id(source, F.col("stay_id")).alias("patient"),
         "time",
-        variable.alias("variable"),
-        convert_measurement(variable, F.col("value")).alias("value"),
+        "variable",
+        convert_measurement(source, F.col("variable"), F.col("value")).alias("value"),
     ).distinct()
 
 
@@ -158,15 +162,16 @@ def harmonize_los(labels: DataFrame, unit_days: float = 1.0, upper_los: float =
 def one_hot_rare(df: DataFrame, cols: list[str], key: str = "patient", min_count: int = 1000) -> DataFrame:
     """One boolean column per frequent level of each column; rare levels become ``misc``.
 
-    Values are text with NULL as the level ``nan``.  Level counts are small
-    (one row per distinct level) and are read back to name the columns.
+    Values are text with NULL as the level ``nan``.  Only frequent levels are
+    read back to name the columns, with one flag per column for rare ones.
     """
     out = df.select(key, *[F.coalesce(F.col(c).cast("string"), F.lit("nan")).alias(c) for c in cols])
     long = out.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("col"), F.col(c).alias("level")) for c in cols])).alias("__x")).select("__x.*")
-    counts = long.groupBy("col", "level").count().collect()
-    frequent = {c: sorted(r["level"] for r in counts if r["col"] == c and r["count"] >= min_count) for c in cols}
-    rare = {c: any(r["col"] == c and r["count"] < min_count for r in counts) for c in cols}
+    shown = F.when(F.col("count") >= min_count, F.col("level"))
+    levels = long.groupBy("col", "level").count().select("col", shown.alias("level")).distinct().collect()
+    frequent = {c: sorted(r["level"] for r in levels if r["col"] == c and r["level"] is not None) for c in cols}
+    rare = {c: any(r["col"] == c and r["level"] is None for r in levels) for c in cols}
     exprs = []
     for c in cols:
         for level in frequent[c]:

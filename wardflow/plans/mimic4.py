@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.config import DEFAULT, MICROS_PER_HOUR, MICROS_PER_MINUTE, Settings
+from wardflow.config import DEFAULT, MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, Settings
 from wardflow.functions.codes import convert_dose, recode_death, recode_sex
 from wardflow.functions.keys import namespace_id, row_fingerprint, surrogate_key
 from wardflow.functions.text import split_dosage
@@ -45,20 +45,8 @@ def registry_items(items: DataFrame, variable_map: DataFrame) -> DataFrame:
     return items.select("itemid", "label").join(labels, "label", "left_semi")
 
 
-# Item-id lists up to this length are also pushed into the Parquet scan.
-MAX_PUSHED_ITEMS = 1000
-
-
 def keep_items(events: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``events`` whose ``itemid`` is in ``kept``, with their label.
-
-    A short id list (a registry's items) also becomes an ``isin`` filter that
-    reaches the Parquet scan, so row groups without those items are skipped;
-    the join with the broadcast item table adds the label.
-    """
-    ids = [r[0] for r in kept.select("itemid").distinct().limit(MAX_PUSHED_ITEMS + 1).collect()]
-    if len(ids) <= MAX_PUSHED_ITEMS:
-        events = events.where(F.col("itemid").isin(*ids))
+    """Rows of ``events`` whose ``itemid`` is in ``kept``, with their label."""
     return events.join(bounded_broadcast(kept), "itemid")
 
 
@@ -170,6 +158,31 @@ def lab_events(labs: DataFrame, stays: DataFrame, items: DataFrame, variable_map
     return ev.select("stay_id", "time", F.col("label").alias("variable"), F.col("valuenum").alias("value"))
 
 
+def output_events(outputs: DataFrame, stays: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Admission-level outputs in millilitres, copied to every stay whose window holds them."""
+    ev = outputs.select("outputevent_id", "hadm_id", "charttime", "label", "value").where(
+        F.col("hadm_id").isNotNull() & _valid_number(F.col("value")))
+    ev = align_events(ev, stays, "hadm_id", "charttime", settings.preadm_anteriority_days)
+    return ev.select("outputevent_id", "stay_id", "time", F.col("label").alias("variable"), "value")
+
+
+def fluid_balance(inputs: DataFrame, outputs: DataFrame, stays: DataFrame, items: DataFrame,
+                  settings: Settings = DEFAULT) -> DataFrame:
+    """Millilitres given and put out per stay and day since ICU admission.
+
+    A fluid counts on the day it starts; repeated orders and outputs count once.
+    """
+    given = drug_inputs(inputs.dropDuplicates(["orderid"]), stays, items, settings).where(
+        (F.col("dose_unit") == "mL") & _valid_number(F.col("dose"))).select(
+        "stay_id", F.col("start").alias("time"), F.col("dose").alias("intake"), F.lit(0.0).alias("output"))
+    put_out = output_events(outputs, stays, settings).dropDuplicates(["stay_id", "outputevent_id"]).select(
+        "stay_id", "time", F.lit(0.0).alias("intake"), F.col("value").alias("output"))
+    day = F.floor(F.col("time") / F.lit(MICROS_PER_DAY)).cast("long")
+    days = given.unionByName(put_out).where("time >= 0").groupBy("stay_id", day.alias("day")).agg(
+        F.sum("intake").alias("intake_ml"), F.sum("output").alias("output_ml"))
+    return days.withColumn("balance_ml", F.col("intake_ml") - F.col("output_ml"))
+
+
 def drug_inputs(inputs: DataFrame, stays: DataFrame, items: DataFrame,
                 settings: Settings = DEFAULT) -> DataFrame:
     """Timed administrations as exposure intervals with doses in common units.
@@ -311,8 +324,19 @@ def run_extract_med_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, build_med_orders(spark, data_dir), "med_orders")
 
 
+def run_extract_output_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the long output table of the source."""
+    return materialize(spark, output_events(_t(spark, data_dir, "output_events"), _t(spark, data_dir, "stays")),
+                       "output_events")
+
+
+def build_fluid_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily fluid balance of every ICU stay."""
+    return fluid_balance(*[_t(spark, data_dir, n) for n in ("drug_inputs", "output_events", "stays", "item_dictionary")])
+
+
 def run_extract_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stay diagnoses and return them."""
+    """Stay diagnoses with shared names and concepts."""
     return build_diagnoses(spark, data_dir)
 
 
@@ -329,6 +353,31 @@ SELECT 'mimic4-' || s.stay_id AS patient, 'mimic4-' || s.subject_id AS uniquepid
 FROM stays s JOIN admissions a ON s.hadm_id = a.hadm_id
 """
 
+OUTPUT_EVENTS_SQL = """
+SELECT o.outputevent_id, s.stay_id, epoch_us(o.charttime) - epoch_us(s.intime) AS time, o.label AS variable, o.value
+FROM output_events o JOIN stays s ON o.hadm_id = s.hadm_id
+WHERE o.value IS NOT NULL AND NOT isnan(o.value)
+  AND epoch_us(o.charttime) - epoch_us(s.intime) > -12 * 86400000000
+  AND epoch_us(o.charttime) - epoch_us(s.intime) < s.los * 86400000000.0
+"""
+
+FLUID_BALANCE_SQL = f"""
+WITH given AS (
+  SELECT DISTINCT ON (d.orderid) d.stay_id, epoch_us(d.starttime) - epoch_us(s.intime) AS time,
+    d.amount * CASE d.amountuom WHEN 'L' THEN 1000.0 WHEN 'uL' THEN 0.001 ELSE 1.0 END AS ml_in, 0.0::DOUBLE AS ml_out
+  FROM drug_inputs d JOIN stays s ON d.stay_id = s.stay_id JOIN item_dictionary i ON d.itemid = i.itemid
+  WHERE d.amountuom IN ('L', 'mL', 'ml', 'cc', 'uL') AND d.amount IS NOT NULL AND NOT isnan(d.amount)
+    AND coalesce(d.endtime, d.starttime) >= d.starttime
+    AND epoch_us(d.starttime) - epoch_us(s.intime) < s.los * 86400000000.0
+), put_out AS (
+  SELECT DISTINCT ON (stay_id, outputevent_id) stay_id, time, 0.0::DOUBLE AS ml_in, value AS ml_out
+  FROM ({OUTPUT_EVENTS_SQL})
+)
+SELECT stay_id, (time // 86400000000)::BIGINT AS day, sum(ml_in) AS intake_ml, sum(ml_out) AS output_ml,
+       sum(ml_in) - sum(ml_out) AS balance_ml
+FROM (FROM given UNION ALL FROM put_out) WHERE time >= 0 GROUP BY 1, 2
+"""
+
 STAY_FLAT_SQL = """
 WITH body AS (
   SELECT c.stay_id, c.charttime,

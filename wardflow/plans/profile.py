@@ -120,7 +120,7 @@ def measurement_frequency(harmonized: DataFrame, pooled: DataFrame, variable_map
     mean = F.col("__s1") / n
     var = F.when(n > 1, (F.col("__s2") - n * mean * mean) / (n - 1))
     per_var = per_var.select("source_dataset", "variable", "category", mean.alias("per_day_mean"),
-                             F.sqrt(F.greatest(var, F.lit(0.0))).alias("per_day_sd"))
+                             F.sqrt(F.when(var < 0, F.lit(0.0)).otherwise(var)).alias("per_day_sd"))
     by_cat = per_var.groupBy("source_dataset", "category").agg(
         F.sum("per_day_mean").alias("per_day_mean"),
         F.sqrt(F.sum(F.col("per_day_sd") * F.col("per_day_sd"))).alias("per_day_sd"))

@@ -20,13 +20,15 @@ _EMPTY_MARK = "\u0000\u0001empty"
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
                    encoding: str = "UTF-8", timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-                   multiline: bool = False) -> DataFrame:
+                   multiline: bool = True) -> DataFrame:
     """Read delimited text with a header and a declared schema (a ``StructType`` or DDL text).
 
     Fields are quoted with ``"`` and quotes are escaped by doubling them.  An
     empty unquoted field is NULL, an empty quoted field is an empty string,
     spaces are kept, and a row whose field count differs from the header
-    fails the read.
+    fails the read.  Quoted values may hold line breaks, so each file is read
+    by one task.  Pass ``multiline=False`` to split large files whose values
+    have none.
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from wardflow.operators.audit import AuditError
+from wardflow.operators.audit import reject_rows
 
 
 def load_registry(variable_map: DataFrame) -> DataFrame:
@@ -21,11 +21,8 @@ def load_registry(variable_map: DataFrame) -> DataFrame:
     Raises :class:`AuditError` if a non-numeric variable aggregates by
     anything other than its last value.
     """
-    bad = variable_map.where((F.col("is_numeric") == 0) & (F.col("agg_method") != "last")).select(
-        "blended", "agg_method").limit(20).collect()
-    if bad:
-        raise AuditError("non-numeric variables must aggregate by 'last': "
-                         + ", ".join(f"{r['blended']} ({r['agg_method']})" for r in bad))
+    reject_rows(variable_map.where((F.col("is_numeric") == 0) & (F.col("agg_method") != "last")).select(
+        "blended", "agg_method"), "non-numeric variables that don't aggregate by 'last'")
     rows = variable_map.select(
         F.col("blended").alias("variable"),
         F.col("source_label").alias("label"),
