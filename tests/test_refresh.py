@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardflow.plans import harmonize, mimic4
@@ -59,3 +60,40 @@ def test_refresh_replaces_only_touched_shards(spark, tmp_path):
     assert len(shards) == 1
     got = job.table().where(F.col("patient") == "mimic4-2").count()
     assert got == 1
+
+
+def test_batches_without_usable_rows_change_nothing(spark, tmp_path):
+    stays, items, variable_map = _registry(spark)
+    job = MeasurementRefresh(spark, str(tmp_path / "store"), stays, items, variable_map)
+    assert job.apply_batch("chart", 0, spark.createDataFrame([], CHART_SCHEMA)) == [] and job.table().count() == 0
+    job.apply_batch("chart", 1, spark.createDataFrame([(1, _hours(1), 10, 80.0)], CHART_SCHEMA))
+    job.apply_batch("chart", 2, spark.createDataFrame([(None, _hours(1), 10, 80.0)], CHART_SCHEMA))
+    assert job.table().count() == 1
+
+
+def test_readings_of_a_stay_that_closes_later_are_kept(spark, tmp_path):
+    stays, items, variable_map = _registry(spark)
+    still_open = stays.withColumn("los", F.when(F.col("stay_id") == 1, None).otherwise(F.col("los")))
+    store = str(tmp_path / "store")
+    rows = spark.createDataFrame([(1, _hours(1), 10, 80.0), (2, _hours(98), 10, 90.0)], CHART_SCHEMA)
+    first = MeasurementRefresh(spark, store, still_open, items, variable_map)
+    first.apply_batch("chart", 0, rows)
+    assert [r.patient for r in first.table().collect()] == ["mimic4-2"]
+    closed = MeasurementRefresh(spark, store, stays, items, variable_map)
+    closed.apply_batch("chart", 1, spark.createDataFrame([], CHART_SCHEMA))
+    assert sorted(r.patient for r in closed.table().collect()) == ["mimic4-1", "mimic4-2"]
+
+
+def test_a_stop_before_the_commit_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    stays, items, variable_map = _registry(spark)
+    job = MeasurementRefresh(spark, str(tmp_path / "store"), stays, items, variable_map)
+    job.apply_batch("chart", 0, spark.createDataFrame([(1, _hours(1), 10, 80.0)], CHART_SCHEMA))
+    new = spark.createDataFrame([(1, _hours(2), 10, 81.0)], CHART_SCHEMA)
+    manifest = type(new).coalesce
+    monkeypatch.setattr(type(new), "coalesce", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        job.apply_batch("chart", 1, new)
+    assert job.table().count() == 1
+    monkeypatch.setattr(type(new), "coalesce", manifest)
+    job.apply_batch("chart", 1, new)
+    assert job.table().count() == 2
