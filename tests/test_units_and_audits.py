@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same_rows
 from wardflow.functions import codes
 from wardflow.operators.audit import AuditError, duplicate_audit
-from wardflow.plans import cdm, eicu, harmonize, mimic4
+from wardflow.plans import cdm, drugs, eicu, harmonize, mimic4, profile
 from wardflow.sources.landing import land_csv
 from wardflow.sources.registry import load_registry
 
@@ -80,7 +80,8 @@ def test_rare_levels_fold_into_one(spark):
 
 @pytest.mark.parametrize(("job", "sql"), [
     (mimic4.run_extract_output_events, mimic4.OUTPUT_EVENTS_SQL), (mimic4.build_fluid_balance, mimic4.FLUID_BALANCE_SQL),
-    (eicu.run_extract_unit_stays, eicu.UNIT_STAYS_SQL), (cdm.run_cdm_domain, cdm.DOMAIN_SQL)])
+    (eicu.run_extract_unit_stays, eicu.UNIT_STAYS_SQL), (cdm.run_cdm_domain, cdm.DOMAIN_SQL),
+    (drugs.run_expand_brands, drugs.EXPAND_BRANDS_SQL)])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_job_matches_its_sql(spark, request, folder, job, sql):
     data = request.getfixturevalue(folder)
@@ -102,3 +103,41 @@ def test_export_lists_every_concept_and_domain_it_uses(spark, sf0001):
 def test_a_table_without_its_key_is_rejected(spark):
     with pytest.raises(AuditError, match="person_id"):
         cdm.check_schema(spark.createDataFrame([(1,)], "year_of_birth int"), "person")
+
+
+def test_drug_eras_bridge_short_gaps(spark):
+    rows = [(1, 5, "2031-01-01", "2031-01-03"), (1, 5, "2031-01-02", "2031-01-02"), (1, 5, "2031-01-06", "2031-01-07"),
+            (1, 5, "2031-02-06", "2031-02-06"), (1, 5, "2031-03-09", "2031-03-09"), (1, 0, "2031-01-01", "2031-01-01"),
+            (None, 5, "2031-01-01", "2031-01-01")]
+    df = spark.createDataFrame(rows, "person_id long, drug_concept_id int, s string, e string").select(
+        "person_id", "drug_concept_id", F.to_timestamp_ntz("s").alias("drug_exposure_start_datetime"),
+        F.to_timestamp_ntz("e").alias("drug_exposure_end_datetime"))
+    got = sorted((str(r.drug_era_start_date), str(r.drug_era_end_date), r.drug_exposure_count, r.gap_days)
+                 for r in cdm.drug_era(df).collect())
+    assert got == [("2031-01-01", "2031-02-06", 4, 31), ("2031-03-09", "2031-03-09", 1, 0)]
+
+
+def test_hourly_trends_weigh_readings(spark):
+    rows = [("a", "s-1", "x", 0, 10.0), ("a", "s-1", "x", 5, 20.0), ("a", "s-2", "x", 9, 60.0), ("a", "s-2", "x", 3_600_000_000, 1.0),
+            ("a", "s-2", "x", -1, 7.0)]
+    df = spark.createDataFrame(rows, "source_dataset string, patient string, variable string, time long, value double")
+    got = {r.hour: (r.mean_value, r.n_stays, r.n_readings) for r in profile.hourly_trends(df).collect()}
+    assert got == {0: (30.0, 2, 3), 1: (1.0, 1, 1)}
+
+
+def test_second_hospital_readings_share_names_and_units(spark):
+    stays = spark.createDataFrame([(1, "Alive", 600)], "patientunitstayid long, unitdischargestatus string, unitdischargeoffset long")
+    wide = {c: None for c in (*eicu.WIDE_VITALS, *eicu.APERIODIC_VITALS)}
+    base = {"patientunitstayid": 1, "label": None, "valuetext": None, "amount": None, **wide}
+    rows = [{**base, "eventoffset": 5, "feed": "monitor", "temperature": 98.6, "heartrate": 80.0},
+            {**base, "eventoffset": 6, "feed": "monitor", "temperature": 37.0}, {**base, "eventoffset": 700, "feed": "monitor", "heartrate": 1.0},
+            {**base, "eventoffset": 7, "feed": "respiratory", "label": "FiO2", "valuetext": " 40% "},
+            {**base, "eventoffset": 7, "feed": "nurse", "label": "FiO2", "valuetext": "7,5"},
+            {**base, "eventoffset": 8, "feed": "lab", "label": "calcium", "amount": 8.0}]
+    kinds = {"patientunitstayid": "long", "eventoffset": "long", "feed": "string", "label": "string", "valuetext": "string"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'double')}" for c in rows[0])
+    events = spark.createDataFrame([tuple(r[c] for c in rows[0]) for r in rows], schema)
+    names = spark.createDataFrame([("unit_variable", n, v) for n, v in (("temperature", "temperature"), ("heartrate", "heart_rate"),
+                                  ("FiO2", "fio2"), ("calcium", "calcium"))], "vocabulary_id string, concept_name string, concept_code string")
+    got = sorted((r.time // 60_000_000, r.variable, round(r.value, 6)) for r in eicu.unit_readings(events, stays, names).collect())
+    assert got == [(5, "heart_rate", 80.0), (5, "temperature", 37.0), (6, "temperature", 37.0), (7, "fio2", 40.0), (8, "calcium", 2.0)]

@@ -33,11 +33,8 @@ from wardflow.sources.sinks import materialize
 _ALL = "__all_rows"
 
 
-# Above this many groups, ranks are computed with one window per group.
-MAX_BUCKETED_GROUPS = 10_000
 # Distinct values one task ranks at most (about); larger groups are cut into buckets.
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
 # Relative rank accuracy of the approximate cut points (1 / this).
 CUT_ACCURACY = 10_000
 
@@ -67,10 +64,7 @@ def _bucket_column(df: DataFrame, group_cols: list[str], order_col: str, n_bucke
         if n_buckets <= 1:
             return df, F.lit(0)
         stats = df.groupBy(*group_cols).agg(F.percentile_approx(key, bucket_probs(n_buckets), 10_000).alias("__cuts"))
-        rows = stats.limit(MAX_BUCKETED_GROUPS + 1).collect()
-        if len(rows) > MAX_BUCKETED_GROUPS:
-            return df, F.lit(0)
-        cuts = [(tuple(r[c] for c in group_cols), r["__cuts"]) for r in rows]
+        return _bucket_column(df, group_cols, order_col, n_buckets, materialize(spark, stats, "bucket_cuts"))
     cuts = [(g, sorted(set(x for x in (c or []) if x is not None))) for g, c in cuts]
     if not group_cols:
         arr = F.array(*[F.lit(float(x)) for x in (cuts[0][1] if cuts else [])]).cast("array<double>")
@@ -175,7 +169,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     sizes = materialize(spark, vals.groupBy(*gcols).agg(
         F.count(F.lit(1)).alias("__distinct"), F.sum("__n").alias("__size")), "quantile_sizes")
     most = sizes.agg(F.max("__distinct")).first()[0] or 0
-    n_buckets = min(MAX_BUCKETS, math.ceil(most / rows_per_bucket))
+    n_buckets = math.ceil(most / rows_per_bucket)
     if n_buckets > 1:
         # Only groups with more distinct values than one task should rank get cut points.
         big = sizes.where(F.col("__distinct") > rows_per_bucket).select(*[F.col(c).alias(f"__g_{c}") for c in gcols])

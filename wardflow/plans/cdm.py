@@ -15,7 +15,7 @@ import datetime as _dt
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
@@ -50,6 +50,10 @@ BODY_OBSERVATIONS = {
 # Country of each source database, and the concept of each country.
 SOURCE_COUNTRY = {"mimic3": "US", "mimic4": "US", "eicu": "US", "amsterdam": "NL", "hirid": "CH"}
 COUNTRY_CONCEPTS = {"US": 4330442, "NL": 4320169, "CH": 4330427}
+# Concepts of the shared unit types, and of the places patients come from or go to.
+UNIT_CONCEPTS = {"medical": 40481392, "surgical": 4305366, "cardiac": 4149943, "neuro": 4148496, "mixed": 4160026}
+PLACE_CONCEPTS = {"emergency": 9203, "operating room": 4021813, "other hospital": 4318944, "home": 4139502, "other": 8844,
+                  "death": 0, "unknown": 0}
 # Domains that the export always lists: name -> concept id.
 DOMAINS = {"Visit": 8, "Type Concept": 58, "Observation": 27, "Drug": 13, "Unit": 16, "Measurement": 21}
 VALID_FROM = _dt.date(2000, 1, 1)
@@ -116,6 +120,52 @@ def person(pooled: DataFrame) -> DataFrame:
     )
 
 
+def _visit_end() -> Column:
+    """The epoch plus the stay's length, to the second."""
+    seconds = F.bround(F.col("lengthofstay") * F.lit(86400.0), 0).cast("long")
+    return F.timestamp_add("SECOND", seconds, _epoch_ts())
+
+
+def visit_detail(pooled: DataFrame) -> DataFrame:
+    """One row per visit: the kind of unit, where the patient came from and went to, as concepts."""
+    return pooled.select(
+        surrogate_key(9, F.col("patient"), F.lit("detail")).alias("visit_detail_id"),
+        visit_key(F.col("patient")).alias("visit_occurrence_id"),
+        person_key(F.col("uniquepid")).alias("person_id"),
+        F.coalesce(_map(UNIT_CONCEPTS, F.col("unit_type")), F.lit(0)).cast("int").alias("visit_detail_concept_id"),
+        _epoch_ts().alias("visit_detail_start_datetime"),
+        _visit_end().alias("visit_detail_end_datetime"),
+        _map(PLACE_CONCEPTS, F.col("origin")).cast("int").alias("admitted_from_concept_id"),
+        _map(PLACE_CONCEPTS, F.col("discharge_location")).cast("int").alias("discharged_to_concept_id"),
+        F.col("patient").alias("visit_detail_source_value"),
+    )
+
+
+def drug_era(exposures: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Unbroken spans of exposure of a person to an ingredient.
+
+    An exposure joins the current era if it starts at most ``max_gap_days``
+    after the latest end so far.  ``gap_days`` counts the days of an era that
+    no exposure covers.
+    """
+    key = ["person_id", "drug_concept_id"]
+    days = exposures.where(F.col("person_id").isNotNull() & (F.col("drug_concept_id") != 0)).select(
+        *key, F.to_date("drug_exposure_start_datetime").alias("start"), F.to_date("drug_exposure_end_datetime").alias("end"))
+    # Exposures of the same days count as one row with their number.
+    days = days.groupBy(*key, "start", "end").agg(F.count("*").alias("n"))
+    order = Window.partitionBy(*key).orderBy("start", "end")
+    gap = F.datediff("start", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    dated = days.withColumn("gap", gap).withColumn(
+        "era", F.count_if(F.col("gap").isNull() | (F.col("gap") > max_gap_days)).over(
+            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    uncovered = F.when(F.col("gap").between(2, max_gap_days), F.col("gap") - 1).otherwise(0)
+    eras = dated.groupBy(*key, "era").agg(
+        F.min("start").alias("drug_era_start_date"), F.max("end").alias("drug_era_end_date"),
+        F.sum("n").alias("drug_exposure_count"), F.sum(uncovered).cast("long").alias("gap_days"))
+    return eras.select(row_fingerprint(*[F.col(c) for c in (*key, "drug_era_start_date")]).alias("drug_era_id"),
+                       *key, "drug_era_start_date", "drug_era_end_date", "drug_exposure_count", "gap_days")
+
+
 def visit_occurrence(pooled: DataFrame, origin_concepts: DataFrame | None = None,
                      discharge_concepts: DataFrame | None = None) -> DataFrame:
     """One visit per stay, from the epoch to the epoch plus the length of stay.
@@ -124,8 +174,7 @@ def visit_occurrence(pooled: DataFrame, origin_concepts: DataFrame | None = None
     tables; without them they are NULL.
     """
     start = _epoch_ts()
-    seconds = F.bround(F.col("lengthofstay") * F.lit(86400.0), 0).cast("long")
-    end = F.timestamp_add("SECOND", seconds, start)
+    end = _visit_end()
     out = pooled
     for name, table, col in (("admitted_from", origin_concepts, "origin"),
                              ("discharged_to", discharge_concepts, "discharge_location")):
@@ -688,6 +737,16 @@ def build_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_schema(concept(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map")), "concept")
 
 
+def run_cdm_visit_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the VISIT_DETAIL table and return it."""
+    return materialize(spark, visit_detail(harmonize.build_pooled_stays(spark, data_dir)), "cdm_visit_detail")
+
+
+def run_cdm_drug_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the DRUG_ERA table and return it."""
+    return materialize(spark, drug_era(build_drug_exposure(spark, data_dir)), "cdm_drug_era")
+
+
 def run_cdm_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the DOMAIN table of the vocabulary's concepts and return it."""
     return materialize(spark, check_schema(domain(_t(spark, data_dir, "concept")), "domain"), "cdm_domain")

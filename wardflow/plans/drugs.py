@@ -227,6 +227,41 @@ def run_export_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(record.schema).json(f"{out}/ingredients_json")
 
 
+def expand_brands(ingredients: DataFrame, concepts: DataFrame, relations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Concepts of each ingredient of exactly that name, and the brand names the vocabulary relates to them.
+
+    Returns ``(ingredient, ingredient_concept_id)`` and the same with ``brand_name``.
+    """
+    named = concepts.select(F.col("concept_name").alias("ingredient"), F.col("concept_id").alias("ingredient_concept_id"))
+    found = named.join(bounded_broadcast(ingredients.select("ingredient").distinct()), "ingredient")
+    pairs = relations.where(F.col("relationship_id") == "Has brand name").select(
+        F.col("concept_id_1").alias("ingredient_concept_id"), F.col("concept_id_2").alias("concept_id"))
+    brands = found.join(pairs, "ingredient_concept_id").join(concepts.select("concept_id", "concept_name"), "concept_id")
+    return found, brands.select("ingredient", "ingredient_concept_id", F.col("concept_name").alias("brand_name")).distinct()
+
+
+def run_expand_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every ingredient's concepts and, as ``;`` CSV, its brands; return the brands.
+
+    Fails if an ingredient is listed twice.
+    """
+    listed = _t(spark, data_dir, "code_map").where(F.col("kind") == "ingredient").select(F.col("target").alias("ingredient"))
+    duplicate_audit(listed, "ingredient", raise_on_duplicates=True)
+    found, brands = expand_brands(listed, _t(spark, data_dir, "concept"), _t(spark, data_dir, "concept_relationship"))
+    materialize(spark, found, "ingredient_concepts")
+    brands = materialize(spark, brands, "brands")
+    brands.write.option("sep", ";").option("header", True).csv(run_dir(spark, "brands_csv"))
+    return brands
+
+
+EXPAND_BRANDS_SQL = """
+SELECT DISTINCT i.concept_name AS ingredient, i.concept_id AS ingredient_concept_id, b.concept_name AS brand_name
+FROM concept i JOIN concept_relationship r ON r.concept_id_1 = i.concept_id AND r.relationship_id = 'Has brand name'
+JOIN concept b ON b.concept_id = r.concept_id_2
+WHERE i.concept_name IN (SELECT target FROM code_map WHERE kind = 'ingredient')
+"""
+
+
 def build_route_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route concept of every medication order (0 for known unmapped routes, NULL if unlisted)."""
     return route_concepts(_t(spark, data_dir, "med_orders"), _t(spark, data_dir, "code_map"))

@@ -12,9 +12,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.config import MICROS_PER_HOUR
 from wardflow.operators.joins import bounded_broadcast
 from wardflow.operators.quantiles import exact_quantiles
-from wardflow.plans import drugs, harmonize
+from wardflow.plans import drugs, eicu, harmonize
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
@@ -93,6 +94,25 @@ def completeness(harmonized: DataFrame, variable_map: DataFrame) -> DataFrame:
                                                   F.stddev_samp("pct").alias("pct_sd"))
 
 
+def hourly_trends(readings: DataFrame) -> DataFrame:
+    """Mean of each variable in each hour since admission, per source.
+
+    Readings are summed by stay first, so counting stays needs no second pass.
+    """
+    hour = F.floor(F.col("time") / F.lit(MICROS_PER_HOUR)).cast("long")
+    by_stay = readings.where("time >= 0").groupBy("source_dataset", "variable", hour.alias("hour"), "patient").agg(
+        F.sum("value").alias("total"), F.count("*").alias("n"))
+    return by_stay.groupBy("source_dataset", "variable", "hour").agg(
+        (F.sum("total") / F.sum("n")).alias("mean_value"), F.count("*").alias("n_stays"), F.sum("n").alias("n_readings"))
+
+
+def build_hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly trends of both hospitals."""
+    first = harmonize.build_harmonized_measurements(spark, data_dir).withColumn("source_dataset", F.lit(harmonize.SOURCE))
+    second = eicu.build_unit_readings(spark, data_dir).withColumn("source_dataset", F.lit(eicu.SOURCE))
+    return hourly_trends(first.unionByName(second))
+
+
 def measurement_frequency(harmonized: DataFrame, pooled: DataFrame, variable_map: DataFrame) -> DataFrame:
     """Distinct reading times per day of stay, per variable and per category.
 
