@@ -167,14 +167,15 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
         edited = item[:10] + "#" + item[11:20] + item[21:]
         rows += [(10 * k, around), (10 * k + 1, f"{around}\n{item.upper()} {around}"), (10 * k + 2, edited), (10 * k + 3, item[:-1]),
                  (10 * k + 4, item[len(item) // 2:] + " " + around + " " + item[:len(item) // 2])]
-    docs = spark.createDataFrame([*rows, (998, None), (999, "")], "doc_id long, text string")
-    bench = spark.createDataFrame([*enumerate(items), (50, None), (51, "short")], "item_id long, text string")
+    accented = "é ".join(made_up_words(77, 30, 10_000))
+    docs = spark.createDataFrame([*rows, (998, None), (999, ""), (1000, accented.upper())], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items), (50, None), (51, "short"), (60, accented)], "item_id long, text string")
     got = by_id(contamination.mark_contaminated(spark, docs, bench), "kept", "item_ids")
     for k, item in enumerate(items):
         assert got[10 * k + 1] == (False, [k]) and got[10 * k] == got[10 * k + 4] == (True, [])
         budget = len(item.encode()) // 20
         assert got[10 * k + 2][0] == (budget < 2) and got[10 * k + 3][0] == (budget < 1)
-    assert got[998] == got[999] == (True, [])
+    assert got[998] == got[999] == (True, []) and got[1000] == (False, [60])
     assert contamination.mark_contaminated(spark, docs, bench.where("false")).where("not kept").count() == 0
 
 

@@ -6,10 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.text import text_bytes
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
@@ -21,8 +20,13 @@ BLOCK_BYTES = 4 << 20
 
 
 def normalized(text: bytes) -> bytes:
-    """Lower-case A-Z, words joined by one space."""
-    return b" ".join(text.lower().split())
+    """Words joined by one space."""
+    return b" ".join(text.split())
+
+
+def lowered() -> Column:
+    """The text in lower case, accented letters too; null counts as empty."""
+    return F.lower(F.coalesce(F.col("text"), F.lit("")))
 
 
 def gram_hashes(text: bytes) -> np.ndarray:
@@ -128,7 +132,7 @@ def find_passages(docs: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame:
                     texts, starts, size = [], [], 0
             yield pd.DataFrame({"doc_id": rows["doc_id"], "item_ids": [sorted(f) for f in found]})
 
-    return docs.select("doc_id", text_bytes().alias("text")).mapInPandas(scan, "doc_id long, item_ids array<long>")
+    return docs.select("doc_id", lowered().cast("binary").alias("text")).mapInPandas(scan, "doc_id long, item_ids array<long>")
 
 
 def mark_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -142,7 +146,7 @@ def mark_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
 
     Returns ``doc_id, kept`` (clean) ``, item_ids``.
     """
-    text = F.regexp_replace(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), r"^$", "")
+    text = F.trim(F.regexp_replace(lowered(), r"[\x20\x09-\x0D]+", " "))
     size = F.octet_length(text).cast("long")
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", text.alias("text"), size.alias("size"))
     items = materialize(spark, items.where(F.col("size") >= MIN_BYTES).withColumn(
