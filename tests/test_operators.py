@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import row_fingerprint, surrogate_key
-from wardflow.operators.audit import AuditError, duplicate_audit, null_audit
+from wardflow.operators.audit import AuditError, duplicate_audit, null_audit, orphan_count
+from wardflow.operators.reshape import long_to_wide
 from wardflow.operators.sampling import shard_stays, stratified_sample
 from wardflow.plans import harmonize, panel
+from wardflow.plans.drugs import mapping_record
 from wardflow.sources.sinks import write_by_stay
 
 
@@ -117,3 +119,23 @@ def test_clean_panel_clips_then_fills_like_a_brute_force(spark):
     for k in expected:
         assert got[k] == pytest.approx(expected[k]) if expected[k] is not None else got[k] is None
     assert [tuple(r)[1:] for r in stats.collect()] == [pytest.approx((lo, m, hi))]
+
+
+def test_pivot_averages_values_of_one_instant_and_keeps_unseen_columns(spark):
+    rows = [(1, 0, "a", 1.0), (1, 0, "a", 3.0), (1, 0, "b", 5.0), (1, 9, "b", 7.0), (2, 0, "other", 1.0)]
+    df = spark.createDataFrame(rows, "stay_id long, time long, variable string, value double")
+    got = long_to_wide(df, ["stay_id", "time"], ["a", "b", "c"])
+    assert got.columns == ["stay_id", "time", "a", "b", "c"]
+    assert sorted(map(tuple, got.collect())) == [(1, 0, 2.0, 5.0, None), (1, 9, None, 7.0, None), (2, 0, None, None, None)]
+
+
+def test_mapping_record_lists_labels_by_source(spark):
+    rows = [("inputs", "b", "x", 7), ("inputs", "B", "x", 7), ("orders", "c", "x", 7), ("orders", "c", "y", 0)]
+    df = spark.createDataFrame(rows, "source string, label string, ingredient string, concept_id long")
+    got = {r.ingredient: (r.concept_id, r.labels) for r in mapping_record(df).collect()}
+    assert got == {"x": (7, {"inputs": ["B", "b"], "orders": ["c"]}), "y": (0, {"orders": ["c"]})}
+
+
+def test_orphans_are_distinct_known_keys_without_parent(spark):
+    facts = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "k long")
+    assert orphan_count(facts, spark.createDataFrame([(1,)], "k long"), "k") == 2

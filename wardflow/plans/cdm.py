@@ -644,7 +644,7 @@ def _t(spark, d, name):
 
 def build_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """PERSON rows of the pooled stays (not written)."""
-    return person(harmonize.build_pooled_stays(spark, data_dir))
+    return person(harmonize.build_recorded_stays(spark, data_dir))
 
 
 def run_cdm_person(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -654,7 +654,7 @@ def run_cdm_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """VISIT_OCCURRENCE rows, one per pooled stay, cast to the declared schema (not written)."""
-    return check_schema(visit_occurrence(harmonize.build_pooled_stays(spark, data_dir)), "visit_occurrence")
+    return check_schema(visit_occurrence(harmonize.build_stay_outcomes(spark, data_dir)), "visit_occurrence")
 
 
 def run_cdm_visit_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -662,15 +662,10 @@ def run_cdm_visit_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, build_visits(spark, data_dir), "cdm_visit_occurrence")
 
 
-def _pooled_and_visits(spark, data_dir):
-    pooled = materialize(spark, harmonize.build_pooled_stays(spark, data_dir), "pooled_stays")
-    return pooled, visit_occurrence(pooled)
-
-
 def run_cdm_death(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the DEATH table (one row per person who died during a stay) and return it."""
-    pooled, visits = _pooled_and_visits(spark, data_dir)
-    return materialize(spark, check_schema(death(pooled, visits), "death"), "cdm_death")
+    stays = harmonize.build_stay_outcomes(spark, data_dir)
+    return materialize(spark, check_schema(death(stays, visit_occurrence(stays)), "death"), "cdm_death")
 
 
 def run_cdm_observation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -687,15 +682,14 @@ def run_cdm_condition_occurrence(spark: SparkSession, data_dir: str) -> DataFram
 
 def build_measurement(spark: SparkSession, data_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """MEASUREMENT rows of every harmonized reading, joined to ``visits`` (built when not given)."""
-    visits = visits if visits is not None else visit_occurrence(harmonize.build_pooled_stays(spark, data_dir))
+    visits = visits if visits is not None else visit_occurrence(harmonize.build_stay_outcomes(spark, data_dir))
     return measurement(harmonize.build_harmonized_measurements(spark, data_dir), visits,
                        _t(spark, data_dir, "variable_map"))
 
 
 def run_cdm_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write MEASUREMENT and report visit ids absent from VISIT_OCCURRENCE."""
-    _, visits = _pooled_and_visits(spark, data_dir)
-    visits = materialize(spark, visits, "cdm_visit_occurrence")
+    visits = materialize(spark, build_visits(spark, data_dir), "cdm_visit_occurrence")
     out = materialize(spark, check_schema(build_measurement(spark, data_dir, visits), "measurement"), "cdm_measurement")
     n = orphan_count(out, visits, "visit_occurrence_id")
     if n:
@@ -705,7 +699,7 @@ def run_cdm_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_drug_exposure(spark: SparkSession, data_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """DRUG_EXPOSURE rows of the harmonized medications, joined to ``visits`` (built when not given)."""
-    visits = visits if visits is not None else visit_occurrence(harmonize.build_pooled_stays(spark, data_dir))
+    visits = visits if visits is not None else visit_occurrence(harmonize.build_stay_outcomes(spark, data_dir))
     return drug_exposure(drugs.build_harmonized_medications(spark, data_dir), visits, _t(spark, data_dir, "code_map"))
 
 
@@ -728,7 +722,7 @@ def run_cdm_observation_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cdm_care_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the CARE_SITE table (distinct site and unit type) and return it."""
-    return materialize(spark, check_schema(care_site(harmonize.build_pooled_stays(spark, data_dir)), "care_site"),
+    return materialize(spark, check_schema(care_site(harmonize.build_stay_outcomes(spark, data_dir)), "care_site"),
                        "cdm_care_site")
 
 
@@ -739,7 +733,7 @@ def build_concept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cdm_visit_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the VISIT_DETAIL table and return it."""
-    return materialize(spark, visit_detail(harmonize.build_pooled_stays(spark, data_dir)), "cdm_visit_detail")
+    return materialize(spark, visit_detail(harmonize.build_stay_outcomes(spark, data_dir)), "cdm_visit_detail")
 
 
 def run_cdm_drug_era(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -754,7 +748,7 @@ def run_cdm_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cdm_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the LOCATION table: one row per country of the pooled stays' sources."""
-    out = check_schema(location(harmonize.build_pooled_stays(spark, data_dir)), "location")
+    out = check_schema(location(harmonize.build_stay_outcomes(spark, data_dir)), "location")
     return materialize(spark, out, "cdm_location")
 
 
@@ -766,8 +760,8 @@ def run_cdm_source_to_concept_map(spark: SparkSession, data_dir: str) -> DataFra
 
 def build_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visit ids of each fact table absent from the visit table."""
-    pooled, visits = _pooled_and_visits(spark, data_dir)
-    visits = materialize(spark, visits, "cdm_visit_occurrence")
+    pooled = materialize(spark, harmonize.build_pooled_stays(spark, data_dir), "pooled_stays")
+    visits = materialize(spark, visit_occurrence(pooled), "cdm_visit_occurrence")
     facts = {
         "measurement": build_measurement(spark, data_dir, visits),
         "drug_exposure": build_drug_exposure(spark, data_dir, visits),

@@ -291,7 +291,7 @@ def run_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------- the same queries in DuckDB SQL, for tests
 
-_LABELS = """
+DRUG_LABELS_SQL = """
 labels AS (
   SELECT DISTINCT 'inputs' AS source, i.label FROM item_dictionary i
   WHERE i.itemid IN (SELECT itemid FROM drug_inputs)
@@ -309,7 +309,7 @@ labels AS (
   JOIN ingr g ON g.ingredient = a.ingredient
 )"""
 
-DRUG_MAP_SQL = f"WITH {_LABELS} SELECT * FROM dmap"
+DRUG_MAP_SQL = f"WITH {DRUG_LABELS_SQL} SELECT * FROM dmap"
 
 LABEL_PREVALENCE_SQL = """
 SELECT i.label AS drugname, count(DISTINCT d.stay_id) AS n,
@@ -334,7 +334,7 @@ FROM e LEFT JOIN u ON e.original_drugname = u.original_drugname
 """
 
 HARMONIZED_MEDICATIONS_SQL = f"""
-WITH {_LABELS},
+WITH {DRUG_LABELS_SQL},
 ins AS ({mimic4.DRUG_INPUTS_SQL}),
 ords AS ({mimic4.MED_ORDERS_SQL}),
 meds AS (
@@ -366,13 +366,13 @@ FROM t
 """
 
 MAPPING_COVERAGE_SQL = f"""
-WITH {_LABELS}
+WITH {DRUG_LABELS_SQL}
 SELECT source, count(DISTINCT ingredient) AS n_ingredients, count(DISTINCT label) AS n_labels
 FROM dmap GROUP BY 1
 """
 
 MAPPING_CATALOG_SQL = f"""
-WITH {_LABELS}
+WITH {DRUG_LABELS_SQL}
 SELECT DISTINCT 'variable' AS kind, source_label AS label, blended AS target, categories AS category
 FROM variable_map WHERE source_label IS NOT NULL
 UNION

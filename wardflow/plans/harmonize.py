@@ -8,6 +8,8 @@ shared categories and robustly clipped age, height and weight.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,13 +58,17 @@ def canonical_readings(long_events: DataFrame, variable_map: DataFrame) -> DataF
 
 
 def harmonize_measurements(long_events: DataFrame, variable_map: DataFrame, source: str = SOURCE) -> DataFrame:
-    """Canonical names, common units by the rules of ``source``, namespaced stay key, exact repeats removed."""
+    """Canonical names, common units by the rules of ``source``, namespaced stay key, exact repeats removed.
+
+    Rows are shuffled by stay and time.  Pivots and aggregations by instant
+    use the same partitioning, and one stay's readings spread over many tasks.
+    """
     return canonical_readings(long_events, variable_map).select(
         namespace_id(source, F.col("stay_id")).alias("patient"),
         "time",
         "variable",
         convert_measurement(source, F.col("variable"), F.col("value")).alias("value"),
-    ).distinct()
+    ).repartition("patient", "time").distinct()
 
 
 def category_lookup(code_map: DataFrame, kind: str) -> DataFrame:
@@ -106,12 +112,15 @@ def pool_stays(labels: dict[str, DataFrame], flats: dict[str, DataFrame], code_m
     """The pooled stay table of all sources.
 
     ``labels`` and ``flats`` map a source name to its stay table and flat
-    table.  Stays keep their row when they have no flat row.
+    table.  Stays keep their row when they have no flat row, and when their
+    source has no flat table.
     """
     frames = []
     for name, lab in labels.items():
-        flat = flats[name].select("patient", "sex", "age", "height", "weight")
-        joined = lab.join(flat, "patient", "left")
+        if name in flats:
+            joined = lab.join(flats[name].select("patient", "sex", "age", "height", "weight"), "patient", "left")
+        else:
+            joined = lab.withColumns({c: F.lit(None).cast("string") for c in ("sex", "age", "height", "weight")})
         frames.append(joined.select(
             "patient",
             F.lit(name).alias("source_dataset"),
@@ -134,6 +143,9 @@ def pool_stays(labels: dict[str, DataFrame], flats: dict[str, DataFrame], code_m
         pooled = map_category(pooled, col, category_lookup(code_map, kind))
     pooled = pooled.withColumns({"age": F.col("raw_age"), "height": F.col("raw_height"),
                                  "weight": F.col("raw_weight")})
+    if settings.flat_fill_median or settings.flat_clip:
+        # Statistics are fitted on this table and then applied to it, so it is written once.
+        pooled = materialize(pooled.sparkSession, pooled, "recorded_stays")
     if settings.flat_fill_median:
         pooled = median_impute(pooled, ["age", "height", "weight"], ["source_dataset"])
     if settings.flat_clip:
@@ -209,6 +221,17 @@ def build_pooled_stays(spark: SparkSession, data_dir: str, settings: Settings =
     return pool_stays(labels, flats, read_table(spark, data_dir, "code_map"), settings)
 
 
+def build_recorded_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled stay table with body measures as recorded, written once."""
+    return materialize(spark, build_pooled_stays(spark, data_dir, replace(DEFAULT, flat_clip=False)), "recorded_stays")
+
+
+def build_stay_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled stay table without sex, age and body measures, which need no readings."""
+    labels = {SOURCE: mimic4.build_stay_labels(spark, data_dir)}
+    return pool_stays(labels, {}, read_table(spark, data_dir, "code_map"), replace(DEFAULT, flat_clip=False))
+
+
 def run_pool_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pooled stay table and its flat projection; return the stay table."""
     pooled = materialize(spark, build_pooled_stays(spark, data_dir), "pooled_stays")

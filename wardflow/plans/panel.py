@@ -24,7 +24,7 @@ from wardflow.functions.timeops import hour_of_day_fraction, offset_from_timesta
 from wardflow.operators.fill import forward_fill
 from wardflow.operators.quantiles import fit_quantiles, robust_scale, trim_percentiles
 from wardflow.operators.reshape import long_to_wide
-from wardflow.operators.resample import last_grid_hour, resample_hourly
+from wardflow.operators.resample import by_instant, last_grid_hour, resample_hourly
 from wardflow.plans import drugs, harmonize, mimic4
 from wardflow.sources.sinks import materialize, write_by_stay, write_parquet
 from wardflow.sources.tables import read_table
@@ -74,10 +74,11 @@ def hourly_panel(harmonized: DataFrame, variable_map: DataFrame, stays: DataFram
     variable's value is the mean of its readings, or for ``last`` variables
     the reading with the largest time (ties: the largest value).
 
-    Readings are first aggregated by stay and uncapped hour into mergeable
-    states (sum and count, or the largest (time, value)); that shuffle is
-    keyed by hour too, so one stay holding many readings spreads over many
-    tasks.  Only then is the small per-hour table joined to each stay's last
+    Readings are first aggregated by instant, then by stay and uncapped hour
+    into mergeable states (sum and count, or the latest value and its time).
+    These shuffles are keyed by time or hour too, so one stay holding many
+    readings spreads over many tasks.  All states have a fixed width, so no
+    readings are sorted.  Only then is the small per-hour table joined to each stay's last
     grid hour, capped, given the grid's empty hours as rows, and merged, so
     each stay brings at most its length in hours to those steps.
     """
@@ -91,15 +92,16 @@ def hourly_panel(harmonized: DataFrame, variable_map: DataFrame, stays: DataFram
     for i, n in enumerate(names):
         mine = F.col("variable") == F.lit(n)
         if methods[n] == "last":
-            states.append(F.max(F.when(mine, F.struct("time", "value"))).alias(f"__l{i}"))
-            merged.append(F.max(f"__l{i}").alias(f"__l{i}"))
-            cells.append(F.col(f"__l{i}.value").cast("double").alias(n))
+            states += [F.max_by(F.when(mine, F.col("high")), F.when(mine, F.col("time"))).alias(f"__l{i}"),
+                       F.max(F.when(mine, F.col("time"))).alias(f"__t{i}")]
+            merged.append(F.max_by(f"__l{i}", f"__t{i}").alias(f"__l{i}"))
+            cells.append(F.col(f"__l{i}").cast("double").alias(n))
         else:
-            states += [F.sum(F.when(mine, F.col("value"))).alias(f"__s{i}"),
-                       F.count(F.when(mine, F.col("value"))).alias(f"__c{i}")]
+            states += [F.sum(F.when(mine, F.col("total"))).alias(f"__s{i}"),
+                       F.sum(F.when(mine, F.col("n"))).alias(f"__c{i}")]
             merged += [F.sum(f"__s{i}").alias(f"__s{i}"), F.sum(f"__c{i}").alias(f"__c{i}")]
             cells.append(F.when(F.col(f"__c{i}") > 0, F.col(f"__s{i}") / F.col(f"__c{i}")).cast("double").alias(n))
-    per_hour = (rows.withColumn("hour", F.floor(F.col("time") / F.lit(MICROS_PER_HOUR)).cast("long"))
+    per_hour = (by_instant(rows).withColumn("hour", F.floor(F.col("time") / F.lit(MICROS_PER_HOUR)).cast("long"))
                 .groupBy("patient", "hour").agg(*states))
     capped = (per_hour.join(per_stay.select("patient", "__last"), "patient")
               .withColumn("hour", F.least(F.col("hour"), F.col("__last"))).where(F.col("hour") >= 1)
@@ -332,9 +334,13 @@ def build_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart events pivoted to one row per stay and time, one column per registry label."""
+    """Chart events pivoted to one row per stay and time, one column per registry label.
+
+    Events are shuffled by stay and time first, so a large stay spreads over many tasks.
+    """
     labels = registry_labels(_t(spark, data_dir, "variable_map"))
-    return long_to_wide(mimic4.build_chart_events(spark, data_dir), ["stay_id", "time"], labels)
+    events = mimic4.build_chart_events(spark, data_dir).repartition("stay_id", "time")
+    return long_to_wide(events, ["stay_id", "time"], labels)
 
 
 def build_fit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,14 +350,14 @@ def build_fit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_robust_scale(spark: SparkSession, data_dir: str, clip: bool = True, normalize: bool = False) -> DataFrame:
     """Harmonized readings scaled with their variable's fitted percentiles."""
-    h = harmonize.build_harmonized_measurements(spark, data_dir)
+    h = materialize(spark, harmonize.build_harmonized_measurements(spark, data_dir), "harmonized_measurements")
     return robust_scale(h, fit_quantiles(h), clip=clip, normalize=normalize).select(
         "patient", "time", "variable", "value")
 
 
 def build_trim_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmonized readings blanked outside their variable's 1st to 99th percentiles."""
-    h = harmonize.build_harmonized_measurements(spark, data_dir)
+    h = materialize(spark, harmonize.build_harmonized_measurements(spark, data_dir), "harmonized_measurements")
     return trim_percentiles(h).select("patient", "time", "variable", "value")
 
 

@@ -245,17 +245,17 @@ def format_summary(summary: DataFrame, rounding: int = 1) -> DataFrame:
 
 def build_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-source summary of the pooled stays."""
-    return cohort_summary(harmonize.build_pooled_stays(spark, data_dir))
+    return cohort_summary(harmonize.build_recorded_stays(spark, data_dir))
 
 
 def build_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-source percentages of each category level."""
-    return category_shares(harmonize.build_pooled_stays(spark, data_dir))
+    return category_shares(harmonize.build_recorded_stays(spark, data_dir))
 
 
 def build_los_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and deviation of length of stay by source and category level."""
-    return los_by_category(harmonize.build_pooled_stays(spark, data_dir))
+    return los_by_category(harmonize.build_recorded_stays(spark, data_dir))
 
 
 def build_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +267,7 @@ def build_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_measurement_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading frequency per day of stay, per variable and per category."""
     return measurement_frequency(harmonize.build_harmonized_measurements(spark, data_dir),
-                                 harmonize.build_pooled_stays(spark, data_dir),
+                                 harmonize.build_stay_outcomes(spark, data_dir),
                                  read_table(spark, data_dir, "variable_map"))
 
 

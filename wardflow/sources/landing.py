@@ -107,15 +107,17 @@ def load_vocabulary(spark: SparkSession, sources: dict[str, str], target_dir: st
                     date_format: str = "yyyyMMdd") -> dict[str, DataFrame]:
     """Land tab-separated vocabulary tables (``concept``, ``concept_relationship``) as Parquet.
 
-    Fields are not quoted (names may hold ``"``), ``concept_code`` stays
-    text, and dates are parsed with ``date_format``.  A table already landed
-    at ``target_dir/<name>`` is kept as it is.  Returns the landed tables.
+    Fields are not quoted (names may hold ``"``), empty ones are NULL,
+    ``concept_code`` stays text, and dates are parsed with ``date_format``.
+    Columns are those of the header line.  A table already landed at
+    ``target_dir/<name>`` is kept as it is.  Returns the landed tables.
     """
     out = {}
     for name, path in sources.items():
-        df = (spark.read.schema(VOCABULARY_SCHEMAS[name]).option("header", True).option("sep", "\t")
-              .option("quote", "").option("mode", "FAILFAST").csv(path))
-        df = df.withColumns({c: F.to_date(F.col(c), date_format) for c in ("valid_start_date", "valid_end_date")})
+        lines = spark.read.option("header", True).option("sep", "\t").option("quote", "").option("mode", "FAILFAST")
+        types = dict(column.split() for column in VOCABULARY_SCHEMAS[name].split(", "))
+        df = lines.schema(", ".join(f"{c} {types[c]}" for c in lines.csv(path).columns)).csv(path)
+        df = df.withColumns({c: F.to_date(F.col(c), date_format) for c in df.columns if c.endswith("_date")})
         target = f"{target_dir}/{name}"
         df.write.mode("ignore").parquet(target)
         out[name] = spark.read.parquet(target)
