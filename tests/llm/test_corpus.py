@@ -228,6 +228,23 @@ def test_suffix_tree_predicts_unseen_texts(spark):
     assert got[998].n_tokens == got[999].n_tokens == 1
 
 
+def test_suffix_tree_predicts_unseen_texts_better_than_single_words(spark):
+    # Made-up phrases of two words, the second of which follows from the first.
+    draw = random.Random(2)
+    phrases = [" ".join("".join(draw.choices("abdeiklmnorstuv", k=5)) for _ in range(2)) for _ in range(60)]
+    rows = [(k, " ".join(draw.choice(phrases) for _ in range(100)), k % 5 == 1) for k in range(300)]
+    scored = suffixes.score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).where("held_out").collect()
+    assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
+
+
+def test_contexts_reach_back_six_bytes(spark):
+    # Made-up words in which only the sixth byte back tells the last one.
+    draw = random.Random(4)
+    rows = [(k, " ".join(draw.choice(("axxxxxa", "bxxxxxb")) for _ in range(200)), k % 5 == 1) for k in range(100)]
+    scored = suffixes.score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).where("held_out").collect()
+    assert all(r.score > -1.2 * 200 * np.log10(2) for r in scored)
+
+
 def test_chances_of_all_next_bytes_sum_to_one():
     sizes = np.array([len(suffixes.symbols(b"ab abc abd " * 50)[1])])
     codes, times = np.unique(suffixes.grams(suffixes.symbols(b"ab abc abd " * 50)[1], np.array([0]), sizes), return_counts=True)
@@ -236,9 +253,9 @@ def test_chances_of_all_next_bytes_sum_to_one():
         keys, at = np.unique(codes >> np.uint64(8 * (suffixes.DEPTH - d)), return_inverse=True)
         levels.append((keys, np.bincount(at, times).astype(float)))
     tree = suffixes.SuffixTree(levels)
-    for context in (b"bc ab", b"zzzab", b"qqqqq"):
+    for context in (b"abc ab", b"zzzzab", b"qqqqqq"):
         low = int.from_bytes(context, "little")
-        every = np.array([low + (s << 40) for s in range(256)], np.uint64)
+        every = np.array([low + (s << 48) for s in range(256)], np.uint64)
         assert abs((10 ** tree.log_chances(every)).sum() - 1) < 1e-5
 
 

@@ -1,7 +1,7 @@
 """Scores of texts under a probabilistic suffix tree over their bytes.
 
 The tree predicts each byte from the longest state that ends the text so far.
-States are contexts of up to five bytes that are common enough and whose next
+States are contexts of up to six bytes that are common enough and whose next
 bytes differ clearly from what the next shorter context predicts.
 """
 
@@ -18,7 +18,7 @@ from wardflow.llm.text import WordHashes, broadcast_if_small, text_bytes
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
-DEPTH = 5
+DEPTH = 6
 # Contexts and words below this share of the training corpus aren't sent to
 # the tasks, which bounds their number at one million a depth.
 MIN_SHARE = 1e-6
