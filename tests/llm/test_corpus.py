@@ -245,18 +245,29 @@ def test_contexts_reach_back_six_bytes(spark):
     assert all(r.score > -1.2 * 200 * np.log10(2) for r in scored)
 
 
-def test_chances_of_all_next_bytes_sum_to_one():
-    sizes = np.array([len(suffixes.symbols(b"ab abc abd " * 50)[1])])
-    codes, times = np.unique(suffixes.grams(suffixes.symbols(b"ab abc abd " * 50)[1], np.array([0]), sizes), return_counts=True)
-    levels = []
-    for d in range(suffixes.DEPTH + 1):
-        keys, at = np.unique(codes >> np.uint64(8 * (suffixes.DEPTH - d)), return_inverse=True)
-        levels.append((keys, np.bincount(at, times).astype(float)))
-    tree = suffixes.SuffixTree(levels)
-    for context in (b"abc ab", b"zzzzab", b"qqqqqq"):
-        low = int.from_bytes(context, "little")
-        every = np.array([low + (s << 48) for s in range(256)], np.uint64)
-        assert abs((10 ** tree.log_chances(every)).sum() - 1) < 1e-5
+def test_chances_of_all_next_bytes_sum_to_one(spark):
+    line = suffixes.symbols(b"ab abc abd " * 50)[1]
+    rows = [(int(key), 1, 1) for key in suffixes.grams(line, np.array([0]), np.array([len(line)]))]
+    contexts = [int.from_bytes(context, "little") for context in (b"abc ab", b"zzzzab", b"qqqqqq")]
+    rows += [(low + (s << 48), 0, 1) for low in contexts for s in range(256)]
+    counts = spark.createDataFrame(rows, "key long, n long, uses long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    value = {r.key: r.value for r in suffixes.grow_tree(spark, counts).collect()}
+    for low in contexts:
+        assert abs(sum(10 ** value[low + (s << 48)] for s in range(256)) - 1) < 1e-5
+
+
+def test_a_context_counts_however_small_its_share_of_the_corpus(spark):
+    rows = [(int.from_bytes(b"rarely!", "little"), 30, 30), (int.from_bytes(b"common.", "little"), 10 ** 9, 10 ** 9)]
+    value = {r.key: r.value for r in suffixes.grow_tree(spark, spark.createDataFrame(rows, "key long, n long, uses long")).collect()}
+    assert value[rows[0][0]] > np.log10(0.9)
+
+
+def test_scores_do_not_depend_on_how_much_the_tasks_hold(spark, docs, monkeypatch):
+    rows = docs.withColumn("held_out", F.col("doc_id") % 5 == 1)
+    whole = by_id(suffixes.score_texts(spark, rows), "n_known", "base_score", "score")
+    monkeypatch.setattr(suffixes, "COMMON", 300)
+    joined = by_id(suffixes.score_texts(spark, rows), "n_known", "base_score", "score")
+    assert all(joined[i] == pytest.approx(whole[i], rel=1e-5) for i in whole)
 
 
 def test_empty_tables_give_empty_results(spark, none):

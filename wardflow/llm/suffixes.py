@@ -1,8 +1,10 @@
 """Scores of texts under a probabilistic suffix tree over their bytes.
 
 The tree predicts each byte from the longest state that ends the text so far.
-States are contexts of up to six bytes that are common enough and whose next
-bytes differ clearly from what the next shorter context predicts.
+States are contexts of up to six bytes that occur often enough and whose next
+bytes differ clearly from what the next shorter context predicts.  The tree is
+a written table that grows with the corpus.  Tasks hold its most used part and
+the rest is joined.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.text import WordHashes, broadcast_if_small, text_bytes
@@ -19,9 +21,10 @@ from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
 DEPTH = 6
-# Contexts and words below this share of the training corpus aren't sent to
-# the tasks, which bounds their number at one million a depth.
-MIN_SHARE = 1e-6
+# So many of the most used words, and of the most used bytes with their contexts, are sent to the tasks.
+COMMON = 2_000_000
+# Least occurrences of a state.
+MIN_COUNT = 4
 # Least gain of a state over the shorter one, in nats over all its occurrences.
 MIN_GAIN = 10.0
 FLUSH = 4 << 20
@@ -46,45 +49,56 @@ def grams(block: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def count_symbols(docs: DataFrame) -> DataFrame:
-    """``kind, key, n``: how often each word (by hash) and each byte with its context occurs."""
+    """``kind, key, n, uses``: how often each word (by hash) and each byte with its context occurs.
+
+    ``n`` counts the texts of ``docs(text, held_out)`` that aren't held out, ``uses`` all texts.
+    """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache, words, texts, size = WordHashes(), [], [], 0
+        cache = WordHashes()
+        words, texts, size = {True: [], False: []}, {True: [], False: []}, 0
 
         def flush() -> Iterator[pd.DataFrame]:
-            sizes = np.array([len(t) for t in texts])
-            codes = grams(b"".join(texts), np.cumsum(sizes) - sizes, sizes)
-            for kind, keys in ((WORD, np.concatenate(words)), (GRAM, codes)):
-                distinct, times = np.unique(keys, return_counts=True)
-                for at in range(0, len(distinct), 1 << 18):
-                    part = slice(at, at + (1 << 18))
-                    yield pd.DataFrame({"kind": kind, "key": distinct[part].view(np.int64), "n": times[part]})
+            for held_out in (True, False):
+                if not texts[held_out]:
+                    continue
+                sizes = np.array([len(t) for t in texts[held_out]])
+                codes = grams(b"".join(texts[held_out]), np.cumsum(sizes) - sizes, sizes)
+                for kind, keys in ((WORD, np.concatenate(words[held_out])), (GRAM, codes)):
+                    distinct, times = np.unique(keys, return_counts=True)
+                    for at in range(0, len(distinct), 1 << 18):
+                        part = slice(at, at + (1 << 18))
+                        yield pd.DataFrame({"kind": kind, "key": distinct[part].view(np.int64),
+                                            "n": 0 if held_out else times[part], "uses": times[part]})
+                words[held_out].clear()
+                texts[held_out].clear()
 
         for rows in batches:
-            for text in rows["text"]:
+            for text, held_out in zip(rows["text"], rows["held_out"], strict=True):
                 own, line = symbols(text)
-                words.append(cache.of([*own, END]))
-                texts.append(line)
+                words[held_out].append(cache.of([*own, END]))
+                texts[held_out].append(line)
                 size += len(line)
                 if size >= FLUSH:
                     yield from flush()
-                    words, texts, size = [], [], 0
-        if size:
-            yield from flush()
+                    size = 0
+        yield from flush()
 
-    return docs.mapInPandas(scan, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    return docs.mapInPandas(scan, "kind int, key long, n long, uses long").groupBy("kind", "key").agg(
+        F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 class Lookup:
     """Numbers by 64-bit key, in hash tables that numpy can probe for many keys at once.
 
-    ``rest`` holds, in the given order, what found no place in any table.
+    Keys that find their place taken go to the next, smaller table.
     """
 
-    FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
+    FACTOR = 0x9E3779B97F4A7C15
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.tables = []
-        for factor in self.FACTORS:
+        factor = self.FACTOR
+        while len(keys):
             bits = max(4, len(keys).bit_length())
             slots = self._slots(keys, factor, bits)
             used, first = np.unique(slots, return_index=True)
@@ -94,7 +108,7 @@ class Lookup:
             rest = np.ones(len(keys), bool)
             rest[first] = False
             keys, values = keys[rest], values[rest]
-        self.rest = keys, values
+            factor = factor * self.FACTOR % (1 << 64)
 
     @staticmethod
     def _slots(keys: np.ndarray, factor: int, bits: int) -> np.ndarray:
@@ -114,87 +128,50 @@ class Lookup:
         return out
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, keys), max(0, len(table) - 1))
-    return at, (table[at] == keys) if len(table) else np.zeros(len(keys), bool)
-
-
-def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """``key`` and ``n`` of a bounded table, sorted by key."""
-    rows = counts.select("key", "n").toArrow()
-    keys, times = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(np.float64)
-    order = np.argsort(keys)
-    return keys[order], times[order]
-
-
-class SuffixTree:
-    """States, next-byte probabilities smoothed with those of shorter states, and the scoring of bytes."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        """``levels[d]``: the sorted grams with contexts of d bytes, and their counts."""
-        self.levels, self.misses = [], []
-        above = None
-        for depth, (keys, times) in enumerate(levels):
-            context = keys & np.uint64((1 << (8 * depth)) - 1)
-            states, owner = np.unique(context, return_inverse=True)
-            total = np.bincount(owner, times, len(states))
-            distinct = np.bincount(owner, minlength=len(states))
-            if above is None:
-                shorter = np.full(len(keys), 1 / 256)
-            else:
-                shorter = above[1][_find(above[0], keys >> np.uint64(8))[0]]
-            share = times / total[owner]
-            gain = np.bincount(owner, times * np.log(share / shorter), len(states))
-            kept = (gain >= MIN_GAIN) | (depth == 0)
-            trust = total / (total + distinct)
-            chance = np.where(kept[owner], trust[owner] * share + (1 - trust[owner]) * shorter, shorter)
-            above = keys, chance
-            self.levels.append((keys, np.log10(chance).astype(np.float32)))
-            self.misses.append((states[kept], np.log10(1 - trust[kept])))
-        self.direct = Lookup(*self.levels.pop())
-        self.levels.append(self.direct.rest)
-
-    def log_chances(self, codes: np.ndarray) -> np.ndarray:
-        """The log10 probability of each byte after its context."""
-        out = self.direct.get(codes).astype(np.float64)
-        missing = np.isnan(out)
-        if missing.any():
-            distinct, inverse = np.unique(codes[missing], return_inverse=True)
-            out[missing] = self._shorter(distinct)[inverse]
-        return out
-
-    def _shorter(self, codes: np.ndarray) -> np.ndarray:
-        out, left = np.zeros(len(codes)), np.arange(len(codes))
-        depth = len(self.levels) - 1
-        for d in range(depth, -1, -1):
-            keys = codes[left] >> np.uint64(8 * (depth - d))
-            at, hit = _find(self.levels[d][0], keys)
-            out[left[hit]] += self.levels[d][1][at[hit]]
-            left, keys = left[~hit], keys[~hit]
-            states, cost = self.misses[d]
-            at, hit = _find(states, keys & np.uint64((1 << (8 * d)) - 1))
-            out[left[hit]] += cost[at[hit]]
-        out[left] -= np.log10(256)
-        return out
-
-
-def grow_tree(spark: SparkSession, counts: DataFrame) -> SuffixTree:
-    """Build the tree from ``counts(key, n)`` of bytes with full contexts.
+def grow_tree(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """``key, uses, value``: the log10 probability of every byte with its context in ``counts(key, n, uses)``.
 
-    Counts of shorter contexts are sums of those of longer ones.  Only
-    contexts with at least a millionth of all bytes reach the driver.
+    Counts of shorter contexts are sums of those of longer ones.  From the
+    empty context on, each state mixes its own shares with the chances that
+    the next shorter context gives, the more so the fewer bytes it has seen.
+    Contexts that are no states predict what the next shorter one does.
     """
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        context = F.col("key").bitwiseAND(F.lit((1 << (8 * depth)) - 1))
-        common = (counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("next"))
-                  .where(F.col("total") >= MIN_SHARE * total).select(F.inline("next")))
-        levels.append(_arrays(common))
-        if depth:
-            counts = materialize(spark, counts.groupBy(F.shiftrightunsigned("key", 8).alias("key")).agg(F.sum("n").alias("n")),
-                                 "context_counts")
-    return SuffixTree(levels[::-1])
+    levels = [counts]
+    for _ in range(DEPTH):
+        levels.append(materialize(spark, levels[-1].groupBy(F.shiftrightunsigned("key", 8).alias("key")).agg(
+            F.sum("n").alias("n"), F.sum("uses").alias("uses")), "context_counts"))
+    chances = None
+    for depth, level in enumerate(reversed(levels)):
+        if chances is None:
+            known = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            known = level.withColumn("tail", F.shiftrightunsigned("key", 8)).join(
+                chances.select(F.col("key").alias("tail"), F.col("chance").alias("shorter")), "tail")
+        same = Window.partitionBy(F.col("key").bitwiseAND(F.lit((1 << (8 * depth)) - 1)))
+        seen = F.col("n") > 0
+        summed = known.withColumns({
+            "total": F.sum("n").over(same), "distinct": F.count(F.when(seen, 1)).over(same),
+            "weight": F.sum(F.when(seen, F.col("n") * F.log(F.col("n") / F.col("shorter"))).otherwise(0.0)).over(same)})
+        gain = F.col("weight") - F.col("total") * F.log("total")
+        state = F.col("total") > 0 if depth == 0 else (F.col("total") >= MIN_COUNT) & (gain >= MIN_GAIN)
+        chances = summed.select("key", "uses", F.when(
+            state, (F.col("n") + F.col("distinct") * F.col("shorter")) / (F.col("total") + F.col("distinct"))).otherwise(F.col("shorter")).alias("chance"))
+    return chances.select("key", "uses", F.log10("chance").alias("value"))
+
+
+def most_used(values: DataFrame) -> Lookup:
+    """The values of the most used keys of ``values(key, uses, value)``, at most two million."""
+    band = F.floor(F.log2("uses") * 8)
+    least, held = None, 0
+    for row in values.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
+        held += row["count"]
+        if held > COMMON:
+            break
+        least = row["band"]
+    if least is None:
+        return Lookup(np.zeros(0, np.uint64), np.zeros(0, np.float32))
+    rows = values.where(band >= least).select("key", F.col("value").cast("float").alias("value")).toArrow()
+    return Lookup(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy())
 
 
 def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -202,23 +179,24 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     ``score`` is the log10 probability of the text's words, single spaces
     between them and its end.  ``base_score`` is that of independent words
-    with half a count added to each.  Common words are counted from a table
-    that every task holds; the others are joined with the counts of all words.
+    with half a count added to each.  Common words and bytes are looked up in
+    a table that every task holds; the others are joined with all of them.
     Null texts are empty: they consist of their end.  Rows that repeat get
     the same scores; other columns are ignored.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     """
     keyed = docs.select("doc_id", "held_out", F.xxhash64("doc_id", "text").alias("doc"), text_bytes().alias("text"))
-    counts = materialize(spark, count_symbols(keyed.where("not held_out").select("text")), "symbol_counts")
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
+    counts = materialize(spark, count_symbols(keyed.select("text", F.coalesce("held_out", F.lit(True)).alias("held_out"))), "symbol_counts")
+    words = counts.where((F.col("kind") == WORD) & (F.col("n") > 0))
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    keys, times = _arrays(words.where(F.col("n") >= max(1.0, MIN_SHARE * n)))
-    known = Lookup(keys, np.log10(times + 0.5))
-    model = spark.sparkContext.broadcast((grow_tree(spark, counts.where(F.col("kind") == GRAM).select("key", "n")), known))
+    tree = grow_tree(spark, counts.where(F.col("kind") == GRAM).select("key", "n", "uses"))
+    values = materialize(spark, words.select("kind", "key", "uses", F.log10(F.col("n") + 0.5).alias("value")).unionByName(
+        tree.withColumn("kind", F.lit(GRAM))), "symbol_values")
+    model = spark.sparkContext.broadcast([most_used(values.where(F.col("kind") == kind)) for kind in (WORD, GRAM)])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, table = model.value
+        known, chances = model.value
         cache = WordHashes()
         for rows in batches:
             at = 0
@@ -228,30 +206,38 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 while at < len(rows) and size < FLUSH // 2:
                     own, line = symbols(rows["text"].iloc[at])
                     keys = cache.of([*own, END])
-                    logs = table.get(keys)
+                    logs = known.get(keys)
                     rare = np.isnan(logs)
                     out.append((len(keys), int((~rare).sum()), float(logs[~rare].sum(dtype=np.float64)), keys[rare].view(np.int64)))
                     lines.append(line)
                     size, at = size + len(line), at + 1
                 sizes = np.array([len(t) for t in lines])
                 first = np.cumsum(sizes) - sizes
-                chances = tree.log_chances(grams(b"".join(lines), first, sizes))
-                scores = np.add.reduceat(chances, first - DEPTH * np.arange(len(lines)))
-                part = pd.DataFrame(out, columns=["n_tokens", "n_common", "common_sum", "rare"])
-                yield pd.concat([rows[["doc_id", "held_out", "doc"]].iloc[start:at].reset_index(drop=True), part], axis=1).assign(score=scores)
+                codes = grams(b"".join(lines), first, sizes)
+                logs = chances.get(codes).astype(np.float64)
+                rare = np.isnan(logs)
+                starts = first - DEPTH * np.arange(len(lines))
+                cuts = np.searchsorted(np.flatnonzero(rare), starts[1:])
+                part = pd.DataFrame(out, columns=["n_tokens", "n_common", "common_sum", "rare"]).assign(
+                    common_score=np.add.reduceat(np.where(rare, 0.0, logs), starts), rare_bytes=np.split(codes[rare].view(np.int64), cuts))
+                yield pd.concat([rows[["doc_id", "held_out", "doc"]].iloc[start:at].reset_index(drop=True), part], axis=1)
 
     scored = materialize(spark, keyed.mapInPandas(
         scan, "doc_id long, held_out boolean, doc long, n_tokens long, n_common long, common_sum double, rare array<long>, "
-              "score double"), "scored_texts")
-    rare = scored.where(F.size("rare") > 0).select("doc", "rare").dropDuplicates(["doc"]).select("doc", F.explode("rare").alias("key"))
-    seen = materialize(spark, rare.join(words, "key").groupBy("doc").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5)).alias("rare_sum")), "rare_words")
+              "common_score double, rare_bytes array<long>"), "scored_texts")
+    once = scored.where((F.size("rare") > 0) | (F.size("rare_bytes") > 0)).select("doc", "rare", "rare_bytes").dropDuplicates(["doc"])
+    rare = once.select("doc", F.lit(WORD).alias("kind"), F.explode("rare").alias("key")).unionByName(
+        once.select("doc", F.lit(GRAM).alias("kind"), F.explode("rare_bytes").alias("key")))
+    is_word = F.col("kind") == WORD
+    seen = materialize(spark, rare.join(values.select("kind", "key", "value"), ["kind", "key"]).groupBy("doc").agg(
+        F.count(F.when(is_word, 1)).alias("n_rare"), F.sum(F.when(is_word, F.col("value")).otherwise(0.0)).alias("rare_sum"),
+        F.sum(F.when(is_word, 0.0).otherwise(F.col("value"))).alias("rare_score")), "rare_symbols")
     n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     base = (F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + (F.col("n_tokens") - n_known) * F.log10(F.lit(0.5))
             - F.col("n_tokens") * F.log10(F.lit(n + 0.5 * (v + 1))))
     return scored.join(broadcast_if_small(seen), "doc", "left").select(
         "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        base.alias("base_score"), "score")
+        base.alias("base_score"), (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
