@@ -71,6 +71,13 @@ def test_exact_copies_match_a_plain_grouping_even_when_hashes_collide(spark, doc
     assert by_id(marked, "keep_id", "group_size", "kept", "text_sha256") == expected
 
 
+def test_copies_without_an_id_do_not_save_the_others(spark):
+    rows = [(None, "same text"), (1, "same text"), (2, "same text"), (3, "sametext"), (None, "a long  one"), (4, "a long one"), (None, "single")]
+    marked = exact.mark_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), F.length("text"))
+    assert sorted((r.doc_id or 0, r.group_size, r.kept) for r in marked.collect()) == [
+        (0, 1, True), (0, 2, True), (0, 4, False), (1, 4, True), (2, 4, False), (3, 4, False), (4, 2, False)]
+
+
 def test_covering_masks_miss_every_small_set_of_bits():
     draw = random.Random(3)
     for bits in (1, 2, 4):

@@ -27,7 +27,7 @@ def mark_copies(spark: SparkSession, docs: DataFrame, prefer: Column | None = No
     """Find for every document the one that stands for all documents of equal content.
 
     Texts are equal when they match after white space is deleted.  The row
-    with the largest ``prefer`` value stays, then the smallest ``doc_id``.
+    with the largest ``prefer`` value stays, then the smallest ``doc_id``, null last.
     Only hashes travel for documents without copies.  The texts of the others
     are compared byte by byte; texts that share a hash but differ form groups
     of their own.  Partial counts are taken before each shuffle, so a group
@@ -38,7 +38,7 @@ def mark_copies(spark: SparkSession, docs: DataFrame, prefer: Column | None = No
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``.
     """
-    rank = F.struct((-(prefer if prefer is not None else F.lit(0))).alias("r"), F.col("doc_id"))
+    rank = F.struct((-(prefer if prefer is not None else F.lit(0))).alias("r"), F.isnull("doc_id").alias("unnamed"), F.col("doc_id"))
     content = squeezed()
     hashed = materialize(spark, docs.select(
         "doc_id", rank.alias("rank"), digest(content).alias("digest"),
@@ -58,7 +58,7 @@ def mark_copies(spark: SparkSession, docs: DataFrame, prefer: Column | None = No
             "digest", F.sha2("content", 256).alias("text_sha256"), "group_size", "first")
         found = hashed.join(mixed, "digest", "left_anti").join(small, "digest", "left").unionByName(
             hashed.join(exact, ["digest", "text_sha256"]))
-    keep = F.coalesce(F.col("first.doc_id"), F.col("doc_id"))
+    keep = F.when(F.isnotnull("first"), F.col("first.doc_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
                         F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
 
