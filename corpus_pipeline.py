@@ -20,6 +20,11 @@ from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, as ids may be missing or repeat; written, so that numbers don't change."""
+    return materialize(spark, docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     scores = score_quality(spark, docs, read_table(spark, sf_dir, "labels"))
@@ -27,9 +32,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the longest, of those that are equal but for white space."""
-    copies = mark_copies(spark, docs, prefer=F.coalesce(F.length("text"), F.lit(0)))
-    return without(docs, materialize(spark, copies.where("not kept").select("doc_id"), "copies"))
+    """Keep one row, the longest, of those that are equal but for white space."""
+    rows = numbered(spark, docs)
+    copies = mark_copies(spark, rows, prefer=F.coalesce(F.length("text"), F.lit(0)), row="row_number")
+    dropped = materialize(spark, copies.where("not kept").select("row_number"), "copies")
+    return without(rows, dropped, "row_number").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +53,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources get their shares; ``copy`` numbers the repeats."""
-    copies = materialize(spark, mix(spark, docs).where("copies > 0").select("doc_id", "copies"), "copies")
-    return (docs.join(broadcast_if_small(copies, 32), "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies"))
+    rows = numbered(spark, docs)
+    copies = materialize(spark, mix(spark, rows, row="row_number").where("copies > 0").select("row_number", "copies"), "copies")
+    return rows.join(broadcast_if_small(copies, 32), "row_number").select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 STAGES = [

@@ -23,7 +23,7 @@ def content_digest(content: Column) -> Column:
 
 
 def mark_copies(spark: SparkSession, docs: DataFrame, prefer: Column | None = None,
-                digest: Callable[[Column], Column] = content_digest) -> DataFrame:
+                digest: Callable[[Column], Column] = content_digest, row: str | None = None) -> DataFrame:
     """Find for every document the one that stands for all documents of equal content.
 
     Texts are equal when they match after white space is deleted.  The row
@@ -34,14 +34,17 @@ def mark_copies(spark: SparkSession, docs: DataFrame, prefer: Column | None = No
     that holds a large share of all rows costs one row per task.
 
     Null and empty texts are one content.  Rows that repeat a ``doc_id`` with
-    the same text stay or go together.  Other columns are ignored.
+    the same text stay or go together, unless ``row`` names a column that
+    numbers the rows: then exactly one row of each content stays.  Other
+    columns are ignored.
 
-    Returns ``doc_id, keep_id, group_size, kept, text_sha256``.
+    Returns ``doc_id, keep_id, group_size, kept, text_sha256``, and ``row`` if given.
     """
-    rank = F.struct((-(prefer if prefer is not None else F.lit(0))).alias("r"), F.isnull("doc_id").alias("unnamed"), F.col("doc_id"))
+    own = [row] if row else []
+    rank = F.struct((-(prefer if prefer is not None else F.lit(0))).alias("r"), F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), *own)
     content = squeezed()
     hashed = materialize(spark, docs.select(
-        "doc_id", rank.alias("rank"), digest(content).alias("digest"),
+        "doc_id", *own, rank.alias("rank"), digest(content).alias("digest"),
         F.sha2(content, 256).alias("text_sha256")), "content_hashes")
     chosen = [F.count("*").alias("group_size"), F.min("rank").alias("first")]
     groups = materialize(spark, hashed.groupBy("digest").agg(*chosen).where("group_size > 1"), "repeated_hashes")
@@ -59,8 +62,9 @@ def mark_copies(spark: SparkSession, docs: DataFrame, prefer: Column | None = No
         found = hashed.join(mixed, "digest", "left_anti").join(small, "digest", "left").unionByName(
             hashed.join(exact, ["digest", "text_sha256"]))
     keep = F.when(F.isnotnull("first"), F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    kept = F.coalesce(F.col("first")[row] == F.col(row), F.lit(True)) if row else F.col("doc_id").eqNullSafe(keep)
     return found.select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-                        F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
+                        kept.alias("kept"), "text_sha256", *own)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,19 +81,20 @@ def balance(spark: SparkSession, sizes: DataFrame, targets: DataFrame, cap: floa
     return state
 
 
-def whole_copies(spark: SparkSession, docs: DataFrame, state: DataFrame, cap: float) -> DataFrame:
+def whole_copies(spark: SparkSession, docs: DataFrame, state: DataFrame, cap: float, own: list[str]) -> DataFrame:
     """Round the rates of ``docs(doc_id, key, size)`` to ``copies``, keeping each source near its target.
 
     Documents of a source fall into bands of about equal size.  From the
     largest band to the smallest, each band takes the whole number of copies
     that brings the running total closest to the running target, so that
     small documents make up for what large ones miss.  Within a band the
-    copies are dealt evenly, the remainder by a hash of the id.
+    copies are dealt evenly, the remainder by a hash of the id.  The columns
+    ``own`` are passed on.
     """
     band = F.when(F.col("size") > 0, F.floor(F.log2("size") * 8)).otherwise(-1).cast("int")
     mark = F.xxhash64("doc_id", "size")
     rated = docs.join(broadcast_if_small(state, 128), "key").select(
-        "doc_id", "key", "size", "source_size", "target", tilted_rate(F.col("size"), cap).alias("rate"),
+        "doc_id", *own, "key", "size", "source_size", "target", tilted_rate(F.col("size"), cap).alias("rate"),
         band.alias("band"), mark.alias("mark"), F.pmod(mark, F.lit(SLICES)).alias("slice"))
     slices = materialize(spark, rated.groupBy("key", "band", "slice").agg(
         F.count("*").alias("n"), F.sum("size").alias("words"), F.sum(F.col("rate") * F.col("size")).alias("due")),
@@ -118,29 +119,31 @@ def whole_copies(spark: SparkSession, docs: DataFrame, state: DataFrame, cap: fl
     place = F.col("skip") + F.row_number().over(Window.partitionBy("key", "band", "slice").orderBy("mark", "doc_id"))
     extra = F.when(place <= F.col("copies") % F.col("band_docs"), 1).otherwise(0)
     return rated.join(broadcast_if_small(plan, 96), ["key", "band", "slice"]).select(
-        "doc_id", "key", "size", "source_size", "target", "rate",
+        "doc_id", *own, "key", "size", "source_size", "target", "rate",
         (F.floor(F.col("copies") / F.col("band_docs")) + extra).cast("long").alias("copies"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, cap: int = 3) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, cap: int = 3, row: str | None = None) -> DataFrame:
     """Choose how often each document enters a mix as large as the corpus.
 
     Sources, ordered by code point with null last, weigh 1, 2, 3, 1, 2, 3 and
     so on.  A source gets at most ``cap`` times its words.  Sizes are numbers
     of words; null and empty texts have none and change nothing.  The result
     depends only on ids, sizes and sources, so reruns agree.  Rows that repeat
-    are separate documents; other columns are ignored.
+    are separate documents; ``row`` may name a column that tells them apart.
+    Other columns are ignored.
 
-    Returns ``doc_id, size, source_size, target, taken, copies, rate``.
+    Returns ``doc_id, size, source_size, target, taken, copies, rate``, and ``row`` if given.
     """
+    own = [row] if row else []
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = materialize(spark, docs.select("doc_id", source_key().alias("key"), size.alias("size")), "sizes")
+    sized = materialize(spark, docs.select("doc_id", *own, source_key().alias("key"), size.alias("size")), "sizes")
     counts = materialize(spark, sized.groupBy("key", "size").agg(F.count("*").alias("n")), "size_counts")
     totals = counts.groupBy("key").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
     weighted = totals.withColumn("weight", (F.row_number().over(Window.orderBy("key")) - 1) % 3 + 1)
     state = balance(spark, counts, water_fill(weighted, float(cap)), float(cap))
-    return whole_copies(spark, sized, state, float(cap)).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate")
+    return whole_copies(spark, sized, state, float(cap), own).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate", *own)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
