@@ -71,3 +71,22 @@ def test_a_host_without_article_elements_keeps_what_differs_between_its_pages(sp
     rows = [(k, "http://h/", f"<div>Welcome</div><div><p>text {k}</p></div>", "", "") for k in range(4)]
     got = wrappers.main_texts(spark, spark.createDataFrame(rows, PAGES).withColumn("extra", F.lit(1)))
     assert {r.page_id: r.text.split()[-2:] for r in got.collect()} == {k: ["text", str(k)] for k in range(4)}
+
+
+def test_pages_of_one_host_may_have_different_layouts(spark):
+    bodies = {1: ("<article><p>one</article>", "one"), 2: ("<div><p>two</p></div>", "two"), 3: ("<main><p>three</main>", "three")}
+    rows = [(k, None, page("a", body), "", "") for k, (body, _) in bodies.items()]
+    got = {r.page_id: r.text for r in wrappers.main_texts(spark, spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {k: text for k, (_, text) in bodies.items()}
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<body class='has-sidebar'><p>long text</p><div class='sidebar'>s</div></body>", "long text"),
+    ("<article class='post comments-open'><p>text</p><div class='comments'><p>me too</p></div></article>", "text"),
+    ("<div class='with-nav'><article><h1>T</h1><p>text</p></article></div>", "T text"),
+    ("<article><h1>T</h1><div class='entry no-ads'><p>text</p></div></article>", "T text"),
+    ("<p>by me</p><div class='content has-sidebar'><p>long text</p></div>", "by me long text"),
+])
+def test_class_words_do_not_hide_the_main_text(html, text):
+    found = list(wrappers.blocks(html))
+    assert wrappers.main_text(found, wrappers.slots(wrappers.page_wrapper(found))) == text

@@ -33,6 +33,9 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = {"ul", "ol", "dl", "table", "select", "article", "main", "body"}
 MAIN = {"article", "main"}
+# Class words of these tell what else the page holds.
+WHOLE = {"html", "body", *MAIN}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
@@ -61,7 +64,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         at, name = tag.end(), (tag[3] or "").lower()
         if not name:
             continue
-        side = not tag[2] and "=" in tag[4] and any(
+        side = not tag[2] and "=" in tag[4] and name not in WHOLE and any(
             word in ASIDE_NAMES for names in CLASS.findall(tag[4]) for word in re.split(r"[^a-z]+", names.lower()))
         if name in INLINE and not side:
             if name == "br":
@@ -168,31 +171,57 @@ def page_wrapper(found: list[tuple[tuple[str, ...], str]]) -> list:
 
 
 def slots(wrapper: list) -> dict[tuple[str, ...], bool]:
-    """For each path of the wrapper, whether its texts belong to the main text.
+    """For each path of the wrapper, whether its texts vary.
 
-    Parts named or marked as menus, footers and the like don't.  If the host
-    uses ``article`` or ``main``, only texts inside count.  Otherwise texts
-    that are the same on all pages are part of the template.
+    Texts that are there and the same on all pages are part of the template.
     """
     fixed: dict[tuple[str, ...], bool] = {}
 
-    def walk(node: list, path: tuple[str, ...]) -> None:
+    def walk(node: list, path: tuple[str, ...], optional: bool) -> None:
         for kid in node[3]:
             if kid[0] == "#":
-                fixed[path] = fixed.get(path, True) and kid[3] is not None and not kid[1]
+                fixed[path] = fixed.get(path, True) and kid[3] is not None and not (optional or kid[1])
             else:
-                walk(kid, (*path, kid[0]) if kid[0] else path)
+                walk(kid, (*path, kid[0]) if kid[0] else path, optional or kid[1])
 
-    walk(wrapper, ())
-    inside = any(MAIN.intersection(path) for path in fixed)
+    walk(wrapper, (), False)
+    return {path: not (same and wrapper[2]) for path, same in fixed.items()}
 
-    def main(path: tuple[str, ...]) -> bool:
-        start = next((k for k, label in enumerate(path) if label in MAIN), None)
-        if any(label.endswith("!") or label in ASIDE for label in path) or "header" in path[:start]:
-            return False
-        return start is not None if inside else not (fixed[path] and wrapper[2])
 
-    return {path: main(path) for path in fixed}
+def main_text(found: list[tuple[tuple[str, ...], str]], varies: dict[tuple[str, ...], bool]) -> str:
+    """The main text among the blocks of one page.
+
+    Menus, footers and the like don't belong to it.  If this page has text in
+    ``article`` or ``main``, only that counts, otherwise texts that vary.
+    Parts that only their class, id or role marks as aside are left out too,
+    unless they hold most of the text, or, inside an article, all of it but
+    headings: then the name tells of the layout.
+    """
+    def start(path: tuple[str, ...]) -> int | None:
+        return next((k for k, label in enumerate(path) if label in MAIN), None)
+
+    rows = [(path, text) for path, text in found if not ASIDE.intersection(path) and "header" not in path[:start(path)]]
+    rows = [(path, text) for path, text in rows if start(path) is not None or varies[path]]
+    inside = [(path, text) for path, text in rows
+              if start(path) is not None and not any(label.endswith("!") for label in path[:start(path)])]
+    rows = inside or rows
+    released: set[tuple[str, ...]] = set()
+
+    def mark(path: tuple[str, ...]) -> tuple[str, ...] | None:
+        return next((path[:k + 1] for k, label in enumerate(path) if label.endswith("!") and path[:k + 1] not in released), None)
+
+    while True:
+        sizes: dict[tuple[str, ...] | None, int] = {None: 0}
+        for path, text in rows:
+            if not HEADINGS.intersection(path):
+                sizes[mark(path)] = sizes.get(mark(path), 0) + len(text)
+        free = sizes.pop(None)
+        largest = max(sizes, key=sizes.__getitem__, default=None)
+        if largest is None or (free > 0 if inside else 2 * sizes[largest] <= free + sum(sizes.values())):
+            break
+        released.add(largest)
+    rows = [(path, text) for path, text in rows if mark(path) is None]
+    return " ".join(text for path, text in [r for r in rows if start(r[0]) is not None] or rows)
 
 
 def infer_wrappers(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -244,7 +273,7 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
             for wrapper, page in zip(part["wrapper"], part["html"], strict=True):
                 if wrapper not in known:
                     known[wrapper] = slots(json.loads(wrapper))
-                texts.append(" ".join(text for path, text in blocks(page) if known[wrapper][path]))
+                texts.append(main_text(list(blocks(page)), known[wrapper]))
             yield pd.DataFrame({"page_id": part["page_id"], "url": part["url"], "text": texts})
 
     joined = rows.join(broadcast_if_small(wrappers, F.length("wrapper") + 64), "host")
