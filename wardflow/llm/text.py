@@ -63,3 +63,9 @@ def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFra
     Rows without a key always stay.
     """
     return docs.join(broadcast_if_small(dropped.select(key)), key, "left_anti")
+
+
+def turn_order(text: str = "text", role: str = "role") -> list[Column]:
+    """The order of a conversation's turns: by ``turn``, null first, then by role, the text's beginning and its hash."""
+    return [F.col("turn").asc_nulls_first(), F.coalesce(role, F.lit("")),
+            F.coalesce(F.left(text, F.lit(64)), F.lit("")), F.xxhash64(F.coalesce(text, F.lit("")))]
