@@ -68,7 +68,7 @@ def expected(rows):
     return out
 
 
-def test_conversations_come_back_whole(spark, monkeypatch):
+def test_conversations_come_back_whole(spark):
     rows = [(c, t, ["user", "assistant"][t % 2], f"text {c} {t}\n") for c in range(40) for t in range(c % 6 + 1)]
     rows += [(-1, 0, "user", CONTROL), (-1, 1, "assistant", CONTROL), (50, None, None, None), (50, 1, "as\nsistant%0A", "<|"), (50, 1, "a", "<\\|")]
     rows += [(None, 3, "user", "no id"), (None, 2, "assistant", "<"), (51, 0, "assistant", "é" * 3_000_000), (51, 1, "assistant", "z")]
