@@ -34,6 +34,20 @@ def long_to_wide(df: DataFrame, id_cols: list[str], names: list[str],
     return df.groupBy(*id_cols).pivot(var_col, names).agg(F.avg(value_col))
 
 
+def merge_wide(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows of two wide tables, joined where their keys agree.
+
+    Each table has one row per key.  A column that both have takes the left
+    value, or where that is NULL the right one.  Tables that were aggregated
+    by ``keys`` are already dealt out by them and aren't shuffled again.
+    """
+    both = [c for c in right.columns if c in left.columns and c not in keys]
+    joined = left.join(right.withColumnsRenamed({c: f"__right_{c}" for c in both}), keys, "full")
+    return joined.select(*keys, *[
+        F.coalesce(F.col(f"`{c}`"), F.col(f"`__right_{c}`")).alias(c) if c in both else F.col(f"`{c}`")
+        for c in dict.fromkeys([*left.columns, *right.columns]) if c not in keys])
+
+
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns in order, cast; absent ones become typed NULLs."""
     present = set(df.columns)

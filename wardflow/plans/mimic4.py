@@ -148,6 +148,18 @@ def chart_events(chart: DataFrame, stays: DataFrame, items: DataFrame, variable_
     return ev.select("stay_id", "time", F.col("label").alias("variable"), F.col("valuenum").alias("value"))
 
 
+def chart_texts(chart: DataFrame, stays: DataFrame, items: DataFrame, variable_map: DataFrame,
+                settings: Settings = DEFAULT) -> DataFrame:
+    """Bedside readings of the registry's textual variables, as stored; blank ones are left out."""
+    textual = variable_map.where("is_numeric = 0")
+    ev = keep_items(chart.select("stay_id", "charttime", "itemid", F.col("value").alias("text"))
+                    .where(F.col("value").rlike(r"\S")), registry_items(items, textual))
+    ev = align_events(ev, stays, "stay_id", "charttime", settings.preadm_anteriority_days)
+    names = textual.select(F.col("source_label").alias("label"), F.col("blended").alias("variable")).distinct()
+    return ev.join(bounded_broadcast(names), "label").select(
+        namespace_id(SOURCE, F.col("stay_id")).alias("patient"), "time", "variable", "text")
+
+
 def lab_events(labs: DataFrame, stays: DataFrame, items: DataFrame, variable_map: DataFrame,
                settings: Settings = DEFAULT) -> DataFrame:
     """Admission-level lab results copied to every stay whose window holds them."""

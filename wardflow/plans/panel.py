@@ -82,12 +82,24 @@ def hourly_panel(harmonized: DataFrame, variable_map: DataFrame, stays: DataFram
     grid hour, capped, given the grid's empty hours as rows, and merged, so
     each stay brings at most its length in hours to those steps.
     """
-    methods = registry_methods(variable_map)
-    names = sorted(methods)
     rows = harmonized.where(F.col("time") >= 0)
     clock = stays.select(namespace_id(source, F.col("stay_id")).alias("patient"), "intime")
     per_stay = (rows.groupBy("patient").agg(last_grid_hour(F.max("time")).alias("__last"))
                 .join(clock, "patient", "left"))
+    panel = hourly_values(rows, registry_methods(variable_map), per_stay)
+    hour_of_day = F.coalesce(hour_of_day_fraction(F.col("intime"), F.col("time").cast("double"), with_seconds=False),
+                             F.lit(0.0))
+    return panel.withColumn("hour", hour_of_day).select(
+        "patient", "time", "hour", *[F.col(f"`{c}`") for c in panel.columns if c not in ("patient", "time", "intime")])
+
+
+def hourly_values(rows: DataFrame, methods: dict[str, str], per_stay: DataFrame) -> DataFrame:
+    """``patient, time, intime`` and a column per variable for every grid hour from 1 to ``__last``.
+
+    ``per_stay`` has ``patient, __last, intime``; ``rows`` are the readings at
+    ``time >= 0`` of its stays.
+    """
+    names = sorted(methods)
     states, merged, cells = [], [], []
     for i, n in enumerate(names):
         mine = F.col("variable") == F.lit(n)
@@ -111,9 +123,7 @@ def hourly_panel(harmonized: DataFrame, variable_map: DataFrame, stays: DataFram
             .select("patient", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__last"))).alias("hour"), "intime")
             .withColumns(empty))
     panel = capped.unionByName(grid).groupBy("patient", "hour").agg(F.max("intime").alias("intime"), *merged)
-    hour_of_day = F.coalesce(hour_of_day_fraction(F.col("intime"), F.col("hour").cast("double"), with_seconds=False),
-                             F.lit(0.0))
-    return panel.select("patient", F.col("hour").alias("time"), hour_of_day.alias("hour"), *cells)
+    return panel.select("patient", F.col("hour").alias("time"), "intime", *cells)
 
 
 def drug_exposure_hours(harmonized: DataFrame, medications: DataFrame,
