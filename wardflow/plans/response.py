@@ -30,13 +30,15 @@ def drug_response(exposures: DataFrame, readings: DataFrame, names: list[str],
     Both ends of an exposure look up all variables at once, so rows grow with
     exposures and readings, not with their product.
     """
-    wide = long_to_wide(readings, ["patient", "time"], names)
+    spark = readings.sparkSession
+    # Looking up reads both inputs twice, so they are written once.
+    wide = materialize(spark, long_to_wide(readings, ["patient", "time"], names), "readings_by_time")
     window_end = F.col("end") + F.lit(int(hours_after * MICROS_PER_HOUR))
     ends = F.array(F.struct(F.col("start").alias("time"), F.lit(False).alias("during")),
                    F.struct(window_end.alias("time"), F.lit(True).alias("during")))
-    points = exposures.where(F.col("variable").isNotNull()).select(
-        "patient", F.col("variable").alias("ingredient"), "start", "end").distinct().select("*", F.inline(ends))
-    seen = as_of(points, wide, names, MICROS_PER_DAY)
+    given = materialize(spark, exposures.where(F.col("variable").isNotNull()).select(
+        "patient", F.col("variable").alias("ingredient"), "start", "end").distinct(), "exposures")
+    seen = as_of(given.select("*", F.inline(ends)), wide, names, MICROS_PER_DAY)
     cells, pairs = [], []
     for i, n in enumerate(names):
         reading = F.col(f"`{n}`")
