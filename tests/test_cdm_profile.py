@@ -1,5 +1,7 @@
 """CDM tables and cohort profiles against their SQL statements."""
 
+import datetime as dt
+
 import pytest
 
 from tests.oracle import assert_same_rows
@@ -10,7 +12,8 @@ CASES = [
                                         "person_source_value", "gender_source_value"]),
     (cdm.build_visits, cdm.VISIT_OCCURRENCE_SQL, ["visit_occurrence_id", "person_id", "visit_concept_id",
                                                   "visit_start_date", "visit_start_datetime", "visit_end_date",
-                                                  "visit_end_datetime", "visit_type_concept_id", "visit_source_value"]),
+                                                  "visit_end_datetime", "visit_type_concept_id", "admitted_from_concept_id",
+                                                  "discharged_to_concept_id", "visit_source_value"]),
     (cdm.run_cdm_death, cdm.DEATH_SQL, ["person_id", "death_date", "death_datetime"]),
     (cdm.run_cdm_observation, cdm.OBSERVATION_SQL, ["person_id", "visit_occurrence_id", "observation_concept_id",
                                                     "observation_datetime", "observation_type_concept_id",
@@ -31,6 +34,7 @@ CASES = [
     (cdm.run_cdm_care_site, cdm.CARE_SITE_SQL, ["care_site_id", "care_site_name", "care_site_source_value"]),
     (cdm.run_cdm_source_to_concept_map, cdm.SOURCE_TO_CONCEPT_MAP_SQL, None),
     (cdm.run_cdm_location, cdm.LOCATION_SQL, None),
+    (cdm.run_cdm_quality_checks, cdm.QUALITY_CHECKS_SQL, None),
     (profile.build_cohort_summary, profile.COHORT_SUMMARY_SQL, None),
     (profile.build_category_shares, profile.CATEGORY_SHARES_SQL, None),
     (profile.build_los_by_category, profile.LOS_BY_CATEGORY_SQL, None),
@@ -73,5 +77,42 @@ def test_export_writes_every_table_with_its_schema(spark, sf0001, tmp_path):
         assert summary[name] == 0
         written = spark.read.parquet(f"{out}/{name}")
         assert written.columns == [f.name for f in cdm.UNFILLED_SCHEMAS[name].fields], name
-    for name in ("person", "visit_occurrence", "measurement", "observation", "concept"):
-        assert summary[name] > 0, name
+    for name in cdm.FILLED_TABLES:
+        assert summary[name] == spark.read.parquet(f"{out}/{name}").count() > 0, name
+    used = {i for name in cdm.CDM_SCHEMAS if name not in ("concept", "domain") for row in (
+        spark.read.parquet(f"{out}/{name}").select([c for c in cdm.CDM_SCHEMAS[name].names if c.endswith("concept_id")]).distinct().collect())
+        for i in row if i}
+    listed = {r.concept_id for r in spark.read.parquet(f"{out}/concept").collect()}
+    assert listed <= used
+    assert listed == {r.concept_id for r in cdm.build_concept(spark, sf0001).collect()}
+
+
+def test_checks_count_each_kind_of_failure(spark):
+    day = [dt.datetime(2000, 1, d) for d in range(1, 9)]
+    rows = {
+        "person": [(1, 8507), (2, None), (3, 0)],
+        "visit_occurrence": [(10, 1, day[1], day[5]), (11, 9, day[3], day[1]), (12, None, day[1], None)],
+        "death": [(1,), (7,)],
+        "observation": [(1, 10, day[1]), (1, 10, day[1]), (1, 10, day[0]), (1, 99, day[1]), (None, None, None)],
+        "condition_occurrence": [(1, 10, 5, day[6])],
+        "measurement": [(1, 12, -1, day[7]), (1, 12, 5, None)],
+        "drug_exposure": [(1, 10, 0, day[5], day[6]), (1, 10, 3, day[4], day[3])],
+    }
+    columns = {
+        "person": "person_id long, gender_concept_id int",
+        "visit_occurrence": "visit_occurrence_id long, person_id long, visit_start_datetime timestamp, visit_end_datetime timestamp",
+        "death": "person_id long",
+        "observation": "person_id long, visit_occurrence_id long, observation_datetime timestamp",
+        "condition_occurrence": "person_id long, visit_occurrence_id long, condition_concept_id int, condition_start_datetime timestamp",
+        "measurement": "person_id long, visit_occurrence_id long, measurement_concept_id int, measurement_datetime timestamp",
+        "drug_exposure": ("person_id long, visit_occurrence_id long, drug_concept_id int, drug_exposure_start_datetime timestamp, "
+                          "drug_exposure_end_datetime timestamp"),
+    }
+    got = cdm.quality_checks({n: spark.createDataFrame(r, columns[n]) for n, r in rows.items()}).collect()
+    assert {(r.table_name, r.check_name): (r.n_rows, r.n_failed) for r in got} == {
+        ("person", "concept"): (3, 2), ("visit_occurrence", "interval"): (3, 1), ("visit_occurrence", "person"): (3, 2),
+        ("death", "person"): (2, 1), ("observation", "person"): (5, 1), ("observation", "visit"): (5, 3),
+        ("condition_occurrence", "concept"): (1, 0), ("condition_occurrence", "person"): (1, 0), ("condition_occurrence", "visit"): (1, 1),
+        ("measurement", "concept"): (2, 1), ("measurement", "person"): (2, 0), ("measurement", "visit"): (2, 0),
+        ("drug_exposure", "concept"): (2, 1), ("drug_exposure", "interval"): (2, 1), ("drug_exposure", "person"): (2, 0),
+        ("drug_exposure", "visit"): (2, 0)}

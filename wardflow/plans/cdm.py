@@ -15,7 +15,7 @@ import datetime as _dt
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
@@ -64,13 +64,13 @@ OBSERVATION_HOURS = 5
 FILLED_TABLES = (
     "person", "visit_occurrence", "death", "observation", "condition_occurrence", "measurement",
     "drug_exposure", "drug_strength", "observation_period", "care_site", "location", "concept",
-    "source_to_concept_map", "domain",
+    "source_to_concept_map", "domain", "visit_detail", "drug_era",
 )
 # The remaining tables of CDM 5.4; they are written empty, with the columns a
 # caller supplies or those of CDM 5.4 (``UNFILLED_SCHEMAS``).
 UNFILLED_TABLES = (
-    "visit_detail", "procedure_occurrence", "device_exposure", "note", "note_nlp", "specimen",
-    "fact_relationship", "provider", "payer_plan_period", "cost", "drug_era", "dose_era",
+    "procedure_occurrence", "device_exposure", "note", "note_nlp", "specimen",
+    "fact_relationship", "provider", "payer_plan_period", "cost", "dose_era",
     "condition_era", "episode", "episode_event", "metadata", "cdm_source", "vocabulary",
     "concept_class", "concept_relationship", "relationship", "concept_synonym", "concept_ancestor",
     "cohort", "cohort_definition",
@@ -166,24 +166,14 @@ def drug_era(exposures: DataFrame, max_gap_days: int = 30) -> DataFrame:
                        *key, "drug_era_start_date", "drug_era_end_date", "drug_exposure_count", "gap_days")
 
 
-def visit_occurrence(pooled: DataFrame, origin_concepts: DataFrame | None = None,
-                     discharge_concepts: DataFrame | None = None) -> DataFrame:
+def visit_occurrence(pooled: DataFrame) -> DataFrame:
     """One visit per stay, from the epoch to the epoch plus the length of stay.
 
-    Origin and discharge concepts come from optional ``(category, concept_id)``
-    tables; without them they are NULL.
+    The concepts of where the patient came from and went to are those of :func:`visit_detail`.
     """
     start = _epoch_ts()
     end = _visit_end()
-    out = pooled
-    for name, table, col in (("admitted_from", origin_concepts, "origin"),
-                             ("discharged_to", discharge_concepts, "discharge_location")):
-        if table is not None:
-            t = table.select(F.col("category").alias(f"__{name}"), F.col("concept_id").alias(f"{name}_concept_id"))
-            out = out.join(bounded_broadcast(t), out[col] == F.col(f"__{name}"), "left").drop(f"__{name}")
-        else:
-            out = out.withColumn(f"{name}_concept_id", F.lit(None))
-    return out.select(
+    return pooled.select(
         visit_key(F.col("patient")).alias("visit_occurrence_id"),
         person_key(F.col("uniquepid")).alias("person_id"),
         F.lit(VISIT_CONCEPT).alias("visit_concept_id"),
@@ -192,8 +182,8 @@ def visit_occurrence(pooled: DataFrame, origin_concepts: DataFrame | None = None
         F.to_date(end).alias("visit_end_date"),
         end.alias("visit_end_datetime"),
         F.lit(VISIT_TYPE_CONCEPT).alias("visit_type_concept_id"),
-        F.col("admitted_from_concept_id").cast("int"),
-        F.col("discharged_to_concept_id").cast("int"),
+        _map(PLACE_CONCEPTS, F.col("origin")).cast("int").alias("admitted_from_concept_id"),
+        _map(PLACE_CONCEPTS, F.col("discharge_location")).cast("int").alias("discharged_to_concept_id"),
         F.col("patient").alias("visit_source_value"),
     )
 
@@ -452,12 +442,6 @@ FROM names LEFT JOIN fixed USING (name) LEFT JOIN named USING (name) WHERE name
 
 # Columns of the CDM 5.4 tables the export writes empty, in table order.
 UNFILLED_COLUMNS = {
-    "visit_detail": (
-        "visit_detail_id person_id visit_detail_concept_id visit_detail_start_date visit_detail_start_datetime "
-        "visit_detail_end_date visit_detail_end_datetime visit_detail_type_concept_id provider_id care_site_id "
-        "visit_detail_source_value visit_detail_source_concept_id admitted_from_concept_id "
-        "admitted_from_source_value discharged_to_source_value discharged_to_concept_id "
-        "preceding_visit_detail_id parent_visit_detail_id visit_occurrence_id"),
     "procedure_occurrence": (
         "procedure_occurrence_id person_id procedure_concept_id procedure_date procedure_datetime "
         "procedure_end_date procedure_end_datetime procedure_type_concept_id modifier_concept_id quantity "
@@ -496,9 +480,6 @@ UNFILLED_COLUMNS = {
         "paid_patient_deductible paid_by_primary paid_ingredient_cost paid_dispensing_fee "
         "payer_plan_period_id amount_allowed revenue_code_concept_id revenue_code_source_value "
         "drg_concept_id drg_source_value"),
-    "drug_era": (
-        "drug_era_id person_id drug_concept_id drug_era_start_date drug_era_end_date drug_exposure_count "
-        "gap_days"),
     "dose_era": (
         "dose_era_id person_id drug_concept_id unit_concept_id dose_value dose_era_start_date "
         "dose_era_end_date"),
@@ -620,6 +601,13 @@ CDM_SCHEMAS = {
     "source_to_concept_map": _plain_schema(
         ("source_code", "string"), ("source_concept_id", "int"), ("target_concept_id", "int"),
         ("valid_start_date", "date"), ("valid_end_date", "date")),
+    "visit_detail": _schema(
+        "visit_detail_id", ("visit_occurrence_id", "long"), ("person_id", "long"), ("visit_detail_concept_id", "int"),
+        ("visit_detail_start_datetime", "timestamp"), ("visit_detail_end_datetime", "timestamp"),
+        ("admitted_from_concept_id", "int"), ("discharged_to_concept_id", "int"), ("visit_detail_source_value", "string")),
+    "drug_era": _schema(
+        "drug_era_id", ("person_id", "long"), ("drug_concept_id", "int"), ("drug_era_start_date", "date"),
+        ("drug_era_end_date", "date"), ("drug_exposure_count", "long"), ("gap_days", "long")),
     "domain": _plain_schema(("domain_id", "string"), ("domain_name", "string"), ("domain_concept_id", "int")),
 }
 
@@ -627,11 +615,12 @@ CDM_SCHEMAS = {
 def check_schema(df: DataFrame, name: str) -> DataFrame:
     """Cast a built table to its declared CDM schema, where one is declared.
 
-    Fails if the table lacks its key; other missing columns become NULL.
+    Fails if the table lacks a column.
     """
     schema = CDM_SCHEMAS.get(name)
-    if schema is not None and f"{name}_id" in schema.names and f"{name}_id" not in df.columns:
-        raise AuditError(f"{name} has no column {name}_id")
+    missing = sorted(set(schema.names) - set(df.columns)) if schema is not None else []
+    if missing:
+        raise AuditError(f"{name} lacks the columns {', '.join(missing)}")
     return conform_schema(df, schema) if schema is not None else df
 
 
@@ -726,9 +715,17 @@ def run_cdm_care_site(spark: SparkSession, data_dir: str) -> DataFrame:
                        "cdm_care_site")
 
 
+def concept_columns(df: DataFrame) -> list[str]:
+    """The columns of a table that hold concepts."""
+    return [c for c in df.columns if c.endswith("concept_id")]
+
+
 def build_concept(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CONCEPT rows named from the registries, with unit codes per variable."""
-    return check_schema(concept(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map")), "concept")
+    """CONCEPT rows of the concepts and units that occur in the export's tables, named from the registries."""
+    ids = [df.select(F.explode(F.array(*[F.col(c).cast("long") for c in concept_columns(df)])).alias("concept_id")).distinct()
+           for df in build_tables(spark, data_dir).values() if concept_columns(df)]
+    used = materialize(spark, reduce(DataFrame.unionByName, ids), "used_concepts")
+    return check_schema(concept(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map"), used), "concept")
 
 
 def run_cdm_visit_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -777,63 +774,128 @@ def build_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, n_orphans long")
 
 
-def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   unfilled_schemas: dict[str, StructType] | None = None) -> DataFrame:
-    """Write every CDM table into ``out_dir/<table>``; returns (table, n_rows, path)."""
-    out_dir = out_dir or run_dir(spark, "cdm")
+def build_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every table that is built from the pooled data, by name, cast to its schema (not written).
+
+    Stays, visits and medications, on which several tables rest, are written once.
+    """
     vm, cm = _t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map")
     pooled = materialize(spark, harmonize.build_pooled_stays(spark, data_dir), "pooled_stays")
     visits = materialize(spark, visit_occurrence(pooled), "cdm_visit_occurrence")
     meds = materialize(spark, drugs.build_harmonized_medications(spark, data_dir), "harmonized_medications")
-    meas = measurement(harmonize.build_harmonized_measurements(spark, data_dir), visits, vm)
+    exposures = drug_exposure(meds, visits, cm)
     tables = {
         "person": person(pooled),
         "visit_occurrence": visits,
+        "visit_detail": visit_detail(pooled),
         "death": death(pooled, visits),
         "observation": observation(pooled),
         "condition_occurrence": condition_occurrence(harmonize.build_pooled_diagnoses(spark, data_dir).distinct()),
-        "measurement": meas,
-        "drug_exposure": drug_exposure(meds, visits, cm),
+        "measurement": measurement(harmonize.build_harmonized_measurements(spark, data_dir), visits, vm),
+        "drug_exposure": exposures,
+        "drug_era": drug_era(exposures),
         "drug_strength": drug_strength(meds, cm),
         "care_site": care_site(pooled),
         "location": location(pooled),
         "source_to_concept_map": source_to_concept_map(vm, cm),
     }
-    summary = []
-    for name, df in tables.items():
-        write_parquet(check_schema(df, name), f"{out_dir}/{name}")
-        summary.append(name)
+    return {name: check_schema(df, name) for name, df in tables.items()}
+
+
+def write_counted(df: DataFrame, path: str, key: str) -> tuple[int, int, set[int]]:
+    """Write a table; returns its rows, those without ``key``, and the concepts in it.
+
+    All three are taken while it is written, so no table is read again for
+    them.  The concepts of a table are at most those of the registries.
+    """
+    seen = Observation()
+    no_key = F.count_if(F.col(key).isNull()) if key in df.columns else F.lit(0).cast("long")
+    concepts = [F.collect_set(F.col(c).cast("long")).alias(c) for c in concept_columns(df)]
+    write_parquet(df.observe(seen, F.count(F.lit(1)).alias("n_rows"), no_key.alias("no_key"), *concepts), path)
+    found = seen.get
+    return found["n_rows"], found["no_key"], {i for c in concept_columns(df) for i in found[c] or ()}
+
+
+def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   unfilled_schemas: dict[str, StructType] | None = None) -> DataFrame:
+    """Write every CDM table into ``out_dir/<table>``; returns (table, n_rows, path)."""
+    out_dir = out_dir or run_dir(spark, "cdm")
+    summary, used = [], set()
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        n_rows, no_key, concepts = write_counted(df, path, f"{name}_id")
+        summary.append((name, n_rows, path, no_key))
+        used.update(concepts)
+        return spark.read.schema(df.schema).parquet(path)
+
+    written = {name: write(name, df) for name, df in build_tables(spark, data_dir).items()}
     # Observation periods span each person's written measurements.
-    write_parquet(check_schema(observation_period(spark.read.parquet(f"{out_dir}/measurement")), "observation_period"),
-                  f"{out_dir}/observation_period")
-    summary.append("observation_period")
-    used = None
-    for name in summary:
-        table = spark.read.parquet(f"{out_dir}/{name}")
-        columns = [c for c in table.columns if c.endswith("concept_id")]
-        if columns:
-            ids = table.select(F.explode(F.array_distinct(F.array(*[F.col(c).cast("long") for c in columns]))).alias("concept_id"))
-            used = ids.distinct() if used is None else used.unionByName(ids.distinct())
-    write_parquet(check_schema(concept(vm, cm, used), "concept"), f"{out_dir}/concept")
-    write_parquet(check_schema(domain(spark.read.parquet(f"{out_dir}/concept")), "domain"), f"{out_dir}/domain")
-    summary.append("domain")
-    summary.append("concept")
+    write("observation_period", check_schema(observation_period(written["measurement"]), "observation_period"))
+    ids = spark.createDataFrame([(i,) for i in sorted(used)], "concept_id long")
+    concepts = write("concept", check_schema(concept(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map"), ids), "concept"))
+    write("domain", check_schema(domain(concepts), "domain"))
     for name in UNFILLED_TABLES:
         schema = (unfilled_schemas or {}).get(name) or UNFILLED_SCHEMAS[name]
         write_parquet(spark.createDataFrame([], schema), f"{out_dir}/{name}")
-        summary.append(name)
-    # One job counts every written table: a union of one global count per table.
-    counts = []
-    for n in summary:
-        table = spark.read.parquet(f"{out_dir}/{n}")
-        no_key = F.count_if(F.col(f"{n}_id").isNull()) if f"{n}_id" in table.columns else F.lit(0)
-        counts.append(table.agg(F.count(F.lit(1)).alias("n_rows"), no_key.cast("long").alias("no_key")).select(
-            F.lit(n).alias("table"), "n_rows", F.lit(f"{out_dir}/{n}").alias("path"), "no_key"))
-    report = materialize(spark, reduce(DataFrame.unionByName, counts), "cdm_export_summary")
+        summary.append((name, 0, f"{out_dir}/{name}", 0))
+    report = spark.createDataFrame(summary, "table string, n_rows long, path string, no_key long")
     reject_rows(report.where("no_key > 0"), "tables with rows that have no key")
     return report.drop("no_key")
 
 
+# What is checked in each table: the column of its main concept, and of its start and end.
+CHECKED = {
+    "person": ("gender_concept_id", None, None),
+    "visit_occurrence": (None, "visit_start_datetime", "visit_end_datetime"),
+    "death": (None, None, None),
+    "observation": (None, "observation_datetime", None),
+    "condition_occurrence": ("condition_concept_id", "condition_start_datetime", None),
+    "measurement": ("measurement_concept_id", "measurement_datetime", None),
+    "drug_exposure": ("drug_concept_id", "drug_exposure_start_datetime", "drug_exposure_end_datetime"),
+}
+
+
+def quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and failures of each check of each table in ``CHECKED``; failures don't stop the job.
+
+    ``person``: the person is missing or unknown.  ``concept``: the concept is
+    missing, 0 or negative.  ``interval``: the end is before the start.
+    ``visit``: the visit is missing or unknown, or the row lies outside it.
+    Persons and visits are first counted per id, or per id and time, so that
+    only these counts are joined.
+    """
+    visits = tables["visit_occurrence"].select(
+        "visit_occurrence_id", F.struct("visit_start_datetime", "visit_end_datetime").alias("visit"))
+    persons = tables["person"].select("person_id", F.lit(True).alias("known"))
+    results = []
+
+    def add(name: str, check: str, rows: DataFrame, failed: Column, n: Column) -> None:
+        results.append(rows.agg(F.coalesce(F.sum(n), F.lit(0)).alias("n_rows"),
+                                F.coalesce(F.sum(F.when(failed, n)), F.lit(0)).alias("n_failed")).select(
+            F.lit(name).alias("table_name"), F.lit(check).alias("check_name"), "n_rows", "n_failed"))
+
+    for name, (concept_id, start, end) in CHECKED.items():
+        df, one, n = tables[name], F.lit(1).cast("long"), F.col("count")
+        if concept_id:
+            add(name, "concept", df, F.coalesce(F.col(concept_id) <= 0, F.lit(True)), one)
+        if end:
+            add(name, "interval", df, F.col(end) < F.col(start), one)
+        if name != "person":
+            add(name, "person", df.groupBy("person_id").count().join(persons, "person_id", "left"), F.col("known").isNull(), n)
+        if start and name != "visit_occurrence":
+            timed = df.groupBy("visit_occurrence_id", F.col(start).alias("at")).count().join(visits, "visit_occurrence_id", "left")
+            outside = (F.col("at") < F.col("visit.visit_start_datetime")) | (F.col("at") > F.col("visit.visit_end_datetime"))
+            add(name, "visit", timed, F.col("visit").isNull() | outside, n)
+    return reduce(DataFrame.unionByName, results)
+
+
+def run_cdm_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the checked tables and count what fails in them."""
+    tables = {name: materialize(spark, df, f"cdm_{name}") for name, df in build_tables(spark, data_dir).items() if name in CHECKED}
+    return materialize(spark, quality_checks(tables), "cdm_quality_checks")
+
+
 # ------------------------------------- the same queries in DuckDB SQL, for tests
 
 
@@ -865,8 +927,8 @@ SELECT {md5_key_sql(2, 'patient')} AS visit_occurrence_id, {md5_key_sql(1, 'uniq
        TIMESTAMP '2000-01-01 00:00:00' AS visit_start_datetime,
        (TIMESTAMP '2000-01-01 00:00:00' + to_seconds(round_even(lengthofstay * 86400.0, 0)::BIGINT))::DATE AS visit_end_date,
        TIMESTAMP '2000-01-01 00:00:00' + to_seconds(round_even(lengthofstay * 86400.0, 0)::BIGINT) AS visit_end_datetime,
-       44818518 AS visit_type_concept_id, NULL::INTEGER AS admitted_from_concept_id,
-       NULL::INTEGER AS discharged_to_concept_id, patient AS visit_source_value
+       44818518 AS visit_type_concept_id, MAP {PLACE_CONCEPTS}[origin] AS admitted_from_concept_id,
+       MAP {PLACE_CONCEPTS}[discharge_location] AS discharged_to_concept_id, patient AS visit_source_value
 FROM p
 """
 
@@ -984,3 +1046,26 @@ FROM (SELECT blended AS source_code, concept_id AS target FROM variable_map
       UNION ALL SELECT * FROM (VALUES ('age', 44804452), ('weight', 3711521), ('height', 607590)) t(a, b))
 WHERE target IS NOT NULL
 """
+
+
+def _checks_sql() -> str:
+    """:func:`quality_checks` over the SQL of each table."""
+    sql = {"person": PERSON_SQL, "visit_occurrence": VISIT_OCCURRENCE_SQL, "death": DEATH_SQL, "observation": OBSERVATION_SQL,
+           "condition_occurrence": CONDITION_OCCURRENCE_SQL, "measurement": MEASUREMENT_SQL, "drug_exposure": DRUG_EXPOSURE_SQL}
+    parts = []
+    for name, (concept_id, start, end) in CHECKED.items():
+        checks = {"concept": f"coalesce({concept_id} <= 0, true)"} if concept_id else {}
+        if end:
+            checks["interval"] = f"{end} < {start}"
+        if name != "person":
+            checks["person"] = "person_id IS NULL OR person_id NOT IN (SELECT person_id FROM t_person)"
+        if start and name != "visit_occurrence":
+            checks["visit"] = (f"NOT EXISTS (FROM t_visit_occurrence v WHERE v.visit_occurrence_id = t.visit_occurrence_id"
+                               f" AND coalesce(t.{start} >= v.visit_start_datetime AND t.{start} <= coalesce(v.visit_end_datetime, t.{start}), true))")
+        parts += [f"SELECT '{name}' AS table_name, '{check}' AS check_name, count(*) AS n_rows, count(*) FILTER ({failed}) AS n_failed"
+                  f" FROM t_{name} t" for check, failed in checks.items()]
+    tables = ", ".join(f"t_{name} AS MATERIALIZED ({query})" for name, query in sql.items())
+    return f"WITH {tables} {' UNION ALL '.join(parts)}"
+
+
+QUALITY_CHECKS_SQL = _checks_sql()
