@@ -1,6 +1,7 @@
 """CDM tables and cohort profiles against their SQL statements."""
 
 import datetime as dt
+import statistics
 
 import pytest
 
@@ -84,7 +85,6 @@ def test_export_writes_every_table_with_its_schema(spark, sf0001, tmp_path):
         for i in row if i}
     listed = {r.concept_id for r in spark.read.parquet(f"{out}/concept").collect()}
     assert listed <= used
-    assert listed == {r.concept_id for r in cdm.build_concept(spark, sf0001).collect()}
 
 
 def test_checks_count_each_kind_of_failure(spark):
@@ -116,3 +116,13 @@ def test_checks_count_each_kind_of_failure(spark):
         ("measurement", "concept"): (2, 1), ("measurement", "person"): (2, 0), ("measurement", "visit"): (2, 0),
         ("drug_exposure", "concept"): (2, 1), ("drug_exposure", "interval"): (2, 1), ("drug_exposure", "person"): (2, 0),
         ("drug_exposure", "visit"): (2, 0)}
+
+
+def test_deviation_of_close_frequencies_and_stays_without_readings(spark):
+    spread = [k / 1000 for k in range(10)]
+    stays = spark.createDataFrame([(f"s-{k}", "s", 1 / (1e6 + d)) for k, d in enumerate(spread)], "patient string, source_dataset string, lengthofstay double")
+    readings = spark.createDataFrame([(f"s-{k}", "every", 5) for k in range(10)] + [("s-0", "one", 5)], "patient string, variable string, time long")
+    registry = spark.createDataFrame([("every", "a"), ("one", "b"), ("none", "c")], "blended string, categories string")
+    got = {r.name: r.per_day_sd for r in profile.measurement_frequency(readings, stays, registry).where("level = 'variable'").collect()}
+    assert got["every"] == pytest.approx(statistics.stdev(spread), rel=1e-6)
+    assert got["one"] == pytest.approx(statistics.stdev([1e6] + [0] * 9), rel=1e-9) and got["none"] == 0

@@ -775,7 +775,7 @@ def build_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every table that is built from the pooled data, by name, cast to its schema (not written).
+    """Every table that rests on the pooled data alone, by name, cast to its schema (not written).
 
     Stays, visits and medications, on which several tables rest, are written once.
     """
@@ -783,7 +783,6 @@ def build_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     pooled = materialize(spark, harmonize.build_pooled_stays(spark, data_dir), "pooled_stays")
     visits = materialize(spark, visit_occurrence(pooled), "cdm_visit_occurrence")
     meds = materialize(spark, drugs.build_harmonized_medications(spark, data_dir), "harmonized_medications")
-    exposures = drug_exposure(meds, visits, cm)
     tables = {
         "person": person(pooled),
         "visit_occurrence": visits,
@@ -792,8 +791,7 @@ def build_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "observation": observation(pooled),
         "condition_occurrence": condition_occurrence(harmonize.build_pooled_diagnoses(spark, data_dir).distinct()),
         "measurement": measurement(harmonize.build_harmonized_measurements(spark, data_dir), visits, vm),
-        "drug_exposure": exposures,
-        "drug_era": drug_era(exposures),
+        "drug_exposure": drug_exposure(meds, visits, cm),
         "drug_strength": drug_strength(meds, cm),
         "care_site": care_site(pooled),
         "location": location(pooled),
@@ -830,7 +828,8 @@ def run_export_cdm(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         return spark.read.schema(df.schema).parquet(path)
 
     written = {name: write(name, df) for name, df in build_tables(spark, data_dir).items()}
-    # Observation periods span each person's written measurements.
+    # Eras join the written exposures, and observation periods span the written measurements.
+    write("drug_era", check_schema(drug_era(written["drug_exposure"]), "drug_era"))
     write("observation_period", check_schema(observation_period(written["measurement"]), "observation_period"))
     ids = spark.createDataFrame([(i,) for i in sorted(used)], "concept_id long")
     concepts = write("concept", check_schema(concept(_t(spark, data_dir, "variable_map"), _t(spark, data_dir, "code_map"), ids), "concept"))

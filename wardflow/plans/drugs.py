@@ -114,8 +114,8 @@ def dominant_unit(exposures: DataFrame, drug_col: str = "original_drugname") ->
 
 def with_dominant_quantity(exposures: DataFrame, drug_col: str = "original_drugname") -> DataFrame:
     """Add ``unit`` (the drug's dominant unit) and ``quantity`` (dose only in that unit)."""
-    units = dominant_unit(exposures, drug_col).withColumnRenamed(drug_col, "__drug")
-    out = exposures.join(units, exposures[drug_col].eqNullSafe(F.col("__drug")), "left").drop("__drug")
+    units = materialize(exposures.sparkSession, dominant_unit(exposures, drug_col).withColumnRenamed(drug_col, "__drug"), "dominant_units")
+    out = exposures.join(bounded_broadcast(units), exposures[drug_col].eqNullSafe(F.col("__drug")), "left").drop("__drug")
     return out.withColumn("quantity", F.when(F.col("dose_unit") == F.col("unit"), F.col("dose")))
 
 

@@ -232,6 +232,17 @@ def build_stay_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool_stays(labels, {}, read_table(spark, data_dir, "code_map"), replace(DEFAULT, flat_clip=False))
 
 
+def build_stay_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled stay table with sex and age but without body measures, which need no readings."""
+    people = read_table(spark, data_dir, "stays", ["stay_id", "subject_id"]).join(
+        read_table(spark, data_dir, "persons", ["subject_id", "gender", "anchor_age"]), "subject_id", "left")
+    none = F.lit(None).cast("double")
+    flat = people.select(namespace_id(SOURCE, F.col("stay_id")).alias("patient"), F.col("gender").alias("sex"),
+                         F.col("anchor_age").cast("double").alias("age"), none.alias("height"), none.alias("weight"))
+    labels = {SOURCE: mimic4.build_stay_labels(spark, data_dir)}
+    return pool_stays(labels, {SOURCE: flat}, read_table(spark, data_dir, "code_map"), replace(DEFAULT, flat_clip=False))
+
+
 def run_pool_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pooled stay table and its flat projection; return the stay table."""
     pooled = materialize(spark, build_pooled_stays(spark, data_dir), "pooled_stays")
@@ -279,7 +290,7 @@ def build_median_impute(spark: SparkSession, data_dir: str, by: str = "source")
 
 def build_stratified_sample(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 7) -> DataFrame:
     """A seeded sample of ``n`` stays per source from the pooled stay table."""
-    pooled = build_pooled_stays(spark, data_dir)
+    pooled = materialize(spark, build_stay_outcomes(spark, data_dir).select("patient", "source_dataset"), "stays_to_sample")
     return stratified_sample(pooled, n, seed, group="source_dataset", key="patient").select(
         "patient", "source_dataset")
 

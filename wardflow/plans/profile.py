@@ -117,8 +117,10 @@ def measurement_frequency(harmonized: DataFrame, pooled: DataFrame, variable_map
     """Distinct reading times per day of stay, per variable and per category.
 
     A stay without readings of a variable counts 0; means and deviations
-    are over all stays of the source with a positive length of stay, from
-    sums of ``f`` and ``f^2`` so the stays-by-variables grid is never built.
+    are over all stays of the source with a positive length of stay.  The
+    mean and squared distances of the stays that have readings are merged with
+    those of the zeros, so the stays-by-variables grid is never built and
+    close values lose no digits.
     """
     stays = pooled.where(F.col("lengthofstay").isNotNull() & (F.col("lengthofstay") != 0)).select(
         "patient", "source_dataset", "lengthofstay")
@@ -127,7 +129,8 @@ def measurement_frequency(harmonized: DataFrame, pooled: DataFrame, variable_map
         F.count(F.lit(1)).alias("__k"))
     f = times.join(stays, "patient").select("source_dataset", "variable",
                                             (F.col("__k") / F.col("lengthofstay")).alias("f"))
-    sums = f.groupBy("source_dataset", "variable").agg(F.sum("f").alias("__s1"), F.sum(F.col("f") * F.col("f")).alias("__s2"))
+    sums = f.groupBy("source_dataset", "variable").agg(
+        F.count("f").cast("double").alias("__seen"), F.avg("f").alias("__m"), F.var_pop("f").alias("__v"))
     registry = variable_map.groupBy(F.col("blended").alias("variable")).agg(F.max("categories").alias("category"))
     # Sources and registry variables are both small: their grid is built on the driver.
     sources = n_stays.collect()
@@ -135,12 +138,12 @@ def measurement_frequency(harmonized: DataFrame, pooled: DataFrame, variable_map
     grid = pooled.sparkSession.createDataFrame(
         [(s["source_dataset"], s["__N"], v["variable"], v["category"]) for s in sources for v in variables],
         "source_dataset string, __N long, variable string, category string")
-    per_var = grid.join(sums, ["source_dataset", "variable"], "left").fillna(0.0, subset=["__s1", "__s2"])
-    n = F.col("__N").cast("double")
-    mean = F.col("__s1") / n
-    var = F.when(n > 1, (F.col("__s2") - n * mean * mean) / (n - 1))
+    per_var = grid.join(sums, ["source_dataset", "variable"], "left").fillna(0.0, subset=["__seen", "__m", "__v"])
+    n, seen = F.col("__N").cast("double"), F.col("__seen")
+    mean = F.col("__m") * seen / n
+    var = F.when(n > 1, seen * (F.col("__v") + F.col("__m") * F.col("__m") * (n - seen) / n) / (n - 1))
     per_var = per_var.select("source_dataset", "variable", "category", mean.alias("per_day_mean"),
-                             F.sqrt(F.when(var < 0, F.lit(0.0)).otherwise(var)).alias("per_day_sd"))
+                             F.sqrt(var).alias("per_day_sd"))
     by_cat = per_var.groupBy("source_dataset", "category").agg(
         F.sum("per_day_mean").alias("per_day_mean"),
         F.sqrt(F.sum(F.col("per_day_sd") * F.col("per_day_sd"))).alias("per_day_sd"))
@@ -250,12 +253,12 @@ def build_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-source percentages of each category level."""
-    return category_shares(harmonize.build_recorded_stays(spark, data_dir))
+    return category_shares(harmonize.build_stay_categories(spark, data_dir))
 
 
 def build_los_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and deviation of length of stay by source and category level."""
-    return los_by_category(harmonize.build_recorded_stays(spark, data_dir))
+    return los_by_category(materialize(spark, harmonize.build_stay_categories(spark, data_dir), "stay_categories"))
 
 
 def build_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
