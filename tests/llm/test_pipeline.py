@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import corpus_pipeline
-from wardflow.llm import mixing
+from wardflow.llm import contamination, mixing
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -23,3 +24,59 @@ def test_the_mix_takes_each_row_as_often_as_planned(spark):
     mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
     assert (len(mixed), sum(len(r.text.split()) for r in mixed)) == (planned["sum(copies)"], planned["sum(taken)"])
     assert max(Counter(r.text for r in mixed).values()) <= 3 and any(r.doc_id is None for r in mixed)
+
+
+EXTRA = "doc_id long, text string, source string, lang string, row_number long, copies string, `of` long, copy long, score string"
+
+
+def made_up_documents() -> list[tuple]:
+    """Rows made up for the test: good, bad, copied and leaked texts, many without an id or with one id for several."""
+    draw = random.Random(8)
+    rows = []
+    for k in range(400):
+        good = k % 4 != 0
+        words = [f"{'fine' if good else 'junk'}{draw.randrange(60)}" for _ in range(80)]
+        rows.append((None if k % 3 == 0 else k // 2 if k % 3 == 1 else k, " ".join(words), f"s{k % 2}", "en", k, "x", 1, 2, "y"))
+    return rows
+
+
+def write_tables(spark, folder, rows):
+    leak = " ".join(f"question{k}" for k in range(30))
+    docs = [*rows, (None, f"before {leak} after", "s0", "en", 1, "x", 1, 2, "y"), (7, leak, "s0", "en", 1, "x", 1, 2, "y")]
+    spark.createDataFrame(docs, EXTRA).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(None, leak), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    known = {i: "fine" in t for i, t in ((r[0], r[1]) for r in rows) if i is not None}
+    spark.createDataFrame([(i, int(g), 0) for i, g in known.items()], "doc_id long, quality long, toxic long").write.parquet(f"{folder}/labels.parquet")
+    return leak
+
+
+def test_each_stage_decides_by_row_and_keeps_all_columns(spark, tmp_path):
+    rows = made_up_documents()
+    leak = write_tables(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+
+    def texts(df):
+        assert df.columns[:len(docs.columns)] == docs.columns
+        return [r.text for r in df.collect()]
+
+    clean = texts(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)))
+    assert Counter(clean) == Counter(r[1] for r in rows)
+    near = [(5, "a b c d e f", "s"), (None, "a b c d e f", "s"), (3, "A b c d e f", "s"), (3, "another text that stays here", "s")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(near, SCHEMA), "").collect()
+    assert sorted(map(tuple, left)) == sorted(near[2:])
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == [*docs.columns, "_copy"]
+    kept = {r.text for r in result.collect()}
+    assert kept and kept <= {r[1] for r in rows if "fine" in r[1]} and not any(leak in t for t in kept)
+
+
+def test_results_do_not_depend_on_the_size_of_the_benchmark(spark, monkeypatch):
+    passage, short = " ".join(f"word{k}" for k in range(20)), "what is the time"
+    docs = spark.createDataFrame([(1, f"x {passage} y"), (1, "clean"), (None, f"so, {short} now"), (None, "clean too"), (2, f"{short}s"), (3, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(5, passage), (None, short), (6, "is"), (7, passage + " and more that no text has " * 3)], "item_id long, text string")
+    for size in (contamination.INDEX_BYTES, 200):
+        monkeypatch.setattr(contamination, "INDEX_BYTES", size)
+        marked = contamination.mark_contaminated(spark, docs, items).collect()
+        assert sorted(((r.doc_id, r.kept, r.item_ids) for r in marked), key=str) == sorted(
+            [(1, False, [5]), (1, True, []), (None, False, [None]), (None, True, []), (2, True, []), (3, True, [])], key=str)

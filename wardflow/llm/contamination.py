@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,8 @@ from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
 Q = 12
-MIN_BYTES = 32
+# Passages of fewer bytes must match exactly, as whole words.
+EDITED_BYTES = 32
 EDIT_RATE = 0.05
 INDEX_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
@@ -63,13 +65,24 @@ def edits_within(pattern: bytes, text: bytes, budget: int) -> bool:
     return True
 
 
+def whole_words(pattern: bytes, text: bytes, start: int, end: int) -> bool:
+    """Whether ``pattern`` stands in ``text[start:end]`` without cutting a word at either side."""
+    at = text.find(pattern, start, end)
+    while at >= 0:
+        after = at + len(pattern)
+        if (at == 0 or text[at - 1] in b" \n") and (after == len(text) or text[after] in b" \n"):
+            return True
+        at = text.find(pattern, at + 1, end)
+    return False
+
+
 class PassageIndex:
     """The q-grams of a block of benchmark passages, and the search for them."""
 
-    def __init__(self, items: list[tuple[int, bytes]]):
+    def __init__(self, items: list[tuple[int | None, bytes]]):
         self.items = items
         self.sizes = np.array([len(t) for _, t in items], np.int64)
-        self.budgets = (self.sizes * EDIT_RATE).astype(np.int64)
+        self.budgets = np.where(self.sizes < EDITED_BYTES, 0, self.sizes * EDIT_RATE).astype(np.int64)
         self.shift = 2 * int(self.sizes.max())  # keeps diagonals positive
         hashes = [gram_hashes(t) for _, t in items]
         owner = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
@@ -107,19 +120,22 @@ class PassageIndex:
             low = int(b) * (budget + 1) - self.shift
             start = max(0, low - budget)
             part = block[start:max(0, low + 2 * (budget + 1) + size + budget)]
-            if edits_within(self.items[i][1], part, budget):
+            if size < EDITED_BYTES:
+                if whole_words(self.items[i][1], block, start, start + len(part)):
+                    yield int(i), low + size // 2
+            elif edits_within(self.items[i][1], part, budget):
                 yield int(i), low + budget + size // 2
 
 
-def find_passages(docs: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame:
-    """``doc_id, item_ids`` of every document; the ids of passages found, ascending."""
+def find_passages(docs: DataFrame, items: list[tuple[int | None, bytes]]) -> DataFrame:
+    """``doc_id, item_ids`` of every document; the ids of passages found, ascending, null for any without an id."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = PassageIndex(shared.value)
         gap = b"\n" * (2 * int(index.budgets.max()) + 2)
         for rows in batches:
-            found: list[set[int]] = [set() for _ in range(len(rows))]
+            found: list[set[int | None]] = [set() for _ in range(len(rows))]
             texts, starts, size = [], [], 0
             for k, text in enumerate(rows["text"]):
                 texts.append(normalized(text))
@@ -130,7 +146,7 @@ def find_passages(docs: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame:
                     for item, place in index.search(gap.join(texts)):
                         found[base + int(np.searchsorted(starts, place, "right")) - 1].add(index.items[item][0])
                     texts, starts, size = [], [], 0
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "item_ids": [sorted(f) for f in found]})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "item_ids": [sorted(f, key=lambda i: (i is None, i or 0)) for f in found]})
 
     return docs.select("doc_id", lowered().cast("binary").alias("text")).mapInPandas(scan, "doc_id long, item_ids array<long>")
 
@@ -139,33 +155,39 @@ def mark_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     """Mark the documents that hold a passage of ``benchmark(item_id, text)``.
 
     Case and white space don't matter, and one byte in 20 may differ.
-    Passages of fewer than 32 bytes are too common to tell and aren't
-    searched.  The benchmark is searched in blocks of at most 4 MB, each sent
+    Passages of fewer than 32 bytes must occur as they are, as whole words;
+    those of fewer than 12, a word or two, say nothing and aren't searched.
+    The benchmark is searched in blocks of at most 4 MB, each sent
     to all tasks; a larger benchmark takes more passes over the documents.
-    Null texts are empty and clean.  Rows may repeat; other columns are ignored.
+    Null texts are empty and clean.  Rows may repeat, also with one id and
+    different texts; other columns are ignored.  A passage without an id is
+    found too, and listed as null.
 
     Returns ``doc_id, kept`` (clean) ``, item_ids``.
     """
     text = F.trim(F.regexp_replace(lowered(), r"[\x20\x09-\x0D]+", " "))
     size = F.octet_length(text).cast("long")
-    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", text.alias("text"), size.alias("size"))
-    items = materialize(spark, items.where(F.col("size") >= MIN_BYTES).withColumn(
-        "block", F.pmod(F.xxhash64("item_id"), F.lit(1 << 20))), "passages")
+    items = benchmark.select("item_id", text.alias("text"), size.alias("size"))
+    items = materialize(spark, items.where(F.col("size") >= Q).withColumn(
+        "block", F.pmod(F.xxhash64("text"), F.lit(1 << 20))), "passages")
     blocks = 1 + (items.agg(F.sum("size")).first()[0] or 0) // (INDEX_BYTES // 2)
+    rows = docs.select("doc_id", "text")
+    if blocks > 1:
+        # Results of several passes are put together by row.
+        numbered = materialize(spark, rows.withColumn("row", F.monotonically_increasing_id()), "numbered_texts")
+        rows = numbered.select(F.col("row").alias("doc_id"), "text")
     parts = []
     for k in range(blocks):
-        rows = items.where(F.col("block") % blocks == k).orderBy("item_id", "text").select("item_id", "text").collect()
-        if rows:
-            parts.append(find_passages(docs, [(r.item_id, normalized(r.text.encode())) for r in rows]))
+        block = items.where(F.col("block") % blocks == k).orderBy("item_id", "text").select("item_id", "text").collect()
+        if block:
+            parts.append(find_passages(rows, [(r.item_id, normalized(r.text.encode())) for r in block]))
     if not parts:
         return docs.select("doc_id", F.lit(True).alias("kept"), F.array().cast("array<long>").alias("item_ids"))
     found = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            found = found.unionByName(part)
-        found = found.groupBy(F.col("doc_id").alias("found_id")).agg(
+    if blocks > 1:
+        found = reduce(DataFrame.unionByName, parts).groupBy(F.col("doc_id").alias("row")).agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
-        found = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")))
+        found = numbered.select("row", "doc_id").join(found, "row")
     return found.select("doc_id", (F.size("item_ids") == 0).alias("kept"), "item_ids")
 
 

@@ -181,6 +181,19 @@ def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Qual
     return QualityModel(labelled, rows[rows["good"].isna()].reset_index(drop=True))
 
 
+def apply_quality(docs: DataFrame, model: QualityModel | None, least: float = 0.5) -> DataFrame:
+    """``doc_id, score, kept`` of every document by a fitted model; without one, scores are null and all are kept."""
+    if model is None:
+        return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in in_slices(batches):
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "score": shared.value.score(*_features(rows))})
+
+    return _inputs(docs).mapInPandas(scan, "doc_id long, score double").withColumn("kept", F.col("score") >= least)
+
+
 def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Score every document; those below ``least`` are rejected.
 
@@ -190,16 +203,7 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, least
 
     Returns ``doc_id, score, kept``.
     """
-    model = fit_quality(spark, docs, labels)
-    if model is None:
-        return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
-    shared = spark.sparkContext.broadcast(model)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in in_slices(batches):
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "score": shared.value.score(*_features(rows))})
-
-    return _inputs(docs).mapInPandas(scan, "doc_id long, score double").withColumn("kept", F.col("score") >= least)
+    return apply_quality(docs, fit_quality(spark, docs, labels), least)
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
