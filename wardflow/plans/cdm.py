@@ -391,6 +391,7 @@ def concept(variable_map: DataFrame, code_map: DataFrame, used_ids: DataFrame |
     fixed += [(v[0], k, "Observation") for k, v in BODY_OBSERVATIONS.items()]
     fixed += [(v[1], f"unit of {k}", "Unit") for k, v in BODY_OBSERVATIONS.items()]
     fixed += [(v, k, "Geography") for k, v in COUNTRY_CONCEPTS.items()]
+    fixed += [(v, k, "Visit") for k, v in {**PLACE_CONCEPTS, **UNIT_CONCEPTS}.items()]
     rows.append(spark.createDataFrame(fixed, "concept_id long, name string, domain string"))
     allc = rows[0]
     for r in rows[1:]:
