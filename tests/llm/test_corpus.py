@@ -7,6 +7,8 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pytest
@@ -252,29 +254,78 @@ def test_contexts_reach_back_six_bytes(spark):
     assert all(r.score > -1.2 * 200 * np.log10(2) for r in scored)
 
 
-def test_chances_of_all_next_bytes_sum_to_one(spark):
-    line = suffixes.symbols(b"ab abc abd " * 50)[1]
-    rows = [(int(key), 1, 1) for key in suffixes.grams(line, np.array([0]), np.array([len(line)]))]
-    contexts = [int.from_bytes(context, "little") for context in (b"abc ab", b"zzzzab", b"qqqqqq")]
-    rows += [(low + (s << 48), 0, 1) for low in contexts for s in range(256)]
-    counts = spark.createDataFrame(rows, "key long, n long, uses long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
-    value = {r.key: r.value for r in suffixes.grow_tree(spark, counts).collect()}
+def plain_chances(lines: list[bytes]) -> Callable[[bytes, int], float]:
+    """The tree's rule written as a recursion over dictionaries."""
+    seen: dict[bytes, Counter] = {}
+    for line in lines:
+        for at in range(suffixes.DEPTH, len(line)):
+            for length in range(suffixes.DEPTH + 1):
+                seen.setdefault(line[at - length:at], Counter())[line[at]] += 1
+
+    @cache
+    def chance(context: bytes, symbol: int) -> float:
+        shorter = chance(context[1:], symbol) if context else 1 / 256
+        counts = seen.get(context, Counter())
+        total = counts.total()
+        if total < (suffixes.MIN_COUNT if context else 1):
+            return shorter
+        gain = sum(n * np.log(n / total / (chance(context[1:], s) if context else 1 / 256)) for s, n in counts.items())
+        if gain < 0.5 * len(counts) * np.log(total):
+            return shorter
+        left = suffixes.ESCAPE * len(counts)
+        return (counts[symbol] + left * shorter) / (total + left)
+
+    return chance
+
+
+def test_scores_equal_those_of_a_plain_tree(spark):
+    rows = [(k, " ".join(made_up_words(k, 60, 40)), k % 5 == 1) for k in range(40)] + [(90, "", False), (91, None, True)]
+    got = {r.doc_id: r.score for r in suffixes.score_texts(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)).collect()}
+    line = {k: next(suffixes.pieces((t or "").encode(), 1 << 20)) for k, t, _ in rows}
+    chance = plain_chances([line[k] for k, _, held_out in rows if not held_out])
+    for k, text in line.items():
+        expected = sum(np.log10(chance(text[at - suffixes.DEPTH:at], text[at])) for at in range(suffixes.DEPTH, len(text)))
+        assert got[k] == pytest.approx(expected, rel=1e-5)
+
+
+def even(keys: np.ndarray) -> np.ndarray:
+    return np.full(len(keys), 1 / 256)
+
+
+def test_chances_of_all_next_bytes_sum_to_one():
+    line = next(suffixes.pieces(b"ab abc abd " * 50, 1 << 20))
+    contexts = [int.from_bytes(context, "little") for context in (b" abc ab", b"zzzzzab", b"qqqqqqq")]
+    asked = np.array([low + (s << 56) for low in contexts for s in range(256)], np.uint64)
+    seen = suffixes.grams(line, np.array([len(line)]))
+    keys, place = np.unique(np.concatenate([seen, asked]), return_inverse=True)
+    chances = suffixes.grow(keys, np.bincount(place[:len(seen)], minlength=len(keys)), suffixes.DEPTH, 0, even)
     for low in contexts:
-        assert abs(sum(10 ** value[low + (s << 48)] for s in range(256)) - 1) < 1e-5
+        assert abs(chances[(keys & np.uint64((1 << 56) - 1)) == low].sum() - 1) < 1e-9
 
 
-def test_a_context_counts_however_small_its_share_of_the_corpus(spark):
-    rows = [(int.from_bytes(b"rarely!", "little"), 30, 30), (int.from_bytes(b"common.", "little"), 10 ** 9, 10 ** 9)]
-    value = {r.key: r.value for r in suffixes.grow_tree(spark, spark.createDataFrame(rows, "key long, n long, uses long")).collect()}
-    assert value[rows[0][0]] > np.log10(0.9)
+def test_a_context_counts_however_small_its_share_of_the_corpus():
+    keys = np.array(sorted(int.from_bytes(b, "little") for b in (b" rarely!", b" common.")), np.uint64)
+    rare = keys == int.from_bytes(b" rarely!", "little")
+    assert suffixes.grow(keys, np.where(rare, 30, 10 ** 9), suffixes.DEPTH, 0, even)[rare] > 0.9
 
 
-def test_scores_do_not_depend_on_how_much_the_tasks_hold(spark, docs, monkeypatch):
+def test_scores_do_not_depend_on_the_size_of_blocks_and_buckets(spark, docs):
     rows = docs.withColumn("held_out", F.col("doc_id") % 5 == 1)
-    whole = by_id(suffixes.score_texts(spark, rows), "n_known", "base_score", "score")
-    monkeypatch.setattr(suffixes, "COMMON", 300)
-    joined = by_id(suffixes.score_texts(spark, rows), "n_known", "base_score", "score")
-    assert all(joined[i] == pytest.approx(whole[i], rel=1e-5) for i in whole)
+    columns = "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    whole = by_id(suffixes.score_texts(spark, rows), *columns)
+    small = by_id(suffixes.score_texts(spark, rows, block_bytes=700, bucket_bytes=9000), *columns)
+    assert len(small) == len(whole)
+    assert all(small[i] == pytest.approx(whole[i], rel=1e-5) for i in whole)
+
+
+def test_held_out_documents_score_better_than_with_single_words(spark):
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.skip("TEST_DATA_DIR is not set")
+    scored = suffixes.document_scores(spark, os.path.join(folder, "sf0.01")).where("held_out")
+    tree, words = scored.agg(F.sum("score"), F.sum("base_score")).first()
+    assert tree > words
 
 
 def test_empty_tables_give_empty_results(spark, none):

@@ -1,243 +1,254 @@
 """Scores of texts under a probabilistic suffix tree over their bytes.
 
 The tree predicts each byte from the longest state that ends the text so far.
-States are contexts of up to six bytes that occur often enough and whose next
-bytes differ clearly from what the next shorter context predicts.  The tree is
-a written table that grows with the corpus.  Tasks hold its most used part and
-the rest is joined.
+States are contexts of up to seven bytes whose next bytes differ clearly from
+what the next shorter context predicts.
+
+The tree grows with the corpus and no task holds all of it.  Blocks of texts
+send each distinct byte with its context once to the bucket of the last three
+context bytes.  A bucket thus sees all longer contexts that end alike, grows
+their part of the tree and answers each block with the chances it asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.text import WordHashes, broadcast_if_small, text_bytes
+from wardflow.llm.text import WordHashes, text_bytes
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
-DEPTH = 6
-# So many of the most used words, and of the most used bytes with their contexts, are sent to the tasks.
-COMMON = 2_000_000
-# Least occurrences of a state.
-MIN_COUNT = 4
-# Least gain of a state over the shorter one, in nats over all its occurrences.
-MIN_GAIN = 10.0
-FLUSH = 4 << 20
+# A byte and its context fill a 64-bit number: the context in the low bytes, its oldest byte lowest, the byte itself on top.
+DEPTH = 7
+# Contexts up to this length, at most 2^16, are known to every task.
+SHORT = 2
+MIN_COUNT = 2
+# Chances that a state leaves to the next shorter one, as occurrences per distinct next byte.
+ESCAPE = 3.0
+BLOCK_BYTES = 4 << 20
+BUCKET_BYTES = 8 << 20
 END = b"\n"
 WORD, GRAM = 0, 1
+BLOCK = ("block long, rows binary, doc_ids binary, no_id binary, held_out binary, sizes binary, text binary, "
+         "n_bytes long, starts binary, start_counts binary")
+SCORED = "row long, doc_id long, no_id boolean, held_out boolean, n_tokens long, n_known long, word_sum double, score double"
+
+
+def pieces(text: bytes, size: int) -> Iterator[bytes]:
+    """The lower-cased words of a text and its end, after a start of empty lines.
+
+    Longer texts are cut before a space about every ``size`` bytes.  Each
+    piece begins with the last bytes of the one before, as context.
+    """
+    line = END * DEPTH + b" ".join(text.lower().split()) + END
+    at = DEPTH
+    while len(line) - at > size and (cut := line.find(b" ", at + size)) > 0:
+        yield line[at - DEPTH:cut]
+        at = cut
+    yield line[at - DEPTH:]
 
 
-def symbols(text: bytes) -> tuple[list[bytes], bytes]:
-    """The lower-cased words of a text, and the bytes to predict after a start of empty lines."""
-    words = text.lower().split()
-    return words, END * DEPTH + b" ".join(words) + END
+def piece_words(piece: bytes) -> list[bytes]:
+    """The words of a piece, and the end of the text as one more if the piece holds it."""
+    return piece[DEPTH:].split() + [END] * piece.endswith(END)
 
 
-def grams(block: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each byte to predict as a number: its context in the low bytes, the byte itself above them."""
-    codes = np.ndarray(len(block), "<u8", block + b"\0" * 8, strides=(1,)) & np.uint64((1 << (8 * DEPTH + 8)) - 1)
-    keep = np.ones(len(block), bool)
-    ends = starts + sizes
+def grams(text: bytes, sizes: np.ndarray) -> np.ndarray:
+    """Each byte of joined pieces with its context, as a number."""
+    keep = np.ones(len(text), bool)
     for k in range(1, DEPTH + 1):
-        keep[ends - k] = False
-    return codes[keep]
+        keep[np.cumsum(sizes) - k] = False
+    return np.ndarray(len(text), "<u8", text + b"\0" * 8, strides=(1,))[keep]
 
 
-def count_symbols(docs: DataFrame) -> DataFrame:
-    """``kind, key, n, uses``: how often each word (by hash) and each byte with its context occurs.
+def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and the place of each element among them."""
+    first = np.ones(len(ordered), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return ordered[first], np.cumsum(first) - 1
 
-    ``n`` counts the texts of ``docs(text, held_out)`` that aren't held out, ``uses`` all texts.
+
+def grow(keys: np.ndarray, n: np.ndarray, depth: int, least: int, shorter: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The chance of every byte after its context of ``depth`` bytes, for sorted distinct ``keys`` seen ``n`` times.
+
+    ``shorter`` gives the chances after contexts of ``least - 1`` bytes.  From
+    there on, a context is a state if the likelihood it gains over the next
+    shorter one outweighs the number of its distinct next bytes (Schwarz's
+    criterion).  A state mixes its own shares with the chances of the shorter
+    one; other contexts predict what the shorter one does.
     """
+    levels = [(keys, n, None)]
+    for _ in range(depth - least):
+        fewer, place = runs(levels[-1][0] >> np.uint64(8))
+        levels.append((fewer, np.bincount(place, levels[-1][1], len(fewer)), place))
+    chance = shorter(levels[-1][0] >> np.uint64(8))
+    for length in range(least, depth + 1):
+        keys, n, _ = levels[depth - length]
+        if length > least:
+            chance = chance[levels[depth - length + 1][2]]
+        context, _ = pd.factorize(keys & np.uint64((1 << (8 * length)) - 1))
+        total, distinct = np.bincount(context, n), np.bincount(context, n > 0)
+        gain = np.bincount(context, n * np.log(np.maximum(n, 1) / chance)) - total * np.log(np.maximum(total, 1))
+        state = (total >= MIN_COUNT) & (gain >= 0.5 * distinct * np.log(np.maximum(total, 1)))
+        left = ESCAPE * distinct
+        own = (n + left[context] * chance) / np.maximum(total + left, 1)[context]
+        chance = np.where(state[context], own, chance)
+    return chance
+
+
+class Questions:
+    """The distinct keys of a block, ordered by the bucket that knows them, and the place of each element among them."""
+
+    def __init__(self, kind: int, keys: np.ndarray, buckets: int):
+        element, distinct = pd.factorize(keys)
+        end = distinct if kind == WORD else distinct >> np.uint64(8 * (DEPTH - SHORT - 1)) & np.uint64((1 << 24) - 1)
+        bucket = (end * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)
+        order = np.lexsort((distinct, bucket))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.keys, self.bucket, self.places = distinct[order], bucket[order].astype(np.int64), place[element]
+
+
+def questions(text: bytes, sizes: np.ndarray, buckets: int) -> Iterator[tuple[int, Questions, np.ndarray]]:
+    """For the words and the bytes of a block: the kind, what to look up, and how many each piece has."""
+    cache, ends = WordHashes(), np.cumsum(sizes)
+    words = [cache.of(piece_words(text[end - size:end])) for end, size in zip(ends, sizes, strict=True)]
+    yield WORD, Questions(WORD, np.concatenate(words), buckets), np.array([len(w) for w in words])
+    yield GRAM, Questions(GRAM, grams(text, sizes), buckets), sizes - DEPTH
+
+
+def pack(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Pack ``docs(doc_id, no_id, held_out, text)`` into blocks of pieces, with counts of bytes after short contexts."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = WordHashes()
-        words, texts, size = {True: [], False: []}, {True: [], False: []}, 0
-
-        def flush() -> Iterator[pd.DataFrame]:
-            for held_out in (True, False):
-                if not texts[held_out]:
-                    continue
-                sizes = np.array([len(t) for t in texts[held_out]])
-                codes = grams(b"".join(texts[held_out]), np.cumsum(sizes) - sizes, sizes)
-                for kind, keys in ((WORD, np.concatenate(words[held_out])), (GRAM, codes)):
-                    distinct, times = np.unique(keys, return_counts=True)
-                    for at in range(0, len(distinct), 1 << 18):
-                        part = slice(at, at + (1 << 18))
-                        yield pd.DataFrame({"kind": kind, "key": distinct[part].view(np.int64),
-                                            "n": 0 if held_out else times[part], "uses": times[part]})
-                words[held_out].clear()
-                texts[held_out].clear()
+        first = TaskContext.get().partitionId() << 40
+        held: list[tuple] = []
+        size = n_blocks = n_rows = 0
+
+        def flush() -> pd.DataFrame:
+            rows, ids, no_id, held_out, lines = zip(*held, strict=True)
+            sizes, text, out = np.array([len(p) for p in lines]), b"".join(lines), np.array(held_out, bool)
+            element, starts = pd.factorize(grams(text, sizes) >> np.uint64(8 * (DEPTH - SHORT)))
+            n = np.bincount(element[np.repeat(~out, sizes - DEPTH)], minlength=len(starts))
+            return pd.DataFrame([(first + n_blocks, np.array(rows, np.int64).tobytes(), np.array(ids, np.int64).tobytes(),
+                                  np.array(no_id, bool).tobytes(), out.tobytes(), sizes.tobytes(), text, len(text),
+                                  starts.tobytes(), n.tobytes())], columns=[c.split()[0] for c in BLOCK.split(", ")])
 
         for rows in batches:
-            for text, held_out in zip(rows["text"], rows["held_out"], strict=True):
-                own, line = symbols(text)
-                words[held_out].append(cache.of([*own, END]))
-                texts[held_out].append(line)
-                size += len(line)
-                if size >= FLUSH:
-                    yield from flush()
-                    size = 0
-        yield from flush()
+            for doc_id, no_id, held_out, text in rows.itertuples(index=False, name=None):
+                for piece in pieces(text, block_bytes):
+                    held.append((first + n_rows, doc_id, no_id, held_out, piece))
+                    size += len(piece)
+                    if size >= block_bytes:
+                        yield flush()
+                        held, size, n_blocks = [], 0, n_blocks + 1
+                n_rows += 1
+        if held:
+            yield flush()
+
+    return docs.select("doc_id", "no_id", "held_out", "text").mapInPandas(scan, BLOCK)
+
+
+def short_chances(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted bytes with contexts of two bytes, at most 2^24, and their chances."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            place, keys = pd.factorize(np.frombuffer(b"".join(rows["starts"]), np.uint64))
+            n = np.bincount(place, np.frombuffer(b"".join(rows["start_counts"]), np.int64), len(keys))
+            yield pd.DataFrame({"key": keys.astype(np.int64), "n": n.astype(np.int64)})
 
-    return docs.mapInPandas(scan, "kind int, key long, n long, uses long").groupBy("kind", "key").agg(
-        F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    found = blocks.select("starts", "start_counts").mapInPandas(scan, "key long, n long").groupBy("key").agg(
+        F.sum("n").alias("n")).toArrow().sort_by("key")
+    keys = found["key"].to_numpy().astype(np.uint64)
+    return keys, grow(keys, found["n"].to_numpy(), SHORT, 0, lambda k: np.full(len(k), 1 / 256))
 
 
-class Lookup:
-    """Numbers by 64-bit key, in hash tables that numpy can probe for many keys at once.
+def ask(blocks: DataFrame, buckets: int) -> DataFrame:
+    """One row for each block and bucket: the keys to look up and how often texts to learn from hold them."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for block, text, sizes, held_out in rows.itertuples(index=False, name=None):
+                learned = ~np.frombuffer(held_out, bool)
+                for kind, asked, lengths in questions(text, np.frombuffer(sizes, np.int64), buckets):
+                    n = np.bincount(asked.places[np.repeat(learned, lengths)], minlength=len(asked.keys)).astype(np.uint32)
+                    at = np.append(np.flatnonzero(np.diff(asked.bucket, prepend=-1)), len(asked.keys))
+                    yield pd.DataFrame([(kind, int(asked.bucket[a]), block, asked.keys[a:b].tobytes(), n[a:b].tobytes())
+                                        for a, b in zip(at[:-1], at[1:], strict=True)], columns=["kind", "bucket", "block", "keys", "n"])
+
+    return blocks.select("block", "text", "sizes", "held_out").mapInPandas(
+        scan, "kind int, bucket long, block long, keys binary, n binary")
 
-    Keys that find their place taken go to the next, smaller table.
-    """
 
-    FACTOR = 0x9E3779B97F4A7C15
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.tables = []
-        factor = self.FACTOR
-        while len(keys):
-            bits = max(4, len(keys).bit_length())
-            slots = self._slots(keys, factor, bits)
-            used, first = np.unique(slots, return_index=True)
-            known, numbers = np.zeros(1 << bits, np.uint64), np.full(1 << bits, np.nan, np.float32)
-            known[used], numbers[used] = keys[first], values[first]
-            self.tables.append((factor, bits, known, numbers))
-            rest = np.ones(len(keys), bool)
-            rest[first] = False
-            keys, values = keys[rest], values[rest]
-            factor = factor * self.FACTOR % (1 << 64)
-
-    @staticmethod
-    def _slots(keys: np.ndarray, factor: int, bits: int) -> np.ndarray:
-        return ((keys ^ (keys >> np.uint64(29))) * np.uint64(factor)) >> np.uint64(64 - bits)
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key, NaN if it has none here."""
-        out = np.full(len(keys), np.nan, np.float32)
-        left = np.arange(len(keys))
-        for factor, bits, known, values in self.tables:
-            slots = self._slots(keys[left], factor, bits)
-            hit = known[slots] == keys[left]
-            out[left[hit]] = values[slots[hit]]
-            left = left[~hit]
-            if not len(left):
-                break
-        return out
-
-
-def grow_tree(spark: SparkSession, counts: DataFrame) -> DataFrame:
-    """``key, uses, value``: the log10 probability of every byte with its context in ``counts(key, n, uses)``.
-
-    Counts of shorter contexts are sums of those of longer ones.  From the
-    empty context on, each state mixes its own shares with the chances that
-    the next shorter context gives, the more so the fewer bytes it has seen.
-    Contexts that are no states predict what the next shorter one does.
+def answer(rows: pd.DataFrame, short) -> pd.DataFrame:
+    """The values of all keys that blocks ask of one bucket, in their order.
+
+    Bytes get the log10 of their chance.  Words get the log10 of their count
+    and a half, or NaN if no text to learn from has them.
     """
-    levels = [counts]
-    for _ in range(DEPTH):
-        levels.append(materialize(spark, levels[-1].groupBy(F.shiftrightunsigned("key", 8).alias("key")).agg(
-            F.sum("n").alias("n"), F.sum("uses").alias("uses")), "context_counts"))
-    chances = None
-    for depth, level in enumerate(reversed(levels)):
-        if chances is None:
-            known = level.withColumn("shorter", F.lit(1 / 256))
-        else:
-            known = level.withColumn("tail", F.shiftrightunsigned("key", 8)).join(
-                chances.select(F.col("key").alias("tail"), F.col("chance").alias("shorter")), "tail")
-        same = Window.partitionBy(F.col("key").bitwiseAND(F.lit((1 << (8 * depth)) - 1)))
-        seen = F.col("n") > 0
-        summed = known.withColumns({
-            "total": F.sum("n").over(same), "distinct": F.count(F.when(seen, 1)).over(same),
-            "weight": F.sum(F.when(seen, F.col("n") * F.log(F.col("n") / F.col("shorter"))).otherwise(0.0)).over(same)})
-        gain = F.col("weight") - F.col("total") * F.log("total")
-        state = F.col("total") > 0 if depth == 0 else (F.col("total") >= MIN_COUNT) & (gain >= MIN_GAIN)
-        chances = summed.select("key", "uses", F.when(
-            state, (F.col("n") + F.col("distinct") * F.col("shorter")) / (F.col("total") + F.col("distinct"))).otherwise(F.col("shorter")).alias("chance"))
-    return chances.select("key", "uses", F.log10("chance").alias("value"))
-
-
-def most_used(values: DataFrame) -> Lookup:
-    """The values of the most used keys of ``values(key, uses, value)``, at most two million."""
-    band = F.floor(F.log2("uses") * 8)
-    least, held = None, 0
-    for row in values.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
-        held += row["count"]
-        if held > COMMON:
-            break
-        least = row["band"]
-    if least is None:
-        return Lookup(np.zeros(0, np.uint64), np.zeros(0, np.float32))
-    rows = values.where(band >= least).select("key", F.col("value").cast("float").alias("value")).toArrow()
-    return Lookup(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy())
-
-
-def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    asked = np.frombuffer(b"".join(rows["keys"]), np.uint64)
+    keys, place = np.unique(asked, return_inverse=True)
+    n = np.bincount(place, np.frombuffer(b"".join(rows["n"]), np.uint32), len(keys))
+    kind = rows["kind"].iloc[0]
+    if kind == WORD:
+        values = np.where(n > 0, np.log10(n + 0.5), np.nan)
+    else:
+        known, chances = short.value
+        values = np.log10(grow(keys, n, DEPTH, SHORT + 1, lambda k: chances[np.searchsorted(known, k)]))
+    cuts = np.cumsum(rows["keys"].str.len().to_numpy() // 8)[:-1]
+    first = np.arange(len(rows)) == 0
+    return pd.DataFrame({"kind": kind, "bucket": rows["bucket"], "block": rows["block"],
+                         "answers": [v.tobytes() for v in np.split(values.astype(np.float32)[place], cuts)],
+                         "total": np.where(first, int(n.sum()), 0), "distinct": np.where(first, int((n > 0).sum()), 0)})
+
+
+def add_up(blocks: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """The sums of each piece of a block."""
+    found, block = {}, blocks.iloc[0]
+    answers = answers.sort_values("bucket")
+    for kind, asked, lengths in questions(block["text"], np.frombuffer(block["sizes"], np.int64), buckets):
+        values = np.frombuffer(b"".join(answers["answers"][answers["kind"] == kind]), np.float32)[asked.places].astype(np.float64)
+        starts = np.cumsum(lengths) - lengths
+        found[kind] = lengths, np.add.reduceat((~np.isnan(values)).astype(np.int64), starts), np.add.reduceat(np.nan_to_num(values), starts)
+    return pd.DataFrame({
+        "row": np.frombuffer(block["rows"], np.int64), "doc_id": np.frombuffer(block["doc_ids"], np.int64),
+        "no_id": np.frombuffer(block["no_id"], bool), "held_out": np.frombuffer(block["held_out"], bool),
+        "n_tokens": found[WORD][0], "n_known": found[WORD][1], "word_sum": found[WORD][2], "score": found[GRAM][2]})
+
+
+def score_texts(spark: SparkSession, docs: DataFrame, block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Score every text of ``docs(doc_id, text, held_out)`` with what the others teach.
 
     ``score`` is the log10 probability of the text's words, single spaces
     between them and its end.  ``base_score`` is that of independent words
-    with half a count added to each.  Common words and bytes are looked up in
-    a table that every task holds; the others are joined with all of them.
-    Null texts are empty: they consist of their end.  Rows that repeat get
-    the same scores; other columns are ignored.
+    with half a count added to each.  Null texts are empty: they consist of
+    their end.  Rows with a null ``held_out`` are held out.  Rows may repeat
+    and lack an id; other columns are ignored.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     """
-    keyed = docs.select("doc_id", "held_out", F.xxhash64("doc_id", "text").alias("doc"), text_bytes().alias("text"))
-    counts = materialize(spark, count_symbols(keyed.select("text", F.coalesce("held_out", F.lit(True)).alias("held_out"))), "symbol_counts")
-    words = counts.where((F.col("kind") == WORD) & (F.col("n") > 0))
-    n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = grow_tree(spark, counts.where(F.col("kind") == GRAM).select("key", "n", "uses"))
-    values = materialize(spark, words.select("kind", "key", "uses", F.log10(F.col("n") + 0.5).alias("value")).unionByName(
-        tree.withColumn("kind", F.lit(GRAM))), "symbol_values")
-    model = spark.sparkContext.broadcast([most_used(values.where(F.col("kind") == kind)) for kind in (WORD, GRAM)])
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, chances = model.value
-        cache = WordHashes()
-        for rows in batches:
-            at = 0
-            while at < len(rows):
-                lines, out = [], []
-                start, size = at, 0
-                while at < len(rows) and size < FLUSH // 2:
-                    own, line = symbols(rows["text"].iloc[at])
-                    keys = cache.of([*own, END])
-                    logs = known.get(keys)
-                    rare = np.isnan(logs)
-                    out.append((len(keys), int((~rare).sum()), float(logs[~rare].sum(dtype=np.float64)), keys[rare].view(np.int64)))
-                    lines.append(line)
-                    size, at = size + len(line), at + 1
-                sizes = np.array([len(t) for t in lines])
-                first = np.cumsum(sizes) - sizes
-                codes = grams(b"".join(lines), first, sizes)
-                logs = chances.get(codes).astype(np.float64)
-                rare = np.isnan(logs)
-                starts = first - DEPTH * np.arange(len(lines))
-                cuts = np.searchsorted(np.flatnonzero(rare), starts[1:])
-                part = pd.DataFrame(out, columns=["n_tokens", "n_common", "common_sum", "rare"]).assign(
-                    common_score=np.add.reduceat(np.where(rare, 0.0, logs), starts), rare_bytes=np.split(codes[rare].view(np.int64), cuts))
-                yield pd.concat([rows[["doc_id", "held_out", "doc"]].iloc[start:at].reset_index(drop=True), part], axis=1)
-
-    scored = materialize(spark, keyed.mapInPandas(
-        scan, "doc_id long, held_out boolean, doc long, n_tokens long, n_common long, common_sum double, rare array<long>, "
-              "common_score double, rare_bytes array<long>"), "scored_texts")
-    once = scored.where((F.size("rare") > 0) | (F.size("rare_bytes") > 0)).select("doc", "rare", "rare_bytes").dropDuplicates(["doc"])
-    rare = once.select("doc", F.lit(WORD).alias("kind"), F.explode("rare").alias("key")).unionByName(
-        once.select("doc", F.lit(GRAM).alias("kind"), F.explode("rare_bytes").alias("key")))
-    is_word = F.col("kind") == WORD
-    seen = materialize(spark, rare.join(values.select("kind", "key", "value"), ["kind", "key"]).groupBy("doc").agg(
-        F.count(F.when(is_word, 1)).alias("n_rare"), F.sum(F.when(is_word, F.col("value")).otherwise(0.0)).alias("rare_sum"),
-        F.sum(F.when(is_word, 0.0).otherwise(F.col("value"))).alias("rare_score")), "rare_symbols")
-    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
-    base = (F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) + (F.col("n_tokens") - n_known) * F.log10(F.lit(0.5))
+    blocks = materialize(spark, pack(docs.select(
+        F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNull().alias("no_id"),
+        F.coalesce("held_out", F.lit(True)).alias("held_out"), text_bytes().alias("text")), block_bytes), "text_blocks")
+    size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // bucket_bytes)
+    short = spark.sparkContext.broadcast(short_chances(blocks))
+    answers = materialize(spark, ask(blocks, buckets).groupBy("kind", "bucket").applyInPandas(
+        lambda rows: answer(rows, short), "kind int, bucket long, block long, answers binary, total long, distinct long"), "answers")
+    n, v = answers.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    sums = blocks.select("block", "rows", "doc_ids", "no_id", "held_out", "sizes", "text").groupBy("block").cogroup(
+        answers.select("block", "kind", "bucket", "answers").groupBy("block")).applyInPandas(
+        lambda own, found: add_up(own, found, buckets), SCORED)
+    whole = sums.groupBy("row", "doc_id", "no_id", "held_out").agg(
+        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "word_sum", "score")))
+    base = (F.col("word_sum") + (F.col("n_tokens") - F.col("n_known")) * F.log10(F.lit(0.5))
             - F.col("n_tokens") * F.log10(F.lit(n + 0.5 * (v + 1))))
-    return scored.join(broadcast_if_small(seen), "doc", "left").select(
-        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
+    return whole.select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "held_out", "n_tokens", "n_known",
+                        F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
