@@ -5,8 +5,8 @@ States are contexts of up to seven bytes whose next bytes differ clearly from
 what the next shorter context predicts.
 
 The tree grows with the corpus and no task holds all of it.  Blocks of texts
-send each distinct byte with its context once to the bucket of the last three
-context bytes.  A bucket thus sees all longer contexts that end alike, grows
+send each distinct byte with its context once to a bucket, chosen by the last
+three context bytes.  A bucket thus sees all longer contexts that end alike, grows
 their part of the tree and answers each block with the chances it asked for.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,11 @@ SHORT = 2
 MIN_COUNT = 2
 # Chances that a state leaves to the next shorter one, as occurrences per distinct next byte.
 ESCAPE = 3.0
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 BUCKET_BYTES = 8 << 20
 END = b"\n"
 WORD, GRAM = 0, 1
-BLOCK = ("block long, rows binary, doc_ids binary, no_id binary, held_out binary, sizes binary, text binary, "
+BLOCK = ("block long, rows binary, doc_ids binary, no_id binary, held_out boolean, sizes binary, text binary, "
          "n_bytes long, starts binary, start_counts binary")
 SCORED = "row long, doc_id long, no_id boolean, held_out boolean, n_tokens long, n_known long, word_sum double, score double"
 
@@ -102,83 +103,105 @@ def grow(keys: np.ndarray, n: np.ndarray, depth: int, least: int, shorter: Calla
     return chance
 
 
-class Questions:
-    """The distinct keys of a block, ordered by the bucket that knows them, and the place of each element among them."""
+def squeeze(values: np.ndarray) -> bytes:
+    """Compress numbers byte by byte: first all their lowest bytes, at last all their highest."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
-    def __init__(self, kind: int, keys: np.ndarray, buckets: int):
-        element, distinct = pd.factorize(keys)
-        end = distinct if kind == WORD else distinct >> np.uint64(8 * (DEPTH - SHORT - 1)) & np.uint64((1 << 24) - 1)
-        bucket = (end * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)
-        order = np.lexsort((distinct, bucket))
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.keys, self.bucket, self.places = distinct[order], bucket[order].astype(np.int64), place[element]
 
+def restore(parts: pd.Series, kind: type) -> list[np.ndarray]:
+    """The numbers of each squeezed part."""
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(zstandard.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in parts]
 
-def questions(text: bytes, sizes: np.ndarray, buckets: int) -> Iterator[tuple[int, Questions, np.ndarray]]:
-    """For the words and the bytes of a block: the kind, what to look up, and how many each piece has."""
+
+def questions(text: bytes, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """What a block looks up: hashes of words, then bytes with their contexts, and how many each piece has.
+
+    Here the newest byte of the context is on top and the byte to predict is
+    lowest, so that sorting puts contexts that end alike together.
+    """
     cache, ends = WordHashes(), np.cumsum(sizes)
     words = [cache.of(piece_words(text[end - size:end])) for end, size in zip(ends, sizes, strict=True)]
-    yield WORD, Questions(WORD, np.concatenate(words), buckets), np.array([len(w) for w in words])
-    yield GRAM, Questions(GRAM, grams(text, sizes), buckets), sizes - DEPTH
+    yield WORD, np.concatenate(words), np.array([len(w) for w in words])
+    codes = grams(text, sizes)
+    yield GRAM, codes << np.uint64(8) | codes >> np.uint64(56), sizes - DEPTH
 
 
 def pack(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Pack ``docs(doc_id, no_id, held_out, text)`` into blocks of pieces, with counts of bytes after short contexts."""
+    """Pack ``docs(doc_id, no_id, held_out, text)`` into blocks of pieces, with counts of bytes after short contexts.
+
+    Texts that are held out have blocks of their own.
+    """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 40
-        held: list[tuple] = []
-        size = n_blocks = n_rows = 0
-
-        def flush() -> pd.DataFrame:
-            rows, ids, no_id, held_out, lines = zip(*held, strict=True)
-            sizes, text, out = np.array([len(p) for p in lines]), b"".join(lines), np.array(held_out, bool)
-            element, starts = pd.factorize(grams(text, sizes) >> np.uint64(8 * (DEPTH - SHORT)))
-            n = np.bincount(element[np.repeat(~out, sizes - DEPTH)], minlength=len(starts))
+        held: dict[bool, list[tuple]] = {False: [], True: []}
+        size, n_blocks, n_rows = {False: 0, True: 0}, 0, 0
+
+        def flush(held_out: bool) -> pd.DataFrame:
+            rows, ids, no_id, lines = zip(*held[held_out], strict=True)
+            sizes, text = np.array([len(p) for p in lines]), b"".join(lines)
+            starts, place = runs(np.sort((grams(text, sizes) >> np.uint64(8 * (DEPTH - SHORT))).astype(np.uint32)))
+            n = np.zeros(len(starts), np.int64) if held_out else np.bincount(place)
+            held[held_out], size[held_out] = [], 0
             return pd.DataFrame([(first + n_blocks, np.array(rows, np.int64).tobytes(), np.array(ids, np.int64).tobytes(),
-                                  np.array(no_id, bool).tobytes(), out.tobytes(), sizes.tobytes(), text, len(text),
+                                  np.array(no_id, bool).tobytes(), held_out, sizes.tobytes(), text, len(text),
                                   starts.tobytes(), n.tobytes())], columns=[c.split()[0] for c in BLOCK.split(", ")])
 
         for rows in batches:
             for doc_id, no_id, held_out, text in rows.itertuples(index=False, name=None):
                 for piece in pieces(text, block_bytes):
-                    held.append((first + n_rows, doc_id, no_id, held_out, piece))
-                    size += len(piece)
-                    if size >= block_bytes:
-                        yield flush()
-                        held, size, n_blocks = [], 0, n_blocks + 1
+                    held[held_out].append((first + n_rows, doc_id, no_id, piece))
+                    size[held_out] += len(piece)
+                    if size[held_out] >= block_bytes:
+                        yield flush(held_out)
+                        n_blocks += 1
                 n_rows += 1
-        if held:
-            yield flush()
+        for held_out in held:
+            if held[held_out]:
+                yield flush(held_out)
+                n_blocks += 1
 
     return docs.select("doc_id", "no_id", "held_out", "text").mapInPandas(scan, BLOCK)
 
 
-def short_chances(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted bytes with contexts of two bytes, at most 2^24, and their chances."""
+def short_counts(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted bytes with contexts of two bytes, at most 2^24, and how often texts to learn from hold them."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            place, keys = pd.factorize(np.frombuffer(b"".join(rows["starts"]), np.uint64))
+            place, keys = pd.factorize(np.frombuffer(b"".join(rows["starts"]), np.uint32))
             n = np.bincount(place, np.frombuffer(b"".join(rows["start_counts"]), np.int64), len(keys))
             yield pd.DataFrame({"key": keys.astype(np.int64), "n": n.astype(np.int64)})
 
     found = blocks.select("starts", "start_counts").mapInPandas(scan, "key long, n long").groupBy("key").agg(
         F.sum("n").alias("n")).toArrow().sort_by("key")
-    keys = found["key"].to_numpy().astype(np.uint64)
-    return keys, grow(keys, found["n"].to_numpy(), SHORT, 0, lambda k: np.full(len(k), 1 / 256))
+    return found["key"].to_numpy().astype(np.uint64), found["n"].to_numpy()
+
+
+def bucket_starts(keys: np.ndarray, n: np.ndarray, buckets: int) -> dict[int, np.ndarray]:
+    """The lowest key of each bucket, for words and for bytes.
+
+    Buckets of bytes are ranges of the last three context bytes with about
+    equal counts.  Any three bytes in a row are counted in ``keys, n``.
+    """
+    share = np.arange(buckets) / buckets
+    least = np.zeros(buckets, np.uint64)
+    if len(keys):
+        least[1:] = keys[np.minimum(np.searchsorted(np.cumsum(n), share[1:] * n.sum()), len(keys) - 1)] << np.uint64(40)
+    return {WORD: (share * 2.0 ** 64).astype(np.uint64), GRAM: least}
 
 
-def ask(blocks: DataFrame, buckets: int) -> DataFrame:
+def ask(blocks: DataFrame, least: dict[int, np.ndarray]) -> DataFrame:
     """One row for each block and bucket: the keys to look up and how often texts to learn from hold them."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for block, text, sizes, held_out in rows.itertuples(index=False, name=None):
-                learned = ~np.frombuffer(held_out, bool)
-                for kind, asked, lengths in questions(text, np.frombuffer(sizes, np.int64), buckets):
-                    n = np.bincount(asked.places[np.repeat(learned, lengths)], minlength=len(asked.keys)).astype(np.uint32)
-                    at = np.append(np.flatnonzero(np.diff(asked.bucket, prepend=-1)), len(asked.keys))
-                    yield pd.DataFrame([(kind, int(asked.bucket[a]), block, asked.keys[a:b].tobytes(), n[a:b].tobytes())
-                                        for a, b in zip(at[:-1], at[1:], strict=True)], columns=["kind", "bucket", "block", "keys", "n"])
+                for kind, keys, _ in questions(text, np.frombuffer(sizes, np.int64)):
+                    distinct, place = runs(np.sort(keys))
+                    n = np.bincount(place).astype(np.uint32) * np.uint32(not held_out)
+                    at = np.append(np.searchsorted(distinct, least[kind]), len(distinct))
+                    yield pd.DataFrame([(kind, bucket, block, squeeze(distinct[a:b]), squeeze(n[a:b]))
+                                        for bucket, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if a < b],
+                                       columns=["kind", "bucket", "block", "keys", "n"])
 
     return blocks.select("block", "text", "sizes", "held_out").mapInPandas(
         scan, "kind int, bucket long, block long, keys binary, n binary")
@@ -190,33 +213,38 @@ def answer(rows: pd.DataFrame, short) -> pd.DataFrame:
     Bytes get the log10 of their chance.  Words get the log10 of their count
     and a half, or NaN if no text to learn from has them.
     """
-    asked = np.frombuffer(b"".join(rows["keys"]), np.uint64)
+    parts, kind = restore(rows["keys"], np.uint64), rows["kind"].iloc[0]
+    asked = np.concatenate(parts)
+    if kind == GRAM:
+        asked = asked >> np.uint64(8) | asked << np.uint64(56)
     keys, place = np.unique(asked, return_inverse=True)
-    n = np.bincount(place, np.frombuffer(b"".join(rows["n"]), np.uint32), len(keys))
-    kind = rows["kind"].iloc[0]
+    n = np.bincount(place, np.concatenate(restore(rows["n"], np.uint32)), len(keys))
     if kind == WORD:
         values = np.where(n > 0, np.log10(n + 0.5), np.nan)
     else:
         known, chances = short.value
         values = np.log10(grow(keys, n, DEPTH, SHORT + 1, lambda k: chances[np.searchsorted(known, k)]))
-    cuts = np.cumsum(rows["keys"].str.len().to_numpy() // 8)[:-1]
+    cuts = np.cumsum([len(p) for p in parts])[:-1]
     first = np.arange(len(rows)) == 0
     return pd.DataFrame({"kind": kind, "bucket": rows["bucket"], "block": rows["block"],
-                         "answers": [v.tobytes() for v in np.split(values.astype(np.float32)[place], cuts)],
+                         "answers": [squeeze(v) for v in np.split(values.astype(np.float32)[place], cuts)],
                          "total": np.where(first, int(n.sum()), 0), "distinct": np.where(first, int((n > 0).sum()), 0)})
 
 
-def add_up(blocks: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd.DataFrame:
+def add_up(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """The sums of each piece of a block."""
     found, block = {}, blocks.iloc[0]
     answers = answers.sort_values("bucket")
-    for kind, asked, lengths in questions(block["text"], np.frombuffer(block["sizes"], np.int64), buckets):
-        values = np.frombuffer(b"".join(answers["answers"][answers["kind"] == kind]), np.float32)[asked.places].astype(np.float64)
+    for kind, keys, lengths in questions(block["text"], np.frombuffer(block["sizes"], np.int64)):
+        order = np.argsort(keys)
+        values = np.empty(len(keys))
+        values[order] = np.concatenate(restore(answers["answers"][answers["kind"] == kind], np.float32))[runs(keys[order])[1]]
         starts = np.cumsum(lengths) - lengths
-        found[kind] = lengths, np.add.reduceat((~np.isnan(values)).astype(np.int64), starts), np.add.reduceat(np.nan_to_num(values), starts)
+        known = ~np.isnan(values)
+        found[kind] = lengths, np.add.reduceat(known.astype(np.int64), starts), np.add.reduceat(np.where(known, values, 0.0), starts)
     return pd.DataFrame({
         "row": np.frombuffer(block["rows"], np.int64), "doc_id": np.frombuffer(block["doc_ids"], np.int64),
-        "no_id": np.frombuffer(block["no_id"], bool), "held_out": np.frombuffer(block["held_out"], bool),
+        "no_id": np.frombuffer(block["no_id"], bool), "held_out": block["held_out"],
         "n_tokens": found[WORD][0], "n_known": found[WORD][1], "word_sum": found[WORD][2], "score": found[GRAM][2]})
 
 
@@ -236,13 +264,14 @@ def score_texts(spark: SparkSession, docs: DataFrame, block_bytes: int = BLOCK_B
         F.coalesce("held_out", F.lit(True)).alias("held_out"), text_bytes().alias("text")), block_bytes), "text_blocks")
     size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // bucket_bytes)
-    short = spark.sparkContext.broadcast(short_chances(blocks))
-    answers = materialize(spark, ask(blocks, buckets).groupBy("kind", "bucket").applyInPandas(
+    keys, n = short_counts(blocks)
+    short = spark.sparkContext.broadcast((keys, grow(keys, n, SHORT, 0, lambda k: np.full(len(k), 1 / 256))))
+    answers = materialize(spark, ask(blocks, bucket_starts(keys, n, buckets)).groupBy("kind", "bucket").applyInPandas(
         lambda rows: answer(rows, short), "kind int, bucket long, block long, answers binary, total long, distinct long"), "answers")
     n, v = answers.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     sums = blocks.select("block", "rows", "doc_ids", "no_id", "held_out", "sizes", "text").groupBy("block").cogroup(
         answers.select("block", "kind", "bucket", "answers").groupBy("block")).applyInPandas(
-        lambda own, found: add_up(own, found, buckets), SCORED)
+        add_up, SCORED)
     whole = sums.groupBy("row", "doc_id", "no_id", "held_out").agg(
         *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "word_sum", "score")))
     base = (F.col("word_sum") + (F.col("n_tokens") - F.col("n_known")) * F.log10(F.lit(0.5))
