@@ -32,13 +32,14 @@ SHORT = 2
 MIN_COUNT = 2
 # Chances that a state leaves to the next shorter one, as occurrences per distinct next byte.
 ESCAPE = 3.0
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 5 << 20
 BUCKET_BYTES = 8 << 20
 END = b"\n"
 WORD, GRAM = 0, 1
 BLOCK = ("block long, rows binary, doc_ids binary, no_id binary, held_out boolean, sizes binary, text binary, "
          "n_bytes long, starts binary, start_counts binary")
-SCORED = "row long, doc_id long, no_id boolean, held_out boolean, n_tokens long, n_known long, word_sum double, score double"
+SCORED = ("row long, doc_id long, no_id boolean, held_out boolean, n_tokens long, n_known long, word_sum double, score double, "
+          "total long, distinct long")
 
 
 def pieces(text: bytes, size: int) -> Iterator[bytes]:
@@ -114,13 +115,13 @@ def restore(parts: pd.Series, kind: type) -> list[np.ndarray]:
     return [np.ascontiguousarray(np.frombuffer(zstandard.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in parts]
 
 
-def questions(text: bytes, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """What a block looks up: hashes of words, then bytes with their contexts, and how many each piece has.
+def questions(block: bytes, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """What a compressed block looks up: hashes of words, then bytes with their contexts, and how many each piece has.
 
     Here the newest byte of the context is on top and the byte to predict is
     lowest, so that sorting puts contexts that end alike together.
     """
-    cache, ends = WordHashes(), np.cumsum(sizes)
+    text, cache, ends = zstandard.decompress(block), WordHashes(), np.cumsum(sizes)
     words = [cache.of(piece_words(text[end - size:end])) for end, size in zip(ends, sizes, strict=True)]
     yield WORD, np.concatenate(words), np.array([len(w) for w in words])
     codes = grams(text, sizes)
@@ -144,7 +145,7 @@ def pack(docs: DataFrame, block_bytes: int) -> DataFrame:
             n = np.zeros(len(starts), np.int64) if held_out else np.bincount(place)
             held[held_out], size[held_out] = [], 0
             return pd.DataFrame([(first + n_blocks, np.array(rows, np.int64).tobytes(), np.array(ids, np.int64).tobytes(),
-                                  np.array(no_id, bool).tobytes(), held_out, sizes.tobytes(), text, len(text),
+                                  np.array(no_id, bool).tobytes(), held_out, sizes.tobytes(), zstandard.compress(text, 1), len(text),
                                   starts.tobytes(), n.tobytes())], columns=[c.split()[0] for c in BLOCK.split(", ")])
 
         for rows in batches:
@@ -211,7 +212,8 @@ def answer(rows: pd.DataFrame, short) -> pd.DataFrame:
     """The values of all keys that blocks ask of one bucket, in their order.
 
     Bytes get the log10 of their chance.  Words get the log10 of their count
-    and a half, or NaN if no text to learn from has them.
+    and a half, or NaN if no text to learn from has them.  The first row also
+    tells how many words the bucket counts, and how many distinct ones.
     """
     parts, kind = restore(rows["keys"], np.uint64), rows["kind"].iloc[0]
     asked = np.concatenate(parts)
@@ -225,14 +227,17 @@ def answer(rows: pd.DataFrame, short) -> pd.DataFrame:
         known, chances = short.value
         values = np.log10(grow(keys, n, DEPTH, SHORT + 1, lambda k: chances[np.searchsorted(known, k)]))
     cuts = np.cumsum([len(p) for p in parts])[:-1]
-    first = np.arange(len(rows)) == 0
+    first = (np.arange(len(rows)) == 0) & (kind == WORD)
     return pd.DataFrame({"kind": kind, "bucket": rows["bucket"], "block": rows["block"],
                          "answers": [squeeze(v) for v in np.split(values.astype(np.float32)[place], cuts)],
                          "total": np.where(first, int(n.sum()), 0), "distinct": np.where(first, int((n > 0).sum()), 0)})
 
 
 def add_up(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    """The sums of each piece of a block."""
+    """The sums of each piece of a block.
+
+    The totals of words that its buckets sent along are passed on with the first piece.
+    """
     found, block = {}, blocks.iloc[0]
     answers = answers.sort_values("bucket")
     for kind, keys, lengths in questions(block["text"], np.frombuffer(block["sizes"], np.int64)):
@@ -245,7 +250,8 @@ def add_up(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({
         "row": np.frombuffer(block["rows"], np.int64), "doc_id": np.frombuffer(block["doc_ids"], np.int64),
         "no_id": np.frombuffer(block["no_id"], bool), "held_out": block["held_out"],
-        "n_tokens": found[WORD][0], "n_known": found[WORD][1], "word_sum": found[WORD][2], "score": found[GRAM][2]})
+        "n_tokens": found[WORD][0], "n_known": found[WORD][1], "word_sum": found[WORD][2], "score": found[GRAM][2],
+        **{c: np.where(np.arange(len(found[WORD][0])) == 0, answers[c].sum(), 0) for c in ("total", "distinct")}})
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -266,12 +272,11 @@ def score_texts(spark: SparkSession, docs: DataFrame, block_bytes: int = BLOCK_B
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // bucket_bytes)
     keys, n = short_counts(blocks)
     short = spark.sparkContext.broadcast((keys, grow(keys, n, SHORT, 0, lambda k: np.full(len(k), 1 / 256))))
-    answers = materialize(spark, ask(blocks, bucket_starts(keys, n, buckets)).groupBy("kind", "bucket").applyInPandas(
-        lambda rows: answer(rows, short), "kind int, bucket long, block long, answers binary, total long, distinct long"), "answers")
-    n, v = answers.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    sums = blocks.select("block", "rows", "doc_ids", "no_id", "held_out", "sizes", "text").groupBy("block").cogroup(
-        answers.select("block", "kind", "bucket", "answers").groupBy("block")).applyInPandas(
-        add_up, SCORED)
+    answers = ask(blocks, bucket_starts(keys, n, buckets)).groupBy("kind", "bucket").applyInPandas(
+        lambda rows: answer(rows, short), "kind int, bucket long, block long, answers binary, total long, distinct long")
+    sums = materialize(spark, blocks.select("block", "rows", "doc_ids", "no_id", "held_out", "sizes", "text").groupBy("block").cogroup(
+        answers.groupBy("block")).applyInPandas(add_up, SCORED), "piece_scores")
+    n, v = sums.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     whole = sums.groupBy("row", "doc_id", "no_id", "held_out").agg(
         *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "word_sum", "score")))
     base = (F.col("word_sum") + (F.col("n_tokens") - F.col("n_known")) * F.log10(F.lit(0.5))
