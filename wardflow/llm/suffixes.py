@@ -145,7 +145,7 @@ def pack(docs: DataFrame, block_bytes: int) -> DataFrame:
             n = np.zeros(len(starts), np.int64) if held_out else np.bincount(place)
             held[held_out], size[held_out] = [], 0
             return pd.DataFrame([(first + n_blocks, np.array(rows, np.int64).tobytes(), np.array(ids, np.int64).tobytes(),
-                                  np.array(no_id, bool).tobytes(), held_out, sizes.tobytes(), zstandard.compress(text, 1), len(text),
+                                  np.array(no_id, bool).tobytes(), held_out, sizes.tobytes(), zstandard.compress(text, 3), len(text),
                                   starts.tobytes(), n.tobytes())], columns=[c.split()[0] for c in BLOCK.split(", ")])
 
         for rows in batches:
@@ -225,7 +225,9 @@ def answer(rows: pd.DataFrame, short) -> pd.DataFrame:
         values = np.where(n > 0, np.log10(n + 0.5), np.nan)
     else:
         known, chances = short.value
-        values = np.log10(grow(keys, n, DEPTH, SHORT + 1, lambda k: chances[np.searchsorted(known, k)]))
+        values = np.log10(grow(keys, n, DEPTH, SHORT + 1, lambda k: chances[np.searchsorted(known, k)])).astype(np.float32)
+        # Rounded to 16 significant bits, an error of 1e-5 at most, as the others hardly compress.
+        values = ((values.view(np.uint32) + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view(np.float32)
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     first = (np.arange(len(rows)) == 0) & (kind == WORD)
     return pd.DataFrame({"kind": kind, "bucket": rows["bucket"], "block": rows["block"],
