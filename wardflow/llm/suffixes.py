@@ -226,7 +226,7 @@ def answer(rows: pd.DataFrame, short) -> pd.DataFrame:
     else:
         known, chances = short.value
         values = np.log10(grow(keys, n, DEPTH, SHORT + 1, lambda k: chances[np.searchsorted(known, k)])).astype(np.float32)
-        # Rounded to 16 significant bits, an error of 1e-5 at most, as the others hardly compress.
+        # Rounded to 16 significant bits, a relative error below 1e-5, as exact ones hardly compress.
         values = ((values.view(np.uint32) + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view(np.float32)
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     first = (np.arange(len(rows)) == 0) & (kind == WORD)
