@@ -58,3 +58,11 @@ def test_merged_unit_readings_use_the_given_tasks(spark):
     merged = eicu.merged_unit_readings(events, stays, concepts, ["heart_rate"], tasks=50)
     assert merged.count() == 4000
     assert most_tasks(merged) == 50
+
+
+def test_cleaned_panel_uses_the_given_tasks(spark):
+    hours = spark.range(4000).select((F.col("id") % 400).cast("string").alias("patient"), F.floor(F.col("id") / 400).alias("time"),
+                                     F.col("id").cast("double").alias("heart_rate"))
+    cleaned, _ = panel.clean_panel(hours, ["heart_rate"], tasks=50)
+    assert cleaned.count() == 4000
+    assert most_tasks(cleaned) > 20
