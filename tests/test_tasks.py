@@ -66,3 +66,8 @@ def test_cleaned_panel_uses_the_given_tasks(spark):
     cleaned, _ = panel.clean_panel(hours, ["heart_rate"], tasks=50)
     assert cleaned.count() == 4000
     assert most_tasks(cleaned) > 20
+
+
+def test_long_to_wide_uses_the_tasks_that_its_readings_ask_for(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(panel, "task_count", lambda *tables: 50)
+    assert most_tasks(panel.build_long_to_wide(spark, sf0001)) == 50
