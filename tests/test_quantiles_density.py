@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wardflow.operators.quantiles import exact_quantiles, fit_quantiles
 from wardflow.plans import harmonize, profile
@@ -140,3 +141,13 @@ def test_narrow_kernels_skip_only_zero_terms(spark):
         assert [d for _, d in rows_got] == pytest.approx(list(dens), rel=1e-6, abs=0.0)
         if variable == "v":
             assert 40 * bw < (hi - lo) / 4
+
+
+def test_density_sums_values_by_cells_however_many_there_are(spark):
+    """A hundred times as many values within the same bandwidths make no more cells, and the same density."""
+    rows = {n: spark.range(n).select(F.lit("mimic4").alias("source_dataset"), F.lit("x").alias("variable"), F.lit(1).alias("__w"),
+                                     ((F.col("id") + 0.5) / n).alias("value"), F.lit(0.0).alias("__lo"), F.lit(0.1).alias("__bw"))
+            for n in (1_000, 100_000)}
+    cells = {n: profile.density_cells(df, ["source_dataset", "variable"]).agg(F.count("*"), F.sum("__m0")).first() for n, df in rows.items()}
+    assert cells[1_000][0] == cells[100_000][0] == 200
+    assert cells[100_000][1] == pytest.approx(100 * cells[1_000][1], rel=1e-4)

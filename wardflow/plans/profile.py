@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.config import MICROS_PER_HOUR
@@ -30,6 +30,10 @@ COMPLETENESS_EXCLUDED = ("ventilator_mode",)
 DENSITY_POINTS = 200
 # Bandwidths beyond which a Gaussian kernel underflows to 0.0 (exp(-800)).
 KERNEL_REACH = 40.0
+# Values within a cell of this many bandwidths are summed before their kernels are evaluated.
+CELL_WIDTH = 0.05
+# Terms of exp(z d), where |z d| is at most KERNEL_REACH * CELL_WIDTH / 2: off by less than 2e-8 of the kernel.
+CELL_TERMS = 12
 
 
 def _attribute_rows(pooled: DataFrame, extra: list[str]) -> DataFrame:
@@ -173,12 +177,13 @@ def value_density(harmonized: DataFrame, points: int = DENSITY_POINTS,
     Scott's rule, ``1.06 sd n^(-1/5)`` over the kept values of that source
     and variable; fewer than two kept values or a zero deviation give no rows.
 
-    Equal values are counted once with a weight (a table written once, much
-    smaller than the readings), and each distinct value adds its weighted
-    kernel to the grid points it reaches (beyond 40 bandwidths a kernel is
-    exactly zero in double precision), so the work is linear in the number
-    of distinct values, shrinks as bandwidths narrow with more data, and
-    partial aggregation combines it map-side.
+    Equal values are counted once with a weight (a table written once).  A
+    fast Gauss transform then sums values by cells much narrower than a
+    bandwidth, and each cell adds the kernels of all its values at once to the
+    grid points it reaches (beyond 40 bandwidths a kernel is exactly zero in
+    double precision).  So each value costs the same few sums, and the cells
+    grow only as bandwidths narrow.  Densities are off by less than 1e-7 of
+    their size.
     """
     spark = harmonized.sparkSession
     v = F.col("value").cast("double")
@@ -190,6 +195,28 @@ def value_density(harmonized: DataFrame, points: int = DENSITY_POINTS,
     return weighted_value_density(materialize(spark, weights, "density_values"), points, lower, upper)
 
 
+def _cell_centre() -> Column:
+    return F.col("__lo") + (F.col("__cell") + F.lit(0.5)) * F.lit(CELL_WIDTH) * F.col("__bw")
+
+
+def density_cells(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums ``__m0, __m1, ...`` of ``__w exp(-d^2 / 2) d^k`` per cell, ``d`` being a value's distance to the cell's centre.
+
+    With ``z`` from the centre to a grid point, both in bandwidths, a kernel
+    ``exp(-(z - d)^2 / 2)`` is ``exp(-z^2 / 2)`` times the sum over ``k`` of
+    ``z^k / k! exp(-d^2 / 2) d^k``.  ``values`` have their bandwidth ``__bw``
+    and the grid's start ``__lo``.
+    """
+    d = F.col("__d")
+    moments = [f"__m{k}" for k in range(CELL_TERMS)]
+    rows = (values.withColumn("__cell", F.floor((F.col("value") - F.col("__lo")) / (F.lit(CELL_WIDTH) * F.col("__bw"))))
+            .withColumn("__d", (F.col("value") - _cell_centre()) / F.col("__bw"))
+            .withColumn("__m0", F.col("__w") * F.exp(F.lit(-0.5) * d * d)))
+    for before, after in zip(moments, moments[1:]):
+        rows = rows.withColumn(after, F.col(before) * d)
+    return rows.groupBy(*keys, "__cell").agg(*[F.sum(m).alias(m) for m in moments])
+
+
 def weighted_value_density(weights: DataFrame, points: int = DENSITY_POINTS,
                            lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """:func:`value_density` over ``source_dataset, variable, value, __w`` rows,
@@ -212,18 +239,23 @@ def weighted_value_density(weights: DataFrame, points: int = DENSITY_POINTS,
         "__bw", F.lit(1.06) * F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
     step = (F.col("__hi") - F.col("__lo")) / F.lit(float(points - 1))
     params = materialize(spark, stats.select(*keys, "__n", "__bw", "__lo", step.alias("__step")), "density_params")
-    # A value only reaches grid points within KERNEL_REACH bandwidths: beyond that its
-    # kernel is exactly 0.0 in double precision, so skipping those points changes nothing.
+    centre = _cell_centre()
+    cells = density_cells(kept.select(*keys, "value", "__w").join(bounded_broadcast(params), keys), keys)
+    # A cell only reaches grid points within KERNEL_REACH bandwidths: beyond that its
+    # kernels are 0.0 in double precision, so skipping those points changes nothing.
     reach = F.lit(KERNEL_REACH) * F.col("__bw")
-    first = F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("__lo")) / F.col("__step")).cast("int"))
-    last = F.least(F.lit(points - 1), F.floor((F.col("value") + reach - F.col("__lo")) / F.col("__step")).cast("int"))
-    near = (kept.select(*keys, "value", "__w").join(bounded_broadcast(params), keys)
-            .withColumns({"__first": first, "__last": last}).where(F.col("__first") <= F.col("__last")))
+    first = F.greatest(F.lit(0), F.ceil((centre - reach - F.col("__lo")) / F.col("__step")).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((centre + reach - F.col("__lo")) / F.col("__step")).cast("int"))
+    near = (cells.join(bounded_broadcast(params), keys).withColumns({"__first": first, "__last": last, "__centre": centre})
+            .where(F.col("__first") <= F.col("__last")))
     x = F.col("__lo") + F.col("__i").cast("double") * F.col("__step")
-    z = (x - F.col("value")) / F.col("__bw")
-    contrib = near.select(*keys, F.explode(F.sequence("__first", "__last")).alias("__i"), "value", "__w",
-                          "__lo", "__step", "__bw").select(*keys, "__i", (F.col("__w") * F.exp(F.lit(-0.5) * z * z))
-                                                            .alias("__c"))
+    z = F.col("__z")
+    series = F.col(f"__m{CELL_TERMS - 1}")
+    for k in range(CELL_TERMS - 1, 0, -1):
+        series = F.col(f"__m{k - 1}") + series * z / F.lit(float(k))
+    contrib = (near.select("*", F.explode(F.sequence("__first", "__last")).alias("__i"))
+               .withColumn("__z", (x - F.col("__centre")) / F.col("__bw"))
+               .select(*keys, "__i", (F.exp(F.lit(-0.5) * z * z) * series).alias("__c")))
     # Every grid point gets a row, also where no value reaches it.
     grid = params.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("__i"),
                          F.lit(0.0).alias("__c"))
