@@ -62,6 +62,17 @@ def test_last_readings_before_and_during_an_exposure(spark):
     assert list(map(tuple, got)) == [("s", "d", "hr", 1, 1, 80.0, 95.0, 15.0)]
 
 
+def test_only_the_latest_readings_before_each_stop_are_looked_up(spark):
+    """Made-up readings every second of two days: one row remains per stop, and one for the rest of each day."""
+    second, day = 1_000_000, 86_400
+    readings = spark.range(2 * day).select(F.lit("s-1").alias("patient"), (F.col("id") * second).alias("time"),
+                                           F.lit("hr").alias("variable"), F.col("id").cast("double").alias("value"))
+    stops = spark.createDataFrame([("s-1", 60 * second), ("s-1", 90 * second + 1), ("s-2", 5)], "patient string, time long")
+    got = response.readings_by_stop(readings, stops, ["hr"]).collect()
+    assert sorted(map(tuple, got)) == [("s-1", 60 * second, 60.0), ("s-1", 90 * second + 1, 90.0),
+                                       ("s-1", day * second - 1, day - 1.0), ("s-1", 2 * day * second - 1, 2 * day - 1.0)]
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
 def test_drug_response_matches_its_sql(spark, request, tmp_path, folder):
     data = request.getfixturevalue(folder)
