@@ -32,10 +32,11 @@ def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with a number for each row, and that column's name.
 
     Ids may be missing or repeat, so stages decide by row.  The table is
-    written, so that numbers don't change.
+    written, so that numbers don't change; as every stage writes one, its
+    texts are compressed more than usual.
     """
     row = new_name(docs, "row_number")
-    return materialize(spark, docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+    return materialize(spark, docs.withColumn(row, F.monotonically_increasing_id()), "numbered", compression="zstd"), row
 
 
 def by_row(rows: DataFrame, row: str) -> DataFrame:

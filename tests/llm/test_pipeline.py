@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wardflow.llm import contamination, mixing
+from wardflow.sources.sinks import materialize
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -80,3 +85,13 @@ def test_results_do_not_depend_on_the_size_of_the_benchmark(spark, monkeypatch):
         marked = contamination.mark_contaminated(spark, docs, items).collect()
         assert sorted(((r.doc_id, r.kept, r.item_ids) for r in marked), key=str) == sorted(
             [(1, False, [5]), (1, True, []), (None, False, [None]), (None, True, []), (2, True, []), (3, True, [])], key=str)
+
+
+def test_numbered_documents_take_less_disk_than_usual(spark):
+    """Made-up texts: the copy that each stage writes has the same rows and a denser codec than other tables."""
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.sha2((F.col("id") * k).cast("string"), 256) for k in (3, 5, 7)]).alias("text"))
+    rows, row = corpus_pipeline.numbered(spark, docs)
+    plain = materialize(spark, rows, "plain")
+    size = lambda df: sum(os.path.getsize(urlparse(f).path) for f in df.inputFiles())
+    assert rows.drop(row).exceptAll(docs).count() == 0 and rows.select(row).distinct().count() == 3000
+    assert size(rows) < 0.8 * size(plain)
