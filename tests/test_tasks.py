@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.operators import tasks
+from wardflow.operators.fill import forward_fill
 from wardflow.operators.resample import resample_hourly
-from wardflow.plans import eicu, harmonize, panel
+from wardflow.plans import eicu, harmonize, panel, severity
 
 
 def most_tasks(df):
@@ -71,3 +72,17 @@ def test_cleaned_panel_uses_the_given_tasks(spark):
 def test_long_to_wide_uses_the_tasks_that_its_readings_ask_for(spark, sf0001, monkeypatch):
     monkeypatch.setattr(panel, "task_count", lambda *tables: 50)
     assert most_tasks(panel.build_long_to_wide(spark, sf0001)) == 50
+
+
+def test_filled_stretches_use_the_given_tasks(readings):
+    day = F.floor(F.col("time") / 86_400_000_000)
+    filled = forward_fill(readings, ["value"], "stay_id", block=day, tasks=50)
+    assert filled.count() == 40 * 288
+    assert most_tasks(filled) > 30
+
+
+def test_scores_fill_only_instants_they_use_in_as_many_tasks_as_these_ask_for(spark, sf0001, monkeypatch):
+    asked = []
+    monkeypatch.setattr(severity, "task_count", lambda table: asked.append(table) or 50)
+    assert severity.build_organ_failure_scores(spark, sf0001).count() > 0
+    assert asked[0].where(F.coalesce(*severity.MEASURES).isNull()).count() == 0

@@ -50,7 +50,7 @@ def drug_response(exposures: DataFrame, readings: DataFrame, names: list[str],
 
     Both ends of an exposure look up all variables at once, so rows grow with
     exposures and readings, not with their product.  Only the latest readings
-    before each end take part, in a shuffle of ``tasks`` tasks, if given.
+    before each end take part, in shuffles of ``tasks`` tasks, if given.
     """
     spark = readings.sparkSession
     window_end = F.col("end") + F.lit(int(hours_after * MICROS_PER_HOUR))
@@ -62,7 +62,7 @@ def drug_response(exposures: DataFrame, readings: DataFrame, names: list[str],
     asked = given.select("*", F.inline(ends))
     wide = materialize(spark, readings_by_stop(readings, asked.select("patient", "time").distinct(), names, tasks), "readings_by_stop")
     # An exposure's start is a stop, so a reading kept under a later time was taken after it.
-    seen = as_of(asked, wide, names, MICROS_PER_DAY)
+    seen = as_of(asked, wide, names, MICROS_PER_DAY, tasks=tasks)
     cells, pairs = [], []
     for i, n in enumerate(names):
         reading = F.col(f"`{n}`")

@@ -10,12 +10,14 @@ from wardflow.functions.keys import namespace_id
 from wardflow.operators.fill import forward_fill
 from wardflow.operators.joins import bounded_broadcast
 from wardflow.operators.reshape import merge_wide
+from wardflow.operators.tasks import task_count
 from wardflow.plans import drugs, harmonize, mimic4, panel
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
 COMA_PARTS = panel.GCS_PARTS
 PRESSURES = ("invasive_mean_blood_pressure", "noninvasive_mean_blood_pressure")
+MEASURES = ("PaO2", "FiO2", "PEEP", "platelets", "bilirubine", "creatinine", *COMA_PARTS, *PRESSURES)
 VASOPRESSORS = ("norepinephrine", "epinephrine")
 # Each score is the number of limits that the worst value of a day passes.
 RESPIRATION_BELOW = (400, 300, 200, 100)
@@ -35,15 +37,16 @@ def _day(time: str) -> Column:
     return F.floor(F.col(time) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
-def worst_readings(wide: DataFrame) -> DataFrame:
+def worst_readings(wide: DataFrame, tasks: int | None = None) -> DataFrame:
     """The day's worst value of each organ's measure, from one row per stay and instant.
 
     Oxygen in the blood is set against the latest setting of inspired oxygen,
-    and a coma score adds up the latest of its three parts.
+    and a coma score adds up the latest of its three parts.  These are looked
+    up by ``tasks`` tasks, if given.
     """
     latest = {c: f"latest_{c}" for c in ("FiO2", *COMA_PARTS)}
     rows = wide.where("time >= 0").withColumns({new: F.col(c) for c, new in latest.items()})
-    rows = forward_fill(rows, list(latest.values()), block=_day("time"))
+    rows = forward_fill(rows, list(latest.values()), block=_day("time"), tasks=tasks)
     coma = sum(F.col(latest[c]) for c in COMA_PARTS)
     return rows.groupBy("patient", _day("time").alias("day")).agg(
         F.min(100 * F.col("PaO2") / F.col(latest["FiO2"])).alias("oxygenation"), (F.count("PEEP") > 0).alias("ventilated"),
@@ -94,11 +97,12 @@ def organ_failure_scores(readings: DataFrame, urine: DataFrame, vasopressors: Da
 def build_organ_failure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from harmonized readings, catheter output and vasopressors."""
     los = read_table(spark, data_dir, "stays", ["stay_id", "los"]).where("los is not null")
-    wide = panel.build_format_wide(spark, data_dir).select("patient", "time", "PaO2", "FiO2", "PEEP", "platelets", "bilirubine",
-                                                           "creatinine", *COMA_PARTS, *PRESSURES)
+    # Most instants have only readings that no score uses.
+    wide = panel.build_format_wide(spark, data_dir).select("patient", "time", *MEASURES).where(F.coalesce(*MEASURES).isNotNull())
+    scored = materialize(spark, wide, "scored_readings")
     weights = mimic4.build_stay_flat(spark, data_dir).select("patient", "weight")
     return organ_failure_scores(
-        worst_readings(materialize(spark, wide, "scored_readings")), daily_urine(mimic4.run_extract_output_events(spark, data_dir), los),
+        worst_readings(scored, task_count(scored)), daily_urine(mimic4.run_extract_output_events(spark, data_dir), los),
         daily_vasopressors(mimic4.build_drug_inputs(spark, data_dir), drugs.run_build_drug_map(spark, data_dir), weights, los))
 
 
