@@ -349,3 +349,20 @@ def test_repeated_and_null_ids_do_not_break_any_job(spark):
                mixing.mix(spark, rows), quality.score_quality(spark, rows, labels),
                suffixes.score_texts(spark, rows.withColumn("held_out", F.lit(False)))):
         assert df.count() == 5
+
+
+def test_sorted_numbers_are_restored_from_fewer_bytes():
+    draw = np.random.default_rng(3)
+    keys = np.unique(np.concatenate([draw.integers(0, 2 ** 64, 50, np.uint64), draw.integers(97, 110, (20_000, 8), np.uint8).view(np.uint64).ravel(),
+                                     np.array([0, 1, 2 ** 64 - 1], np.uint64)]))
+    for part in (keys, keys[:1], keys[-1:], keys[5:9]):
+        assert np.array_equal(suffixes.restore_sorted(suffixes.squeeze_sorted(part)), part)
+    assert len(suffixes.squeeze_sorted(keys)) < 0.95 * len(suffixes.squeeze(keys))
+
+
+def test_sorting_order_matches_a_plain_sort():
+    draw = np.random.default_rng(4)
+    for keys in (draw.integers(0, 2 ** 64, 5000, np.uint64), draw.integers(0, 50, 5000, np.uint64) << np.uint64(20), np.array([7], np.uint64)):
+        order = suffixes.sorting_order(keys)
+        assert np.array_equal(np.sort(order), np.arange(len(keys)))
+        assert np.array_equal(keys[order], np.sort(keys))

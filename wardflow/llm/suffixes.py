@@ -12,16 +12,19 @@ their part of the tree and answers each block with the chances it asked for.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.text import WordHashes, text_bytes
+from wardflow.llm.text import text_bytes
 from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import read_table
 
@@ -76,6 +79,33 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[first], np.cumsum(first) - 1
 
 
+def tally(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and how often each occurs."""
+    first = np.ones(len(ordered), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    starts = np.flatnonzero(first)
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The places of 64-bit numbers in ascending order.
+
+    Two plain sorts, of the low and then the high bytes of each number joined
+    with its place, take less time than one that moves places along.
+    """
+    if len(keys) >= 1 << 24:
+        return np.argsort(keys)
+    place = np.arange(len(keys), dtype=np.uint64)
+    low = keys << np.uint64(40) | place
+    low.sort()
+    low &= np.uint64((1 << 40) - 1)
+    order = low.view(np.int64)
+    high = keys[order] >> np.uint64(24) << np.uint64(24) | place
+    high.sort()
+    high &= np.uint64((1 << 24) - 1)
+    return order[high.view(np.int64)]
+
+
 def grow(keys: np.ndarray, n: np.ndarray, depth: int, least: int, shorter: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The chance of every byte after its context of ``depth`` bytes, for sorted distinct ``keys`` seen ``n`` times.
 
@@ -115,15 +145,40 @@ def restore(parts: pd.Series, kind: type) -> list[np.ndarray]:
     return [np.ascontiguousarray(np.frombuffer(zstandard.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in parts]
 
 
+def squeeze_sorted(keys: np.ndarray) -> bytes:
+    """Compress sorted 64-bit numbers: of each only the bytes up to the highest one that differs from the number before."""
+    changed = np.full(len(keys), np.uint64(2 ** 64 - 1))
+    changed[1:] = keys[1:] ^ keys[:-1]
+    given = [changed >= np.uint64(1 << 8 * k) for k in range(8)]
+    digits = keys.view(np.uint8).reshape(-1, 8)
+    return zstandard.compress(b"".join([np.int64(len(keys)).tobytes(), np.sum(given, axis=0, dtype=np.uint8).tobytes(),
+                                        *(digits[g, k].tobytes() for k, g in enumerate(given))]), 1)
+
+
+def restore_sorted(part: bytes) -> np.ndarray:
+    """The numbers that ``squeeze_sorted`` compressed."""
+    data = np.frombuffer(zstandard.decompress(part), np.uint8)
+    n = int(data[:8].view(np.int64)[0])
+    n_given, at = data[8:8 + n], 8 + n
+    digits = np.empty((n, 8), np.uint8)
+    for k in range(8):
+        place = np.cumsum(n_given > k)
+        digits[:, k] = data[at - 1 + place]
+        at += int(place[-1])
+    return digits.view(np.uint64).ravel()
+
+
 def questions(block: bytes, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """What a compressed block looks up: hashes of words, then bytes with their contexts, and how many each piece has.
 
     Here the newest byte of the context is on top and the byte to predict is
     lowest, so that sorting puts contexts that end alike together.
     """
-    text, cache, ends = zstandard.decompress(block), WordHashes(), np.cumsum(sizes)
-    words = [cache.of(piece_words(text[end - size:end])) for end, size in zip(ends, sizes, strict=True)]
-    yield WORD, np.concatenate(words), np.array([len(w) for w in words])
+    text, numbers, ends = zstandard.decompress(block), defaultdict(count().__next__), np.cumsum(sizes)
+    words = [np.fromiter(map(numbers.__getitem__, piece_words(text[end - size:end])), np.int64) for end, size in zip(ends, sizes, strict=True)]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+    del numbers
+    yield WORD, hashes[np.concatenate(words)], np.array([len(w) for w in words])
     codes = grams(text, sizes)
     yield GRAM, codes << np.uint64(8) | codes >> np.uint64(56), sizes - DEPTH
 
@@ -197,10 +252,11 @@ def ask(blocks: DataFrame, least: dict[int, np.ndarray]) -> DataFrame:
         for rows in batches:
             for block, text, sizes, held_out in rows.itertuples(index=False, name=None):
                 for kind, keys, _ in questions(text, np.frombuffer(sizes, np.int64)):
-                    distinct, place = runs(np.sort(keys))
-                    n = np.bincount(place).astype(np.uint32) * np.uint32(not held_out)
+                    keys.sort()
+                    distinct, n = tally(keys)
+                    n = n.astype(np.uint32) * np.uint32(not held_out)
                     at = np.append(np.searchsorted(distinct, least[kind]), len(distinct))
-                    yield pd.DataFrame([(kind, bucket, block, squeeze(distinct[a:b]), squeeze(n[a:b]))
+                    yield pd.DataFrame([(kind, bucket, block, squeeze_sorted(distinct[a:b]), squeeze(n[a:b]))
                                         for bucket, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if a < b],
                                        columns=["kind", "bucket", "block", "keys", "n"])
 
@@ -211,18 +267,18 @@ def ask(blocks: DataFrame, least: dict[int, np.ndarray]) -> DataFrame:
 def answer(rows: pd.DataFrame, short) -> pd.DataFrame:
     """The values of all keys that blocks ask of one bucket, in their order.
 
-    Bytes get the log10 of their chance.  Words get the log10 of their count
-    and a half, or NaN if no text to learn from has them.  The first row also
-    tells how many words the bucket counts, and how many distinct ones.
+    Bytes get the log10 of their chance.  Words get their count in texts
+    to learn from.  The first row also tells how many words the bucket counts,
+    and how many distinct ones.
     """
-    parts, kind = restore(rows["keys"], np.uint64), rows["kind"].iloc[0]
+    parts, kind = [restore_sorted(k) for k in rows["keys"]], rows["kind"].iloc[0]
     asked = np.concatenate(parts)
     if kind == GRAM:
         asked = asked >> np.uint64(8) | asked << np.uint64(56)
     keys, place = np.unique(asked, return_inverse=True)
     n = np.bincount(place, np.concatenate(restore(rows["n"], np.uint32)), len(keys))
     if kind == WORD:
-        values = np.where(n > 0, np.log10(n + 0.5), np.nan)
+        values = n.astype(np.int64)
     else:
         known, chances = short.value
         values = np.log10(grow(keys, n, DEPTH, SHORT + 1, lambda k: chances[np.searchsorted(known, k)])).astype(np.float32)
@@ -231,7 +287,7 @@ def answer(rows: pd.DataFrame, short) -> pd.DataFrame:
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     first = (np.arange(len(rows)) == 0) & (kind == WORD)
     return pd.DataFrame({"kind": kind, "bucket": rows["bucket"], "block": rows["block"],
-                         "answers": [squeeze(v) for v in np.split(values.astype(np.float32)[place], cuts)],
+                         "answers": [squeeze(v) for v in np.split(values[place], cuts)],
                          "total": np.where(first, int(n.sum()), 0), "distinct": np.where(first, int((n > 0).sum()), 0)})
 
 
@@ -243,9 +299,13 @@ def add_up(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     found, block = {}, blocks.iloc[0]
     answers = answers.sort_values("bucket")
     for kind, keys, lengths in questions(block["text"], np.frombuffer(block["sizes"], np.int64)):
-        order = np.argsort(keys)
+        given = np.concatenate(restore(answers["answers"][answers["kind"] == kind], np.int64 if kind == WORD else np.float32))
+        if kind == WORD:
+            given = np.where(given > 0, np.log10(given + 0.5), np.nan)
+        order = sorting_order(keys)
+        keys.sort()
         values = np.empty(len(keys))
-        values[order] = np.concatenate(restore(answers["answers"][answers["kind"] == kind], np.float32))[runs(keys[order])[1]]
+        values[order] = np.repeat(given, tally(keys)[1])
         starts = np.cumsum(lengths) - lengths
         known = ~np.isnan(values)
         found[kind] = lengths, np.add.reduceat(known.astype(np.int64), starts), np.add.reduceat(np.where(known, values, 0.0), starts)
